@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.dates import valid_day
+from panelcast.functions.sqltext import CURRENT_ROWS_CTE
 from panelcast.schema import HISTORY_COLUMNS
 
 
@@ -61,3 +62,7 @@ def current_rows(observations: DataFrame) -> DataFrame:
             for c in cols
         ]
     )
+
+
+# Reference SQL (DuckDB, raw tables as views): the current history.
+CURRENT_ROWS_SQL = f"WITH {CURRENT_ROWS_CTE} SELECT * FROM current_rows"

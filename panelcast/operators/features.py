@@ -14,6 +14,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.functions import sqltext as _sql
 from panelcast.schema import FEATURES
 
 HIGH = "temperature_2m_max"
@@ -178,7 +179,7 @@ def index_city(df: DataFrame, model=None, column: str = "city") -> DataFrame:
 def one_hot_city(df: DataFrame, column: str = "city") -> DataFrame:
     """Add city_vector: one slot per known city; NULL or unseen cities are all zeros."""
     encoder = OneHotEncoder(
-        inputCol=f"{column}_index", outputCol=f"{column}_vector", handleInvalid="keep", dropLast=True
+        inputCol=f"{column}_index", outputCol=f"{column}_vector", dropLast=True
     )
     return encoder.fit(df).transform(df)
 
@@ -191,3 +192,71 @@ def as_vector(df: DataFrame, column: str) -> DataFrame:
 def as_array(df: DataFrame, column: str) -> DataFrame:
     """Replace an ML vector column by an array<double> column."""
     return df.withColumn(column, vector_to_array(column))
+
+
+# Reference SQL (DuckDB, raw tables as views).
+
+_W = "OVER (PARTITION BY location_id ORDER BY date)"
+_R3 = "OVER (PARTITION BY location_id ORDER BY date ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)"
+_FEATURES_CTE = f"""{_sql.CURRENT_ROWS_CTE},
+featured AS (
+  SELECT *,
+    CASE WHEN rain_sum > -1 THEN ln(1 + rain_sum) END AS rain_sum_log,
+    CASE WHEN precipitation_sum > -1 THEN ln(1 + precipitation_sum) END AS precipitation_sum_log,
+    lag(temperature_2m_max, 1) {_W} AS temp_lag_1,
+    lag(temperature_2m_max, 2) {_W} AS temp_lag_2,
+    avg(temperature_2m_max) {_R3} AS temp_rolling_3
+  FROM current_rows
+)"""
+_COMPLETE = " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in FEATURES)
+
+CALENDAR_FEATURES_SQL = f"""WITH {_sql.CURRENT_ROWS_CTE}
+SELECT location_id, date, day(date)::INT AS day, month(date)::INT AS month,
+  (dayofweek(date) + 1)::INT AS day_of_week, year(date)::INT AS year FROM current_rows"""
+
+LOG_PRECIPITATION_SQL = f"""WITH {_FEATURES_CTE}
+SELECT location_id, date, rain_sum, precipitation_sum, rain_sum_log, precipitation_sum_log FROM featured"""
+
+LAG_FEATURES_SQL = f"""WITH {_FEATURES_CTE}
+SELECT location_id, date, city, temperature_2m_max, temp_lag_1, temp_lag_2 FROM featured"""
+
+ROLLING_MEAN_SQL = f"""WITH {_FEATURES_CTE}
+SELECT location_id, date, temperature_2m_max, temp_rolling_3 FROM featured"""
+
+PREVIOUS_DATE_SQL = f"""WITH {_sql.CURRENT_ROWS_CTE}
+SELECT location_id, date, lag(date) {_W} AS prev_date,
+  (date - lag(date) {_W})::INT AS gap_days FROM current_rows"""
+
+PREVIEW_FEATURES_SQL = f"""WITH {_FEATURES_CTE}
+SELECT city, date, location_id, temperature_2m_max, temp_lag_1, temp_lag_2, temp_rolling_3,
+  day(date)::INT AS day, month(date)::INT AS month, (dayofweek(date) + 1)::INT AS day_of_week
+FROM featured ORDER BY city ASC NULLS FIRST, date, location_id LIMIT 5"""
+
+FEATURE_NULL_PROFILE_SQL = f"WITH {_FEATURES_CTE} " + " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, count(*) FILTER (WHERE {c} IS NULL) AS null_count FROM featured"
+    for c in FEATURES
+)
+
+FEATURE_RANGES_SQL = f"WITH {_FEATURES_CTE}, kept AS (SELECT * FROM featured WHERE {_COMPLETE}) " + (
+    " UNION ALL ".join(
+        f"SELECT {i}::INT AS slot, '{c}' AS feature, min({c})::DOUBLE AS min_value, "
+        f"max({c})::DOUBLE AS max_value FROM kept"
+        for i, c in enumerate(FEATURES)
+    )
+)
+
+ASSEMBLE_FEATURES_SQL = f"""WITH {_FEATURES_CTE}
+SELECT location_id, date, [{', '.join(f'{c}::DOUBLE' for c in FEATURES)}] AS features
+FROM featured WHERE {_COMPLETE}"""
+
+INDEX_CITY_SQL = """WITH counts AS (SELECT city, count(*) AS rows FROM observations GROUP BY city),
+named AS (SELECT count(*) AS n FROM counts WHERE city IS NOT NULL)
+SELECT city, (CASE WHEN city IS NULL THEN (SELECT n FROM named)
+  ELSE row_number() OVER (ORDER BY city IS NULL, rows DESC, city) - 1 END)::DOUBLE AS city_index,
+  rows
+FROM counts"""
+
+ONE_HOT_CITY_SQL = f"""WITH idx AS ({INDEX_CITY_SQL}),
+named AS (SELECT count(*) AS n FROM idx WHERE city IS NOT NULL)
+SELECT city, (SELECT n FROM named)::INT AS vector_size,
+  CASE WHEN city IS NOT NULL THEN city_index::INT END AS hot_slot FROM idx"""

@@ -115,3 +115,13 @@ def residual_outlier_counts(
     """Clip with fences fitted on the raw values, refit on the clipped table, count again."""
     clipped = clip(raw, fit_fences(raw, clipped_columns, k, rel_error), clipped_columns)
     return outlier_counts(clipped, fit_fences(clipped, columns, k, rel_error), columns)
+
+
+# Reference SQL (DuckDB, raw tables as views): exact fences.
+
+EXACT_IQR_FENCES_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, q1, q3, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper
+FROM (SELECT quantile_disc(CASE WHEN NOT isnan({c}) THEN {c} END, 0.25)::DOUBLE AS q1,
+             quantile_disc(CASE WHEN NOT isnan({c}) THEN {c} END, 0.75)::DOUBLE AS q3 FROM observations)"""
+    for c in AUDITED
+)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.functions import sqltext as _sql
 from panelcast.functions.dates import valid_day
 from panelcast.schema import CRITICAL, HISTORY_COLUMNS, MEASURES
 
@@ -165,3 +166,27 @@ def raw_quality_report(raw: DataFrame) -> DataFrame:
         (F.col("total_rows") - F.col("distinct_rows")).alias("exact_copies"),
         "conflicting_keys",
     )
+
+
+# Reference SQL (DuckDB, raw tables as views).
+
+_DATED = f"SELECT * REPLACE ({_sql.valid_day('date')} AS date) FROM observations"
+_CRITICAL_SQL = " OR ".join(f"{c} IS NULL" for c in CRITICAL)
+_RANGE_SQL = " OR ".join(f"NOT ({c} BETWEEN -10 AND 60)" for c in TEMPERATURES)
+_LATE_SQL = f"""SELECT date < lag(date) OVER (PARTITION BY location_id ORDER BY loaded_at, date) AS late
+FROM ({_DATED}) WHERE date IS NOT NULL"""
+
+CHECK_CRITICAL_NULLS_SQL = f"SELECT count(*) FILTER (WHERE {_CRITICAL_SQL}) AS null_critical FROM ({_DATED})"
+CHECK_TEMPERATURE_RANGE_SQL = f"SELECT count(*) FILTER (WHERE {_RANGE_SQL}) AS invalid_temp FROM observations"
+CHECK_DATE_ORDER_SQL = f"SELECT count(*) FILTER (WHERE late) AS non_monotonic_time FROM ({_LATE_SQL})"
+
+_PAYLOAD_SQL = ", ".join(["city"] + MEASURES)
+RAW_QUALITY_REPORT_SQL = f"""SELECT
+  (SELECT count(*) FROM observations) AS total_rows,
+  (SELECT count(*) FILTER (WHERE {' OR '.join(f'{c} IS NULL' for c in HISTORY_COLUMNS)}) FROM ({_DATED})) AS incomplete_rows,
+  ({CHECK_CRITICAL_NULLS_SQL}) AS null_critical,
+  ({CHECK_TEMPERATURE_RANGE_SQL}) AS invalid_temp,
+  ({CHECK_DATE_ORDER_SQL}) AS non_monotonic_time,
+  (SELECT count(*) FROM observations) - (SELECT count(*) FROM (SELECT DISTINCT * FROM observations)) AS exact_copies,
+  (SELECT count(*) FROM (SELECT location_id, date FROM ({_DATED}) WHERE date IS NOT NULL
+     GROUP BY location_id, date HAVING count(DISTINCT ({_PAYLOAD_SQL})) > 1)) AS conflicting_keys"""

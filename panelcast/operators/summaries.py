@@ -18,6 +18,7 @@ from panelcast.functions.exact import (
     rounded_min,
     rounded_sum,
 )
+from panelcast.functions import sqltext as _q
 from panelcast.functions.seasons import heat_stress_type, season_of
 
 HIGH, LOW = "temperature_2m_max", "temperature_2m_min"
@@ -146,3 +147,72 @@ SUMMARY_TABLES = {
     "city_seasonal_temp": seasonal_temperature,
     "city_seasonal_wind": seasonal_wind,
 }
+
+
+# Reference SQL (DuckDB, raw tables as views) for the summaries.
+
+_CORE_SQL = f"""
+  {_q.rounded_mean('temperature_2m_max')} AS avg_max_temp,
+  {_q.rounded_mean('temperature_2m_min')} AS avg_min_temp,
+  {_q.rounded_max('temperature_2m_max')} AS highest_temp,
+  {_q.rounded_min('temperature_2m_min')} AS lowest_temp,
+  {_q.rounded_mean('temperature_2m_max', 'temperature_2m_min')} AS temp_range"""
+
+_STRESS_SQL = _q.exact_mean("temperature_2m_max", "apparent_temperature_max")
+_PERIODS_CTE = f"""periods AS (
+  SELECT *, year(date)::INT AS year, month(date)::INT AS month, weekofyear(date)::INT AS week,
+         {_q.season_of('month(date)')} AS season
+  FROM current_rows
+)"""
+
+YEARLY_SUMMARY_SQL = f"""WITH {_q.CURRENT_ROWS_CTE}, {_PERIODS_CTE}
+SELECT city, year,{_CORE_SQL},
+  {_STRESS_SQL} AS heat_stress,
+  {_q.heat_stress_type(_STRESS_SQL)} AS heat_stress_type,
+  {_q.rounded_sum('rain_sum')} AS yearly_rainfall,
+  max(wind_gusts_10m_max) AS max_wind_gust
+FROM periods GROUP BY city, year"""
+
+MONTHLY_SUMMARY_SQL = f"""WITH {_q.CURRENT_ROWS_CTE}, {_PERIODS_CTE}
+SELECT city, year, month,{_CORE_SQL},
+  {_q.heat_stress_type(_STRESS_SQL)} AS heat_stress_type,
+  {_q.rounded_sum('rain_sum')} AS monthly_rainfall,
+  max(wind_gusts_10m_max) AS max_wind_gust
+FROM periods GROUP BY city, year, month"""
+
+WEEKLY_SUMMARY_SQL = f"""WITH {_q.CURRENT_ROWS_CTE}, {_PERIODS_CTE}
+SELECT city, year, week,{_CORE_SQL},
+  {_q.heat_stress_type(_STRESS_SQL)} AS heat_stress_type,
+  {_q.rounded_sum('rain_sum')} AS weekly_rainfall,
+  max(wind_gusts_10m_max) AS max_wind_gust
+FROM periods GROUP BY city, year, week"""
+
+_RAINY_SQL = "count(*) FILTER (WHERE rain_sum > 0 AND NOT isnan(rain_sum))"
+
+YEARLY_RAINFALL_SQL = f"""WITH {_q.CURRENT_ROWS_CTE}, {_PERIODS_CTE}
+SELECT city, year,
+  {_q.rounded_sum('rain_sum')} AS total_rainfall,
+  {_q.rounded_mean('rain_sum')} AS avg_daily_rainfall,
+  count(*) AS total_days,
+  {_RAINY_SQL} AS num_rainy_days_per_year
+FROM periods GROUP BY city, year"""
+
+SEASONAL_RAINFALL_SQL = f"""WITH {_q.CURRENT_ROWS_CTE}, {_PERIODS_CTE}
+SELECT city, year, season,
+  {_q.rounded_sum('rain_sum')} AS seasonal_rainfall,
+  {_RAINY_SQL} AS rainy_days
+FROM periods GROUP BY city, year, season"""
+
+SEASONAL_TEMPERATURE_SQL = f"""WITH {_q.CURRENT_ROWS_CTE}, {_PERIODS_CTE}
+SELECT city, year, season,
+  {_q.rounded_mean('temperature_2m_max')} AS avg_max_temp,
+  {_q.rounded_mean('temperature_2m_min')} AS avg_min_temp
+FROM periods GROUP BY city, year, season"""
+
+SEASONAL_WIND_SQL = f"""WITH {_q.CURRENT_ROWS_CTE}, {_PERIODS_CTE}
+SELECT city, year, season,
+  {_q.rounded_mean('wind_speed_10m_max')} AS avg_wind_speed,
+  max(wind_gusts_10m_max) AS max_wind_gust
+FROM periods GROUP BY city, year, season"""
+
+ROWS_PER_CITY_SQL = "SELECT city, count(*) AS count FROM observations GROUP BY city"

@@ -5,12 +5,13 @@ revisions loaded days later. The current row of a (location_id, day) is the
 one with the latest `loaded_at`; rows loaded at the same instant are ordered
 column by column in table order, NULL after every value, and the least wins.
 
-The choice is one aggregate over (location_id, day). Its partial step runs
-before the shuffle, so a key copied many times is folded on the map side and
-no task ever holds all copies of a hot key.
+The choice is a first-row-per-key window. Spark plans it with a partial
+group limit before the shuffle, so every map task keeps only its best row
+per key: a key copied many times is folded on the map side and no task ever
+receives all copies of a hot key.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.dates import valid_day
@@ -18,19 +19,6 @@ from panelcast.functions.sqltext import CURRENT_ROWS_CTE
 from panelcast.schema import HISTORY_COLUMNS
 
 
-def _nulls_last(c: str) -> list[Column]:
-    return [F.col(c).isNull(), F.col(c)]
-
-
-def _micros_since_epoch(c: str) -> Column:
-    # Built from the wall-clock parts, so no session time zone can reorder it.
-    ts = F.col(c)
-    day = F.unix_date(F.to_date(ts)).cast("long")
-    seconds = F.hour(ts) * 3600 + F.minute(ts) * 60
-    micros = (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long")
-    return day * 86_400_000_000 + seconds.cast("long") * 1_000_000 + micros
-
-
 def with_valid_day(observations: DataFrame, name: str = "date") -> DataFrame:
     """Replace the date text by its valid day (NULL when malformed)."""
     return observations.withColumn(name, valid_day(F.col("date")))
@@ -43,25 +31,15 @@ def current_rows(observations: DataFrame) -> DataFrame:
     with `date` read as a date and every value copied unchanged.
     """
     cols = [c for c in HISTORY_COLUMNS if c in observations.columns]
-    rank = [-_micros_since_epoch("loaded_at")]
-    for c in cols:
-        if c != "loaded_at":
-            rank += _nulls_last(c)
-    keyed = observations.select(
-        "location_id",
-        valid_day(F.col("date")).alias("_day"),
-        F.struct(*rank).alias("_rank"),
-        F.struct(*cols).alias("_row"),
-    ).filter(F.col("_day").isNotNull())
-    best = keyed.groupBy("location_id", "_day").agg(
-        F.min(F.struct("_rank", "_row")).alias("_best")
-    )
-    return best.select(
-        *[
-            F.col("_day").alias("date") if c == "date" else F.col(f"_best._row.{c}").alias(c)
-            for c in cols
-        ]
+    order = [F.desc_nulls_last("loaded_at")] + [
+        F.asc_nulls_last(c) for c in cols if c != "loaded_at"
+    ]
+    latest_first = Window.partitionBy("location_id", "_day").orderBy(*order)
+    dated = observations.withColumn("_day", valid_day(F.col("date"))).where(
+        F.col("_day").isNotNull()
     )
+    first = dated.withColumn("_rank", F.row_number().over(latest_first)).where(F.col("_rank") == 1)
+    return first.select(*[F.col("_day").alias("date") if c == "date" else c for c in cols])
 
 
 # Reference SQL (DuckDB, raw tables as views): the current history.

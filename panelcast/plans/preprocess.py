@@ -15,9 +15,9 @@ Order of steps, which fixes the results:
      before anything is written.
 
 Fitted statistics (city labels, fences, slot ranges) and the gate counts are
-the only values that reach the driver. The windowed table is checkpointed
-once, so the scaler fit, the gate and the write all start from it instead of
-recomputing the windows.
+the only values that reach the driver. The windowed table is written once to
+the session's checkpoint folder, so the scaler fit, the gate and the write
+all start from it instead of recomputing the windows.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from panelcast.operators import features as feat
 from panelcast.operators import outliers, quality
 from panelcast.operators.current import current_rows
 from panelcast.schema import CLIPPED, FEATURES, HISTORY_COLUMNS
+from panelcast.session import materialize
 
 PROCESSED_COLUMNS = HISTORY_COLUMNS + [
     "city_index",
@@ -58,7 +59,7 @@ def preprocess(raw: DataFrame, rel_error: float = 0.01, checkpoint: bool = True)
     enriched = feat.window_features(feat.calendar_features(feat.log_precipitation(clipped)))
     kept = feat.complete_feature_rows(enriched).where(F.col("city").isNotNull())
     if checkpoint:
-        kept = kept.checkpoint(eager=True)
+        kept = materialize(kept, "preprocess_windows")
     ranges = feat.fit_feature_ranges(kept)
     scaled = feat.scale_features(feat.assemble_features(kept), ranges)
     quality.enforce(quality.quality_counts(scaled, order_by="date"))

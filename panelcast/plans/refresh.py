@@ -7,15 +7,24 @@ the previous versions readable and nothing is ever deleted.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators.summaries import SUMMARY_TABLES
 from panelcast.plans.preprocess import preprocess
+from panelcast.session import materialize
 from panelcast.sources import tables
 
 PROCESSED = "weather_processed"
 
+# Columns of the processed table the summaries read.
+SUMMARY_INPUTS = [
+    "city", "date", "temperature_2m_max", "temperature_2m_min", "apparent_temperature_max",
+    "rain_sum", "wind_speed_10m_max", "wind_gusts_10m_max",
+]
+
 
 def write_summaries(current: DataFrame, out_root: str) -> DataFrame:
     """Write all seven summaries of a dated current history; report rows per table.
@@ -24,12 +33,20 @@ def write_summaries(current: DataFrame, out_root: str) -> DataFrame:
     """
     spark = current.sparkSession
     version = tables.new_version_id()
-    written = {}
-    for name, summarise in SUMMARY_TABLES.items():
-        path = f"{out_root.rstrip('/')}/{name}"
-        summarise(current).write.mode("errorifexists").parquet(tables.version_path(path, version))
-        written[name] = path
-    for name, path in written.items():
+    # The seven summaries share one input; cut its lineage once so each
+    # aggregate starts from the stored rows instead of redoing the dedupe.
+    current = materialize(current, "summary_input")
+    paths = {name: f"{out_root.rstrip('/')}/{name}" for name in SUMMARY_TABLES}
+
+    def write(name: str) -> None:
+        out = tables.version_path(paths[name], version)
+        SUMMARY_TABLES[name](current).write.mode("errorifexists").parquet(out)
+
+    # Each summary is small next to its input, so the seven jobs run side by
+    # side and keep the cluster busy; commits follow only when all succeeded.
+    with ThreadPoolExecutor(max_workers=len(SUMMARY_TABLES)) as pool:
+        list(pool.map(write, SUMMARY_TABLES))
+    for name, path in paths.items():
         tables.commit_version(spark, path, version, note="summaries")
     return read_summary_counts(spark, out_root)
 
@@ -60,5 +77,5 @@ def refresh(raw: DataFrame, out_root: str, rel_error: float = 0.01) -> DataFrame
     processed = preprocess(raw, rel_error=rel_error)
     path = f"{out_root.rstrip('/')}/{PROCESSED}"
     tables.write_version(processed, path, note="processed")
-    stored = tables.read_version(spark, path)
+    stored = tables.read_version(spark, path).select(*SUMMARY_INPUTS)
     return write_summaries(stored, out_root)

@@ -7,7 +7,7 @@ which a cluster points at shared storage that survives executor loss.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.sources.tables import new_version_id
 
@@ -17,11 +17,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new folder for one run of job `name`, under the checkpoint folder."""
     return f"{checkpoint_root(spark)}/panelcast/{name}/{new_version_id()}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` once as parquet under a fresh work folder and read it back.
+
+    This cuts the lineage: later actions start from the stored columns, and a
+    lost executor costs a re-read instead of a recomputation. Parquet keeps
+    the columnar scan, unlike an RDD checkpoint.
+    """
+    path = work_folder(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

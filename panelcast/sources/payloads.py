@@ -3,9 +3,9 @@
 An answer is accepted when its status is 200 and its body is a JSON object
 whose `daily` object holds the eleven daily arrays, all of equal length.
 Anything else is rejected whole, with the first reason that applies, so one
-bad location never stops the others. Bodies are parsed once into maps of raw
-JSON text; each array is then read as text elements and cast, so a JSON null
-or a non-number becomes NULL instead of failing the row.
+bad location never stops the others. Array elements are read as JSON text
+and cast, so a JSON null or a non-number becomes NULL instead of failing the
+row.
 """
 
 from __future__ import annotations
@@ -23,6 +23,11 @@ API_NAME = {m: ("weathercode" if m == "weather_code" else m) for m in MEASURES}
 
 DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
+# The part of a body that is read: the daily arrays, elements as JSON text.
+_BODY_SCHEMA = (
+    "struct<daily: struct<" + ", ".join(f"`{a}`: array<string>" for a in PAYLOAD_ARRAYS) + ">>"
+)
+
 
 def _all_equal(values: list[Column]) -> Column:
     cond = None
@@ -33,26 +38,30 @@ def _all_equal(values: list[Column]) -> Column:
 
 
 def classify(responses: DataFrame) -> DataFrame:
-    """Add `reason` (NULL for accepted answers) and the raw JSON text of each array."""
-    top = F.from_json(F.col("body"), "map<string,string>")
-    daily = F.from_json(top["daily"], "map<string,string>")
-    parsed = responses.withColumn("_top", top).withColumn("_daily", daily)
-    texts = {a: F.col("_daily")[a] for a in PAYLOAD_ARRAYS}
-    lengths = [F.json_array_length(t) for t in texts.values()]
-    any_missing = None
-    for n in lengths:
-        cond = n.isNull()
-        any_missing = cond if any_missing is None else any_missing | cond
+    """Add `reason` (NULL for accepted answers) and `_daily`, the typed daily arrays.
+
+    The body is parsed once into the eleven arrays, elements kept as text;
+    a second, cheaper test tells a JSON object from anything else.
+    """
+    # Generating the parse as a one-row inline keeps it a single evaluation:
+    # predicates on its fields cannot be pushed below a generator and copied.
+    parse = F.struct(
+        F.json_object_keys("body").isNotNull().alias("_object"),
+        F.from_json("body", _BODY_SCHEMA)["daily"].alias("_daily"),
+    )
+    parsed = responses.select("*", F.inline(F.array(parse)))
+    arrays = [F.col("_daily")[a] for a in PAYLOAD_ARRAYS]
+    missing = F.col("_daily").isNull()
+    for arr in arrays:
+        missing = missing | arr.isNull()
     reason = (
         F.when(F.col("status").isNull(), "no_response")
         .when(F.col("status") != 200, "http_error")
-        .when(F.col("_top").isNull(), "bad_json")
-        .when(F.col("_daily").isNull() | any_missing, "missing_field")
-        .when(~_all_equal(lengths), "length_mismatch")
-    )
-    return parsed.withColumn("reason", reason).withColumn(
-        "_arrays", F.struct(*[t.alias(a) for a, t in texts.items()])
+        .when(~F.col("_object"), "bad_json")
+        .when(missing, "missing_field")
+        .when(~_all_equal([F.size(a) for a in arrays]), "length_mismatch")
     )
+    return parsed.withColumn("reason", reason)
 
 
 def rejected_payloads(responses: DataFrame) -> DataFrame:
@@ -76,12 +85,9 @@ def flatten_daily_payloads(responses: DataFrame, keep: list[str] | None = None)
     """
     keep = keep or []
     accepted = classify(responses).where(F.col("reason").isNull())
-    arrays = [F.from_json(F.col(f"_arrays.{a}"), "array<string>").alias(a) for a in PAYLOAD_ARRAYS]
-    zipped = accepted.select(
-        "response_id", "location_id", "city", *keep, F.arrays_zip(*arrays).alias("_days")
-    )
-    days = zipped.select("response_id", "location_id", "city", *keep, F.explode("_days").alias("_d"))
-    time = F.col("_d.time")
+    zipped = F.arrays_zip(*[F.col("_daily")[a].alias(a) for a in PAYLOAD_ARRAYS])
+    days = accepted.select("response_id", "location_id", "city", *keep, F.inline(zipped))
+    time = F.col("time")
     day = F.when(time.rlike(DAY_PATTERN), F.try_to_date(time, "yyyy-MM-dd"))
     return days.select(
         "response_id",
@@ -89,7 +95,7 @@ def flatten_daily_payloads(responses: DataFrame, keep: list[str] | None = None)
         "city",
         *keep,
         day.alias("date"),
-        *[_element(F.col(f"_d.{API_NAME[m]}"), m).alias(m) for m in MEASURES],
+        *[_element(F.col(API_NAME[m]), m).alias(m) for m in MEASURES],
     )
 
 

@@ -45,39 +45,55 @@ def check_temperature_range(df: DataFrame, low: float = MIN_TEMP, high: float =
     return df.agg(F.count_if(temperature_out_of_range(low, high)).alias("invalid_temp"))
 
 
-def out_of_order(df: DataFrame, order_by: str = "loaded_at", key: str = "location_id") -> DataFrame:
-    """Dated rows flagged `late` when their day precedes the previous row's day.
-
-    Rows are taken in `order_by` order within each `key`, ties by day. With
-    the default, this is arrival order: a day loaded after a later day is
-    late. Rows without a day are left out.
+def late_arrivals(df: DataFrame, order_by: str = "loaded_at", key: str = "location_id") -> DataFrame:
+    """Distinct (key, order_by, date) steps of each series, flagged `late`.
+
+    Rows are taken in `order_by` order within each `key`, ties by day; a row
+    is late when its day precedes the previous row's day. Rows sharing key,
+    order value and day sit next to each other in that order and only the
+    first of them can be late, so the check runs on the distinct steps: copies
+    and replays fold in a partial aggregate before any shuffle, and the
+    window sees one row per step. Rows without a day are left out.
     """
-    dated = df.where(F.col("date").isNotNull())
-    w = Window.partitionBy(key).orderBy(order_by, "date")
-    return dated.withColumn("late", F.coalesce(F.col("date") < F.lag("date").over(w), F.lit(False)))
+    keys = [key, order_by, "date"] if order_by != "date" else [key, "date"]
+    steps = df.where(F.col("date").isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+    w = Window.partitionBy(key).orderBy(*keys[1:])
+    return steps.withColumn("late", F.coalesce(F.col("date") < F.lag("date").over(w), F.lit(False)))
 
 
 def check_date_order(df: DataFrame, order_by: str = "loaded_at", key: str = "location_id") -> DataFrame:
     """One row: rows that arrived after a later day of their series."""
-    return out_of_order(df, order_by, key).agg(F.count_if("late").alias("non_monotonic_time"))
+    return late_arrivals(df, order_by, key).agg(F.count_if("late").alias("non_monotonic_time"))
+
+
+def one_row(parts: list[DataFrame]) -> DataFrame:
+    """Join one-row results side by side, without a cross join.
+
+    Each part becomes (metric, value) pairs; a global aggregate over their
+    union folds them back into one row of bigint columns.
+    """
+    pairs = None
+    for p in parts:
+        long = p.unpivot([], p.columns, "metric", "value").select(
+            "metric", F.col("value").cast("bigint").alias("value")
+        )
+        pairs = long if pairs is None else pairs.unionByName(long)
+    names = [c for p in parts for c in p.columns]
+    return pairs.agg(*[F.max(F.when(F.col("metric") == n, F.col("value"))).alias(n) for n in names])
 
 
 def quality_counts(df: DataFrame, order_by: str = "loaded_at", key: str = "location_id") -> DataFrame:
-    """One row with null_critical, invalid_temp and non_monotonic_time, in one job.
+    """One row with null_critical, invalid_temp and non_monotonic_time.
 
-    `df` must have its date parsed. The order check needs a shuffle by `key`;
-    the two row checks ride along in the same scan.
+    `df` must have its date parsed. The two row checks are one aggregate with
+    no shuffle beyond its single-row final step; the order check is
+    late_arrivals.
     """
-    dated = df.withColumn("_dated", F.col("date").isNotNull())
-    w = Window.partitionBy(key, "_dated").orderBy(order_by, "date")
-    flagged = dated.withColumn(
-        "_late", F.col("_dated") & F.coalesce(F.col("date") < F.lag("date").over(w), F.lit(False))
-    )
-    return flagged.agg(
+    rows = df.agg(
         F.count_if(critical_null()).alias("null_critical"),
         F.count_if(temperature_out_of_range()).alias("invalid_temp"),
-        F.count_if("_late").alias("non_monotonic_time"),
     )
+    return one_row([rows, check_date_order(df, order_by, key)])
 
 
 class QualityGateError(RuntimeError):
@@ -146,17 +162,7 @@ def raw_quality_report(raw: DataFrame) -> DataFrame:
     conflicts = per_key.agg(
         F.count_if(~F.col("lo").eqNullSafe(F.col("hi"))).alias("conflicting_keys")
     )
-    # Four one-row results become one row: a union of (metric, value) pairs
-    # folded by a global aggregate.
-    parts = [totals, quality_counts(dated), distinct_rows, conflicts]
-    pairs = None
-    for p in parts:
-        long = p.unpivot([], p.columns, "metric", "value").select(
-            "metric", F.col("value").cast("bigint").alias("value")
-        )
-        pairs = long if pairs is None else pairs.unionByName(long)
-    names = [c for p in parts for c in p.columns]
-    one = pairs.agg(*[F.max(F.when(F.col("metric") == n, F.col("value"))).alias(n) for n in names])
+    one = one_row([totals, quality_counts(dated), distinct_rows, conflicts])
     return one.select(
         "total_rows",
         "incomplete_rows",

@@ -9,12 +9,19 @@ the session's checkpoint folder, which a cluster points at shared storage.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast import schema
 from panelcast.functions.seasons import season_of
-from panelcast.operators import cleaning, slices, summaries
+from panelcast.operators import cleaning, features, fetches, outliers, quality, slices, summaries
 from panelcast.operators.current import current_rows
+from panelcast.plans import ingest
+from panelcast.plans import preprocess as preprocess_plan
+from panelcast.plans import refresh as refresh_plan
+from panelcast.session import work_folder
+from panelcast.sources import landing, payloads, tables
 from panelcast.sources.tables import read_table
 
 # Dashboard defaults: the city and year a trend shows first.
@@ -87,10 +94,8 @@ def season_labels(spark: SparkSession, root: str) -> DataFrame:
 
 def log_precipitation(spark: SparkSession, root: str) -> DataFrame:
     """ln(1 + x) copies of rain and precipitation beside the originals."""
-    from panelcast.operators.features import log_precipitation as add_logs
-
     cur = current_history(spark, root)
-    return add_logs(cur).select(
+    return features.log_precipitation(cur).select(
         "location_id", "date", "rain_sum", "precipitation_sum", "rain_sum_log", "precipitation_sum_log"
     )
 
@@ -186,23 +191,16 @@ def seasonal_wind_trend(
 
 def index_city(spark: SparkSession, root: str) -> DataFrame:
     """The fitted city index: one row per city value with its index and row count."""
-    from panelcast.operators.features import fit_city_index
-
     obs = observations(spark, root)
     counts = obs.groupBy("city").agg(F.count(F.lit(1)).alias("rows"))
-    return fit_city_index(obs).transform(counts).select("city", "city_index", "rows")
+    return features.fit_city_index(obs).transform(counts).select("city", "city_index", "rows")
 
 
 def one_hot_city(spark: SparkSession, root: str) -> DataFrame:
     """Vector size and hot slot of each city's one-hot encoding."""
-    from pyspark.ml.functions import vector_to_array
-
-    from panelcast.operators.features import fit_city_index
-    from panelcast.operators.features import one_hot_city as encode
-
     obs = observations(spark, root)
     cities = obs.select("city").distinct()
-    encoded = encode(fit_city_index(obs).transform(cities))
+    encoded = features.one_hot_city(features.fit_city_index(obs).transform(cities))
     arr = vector_to_array("city_vector")
     slot = F.array_position(arr, 1.0)
     return encoded.select(
@@ -216,43 +214,33 @@ def one_hot_city(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _windowed(spark: SparkSession, root: str) -> DataFrame:
-    from panelcast.operators.features import with_features
-
-    return with_features(current_history(spark, root))
+    return features.with_features(current_history(spark, root))
 
 
 def lag_features(spark: SparkSession, root: str) -> DataFrame:
     """The previous two daily highs of every current row's series."""
-    from panelcast.operators.features import lag_features as add_lags
-
-    return add_lags(current_history(spark, root)).select(
+    return features.lag_features(current_history(spark, root)).select(
         "location_id", "date", "city", "temperature_2m_max", "temp_lag_1", "temp_lag_2"
     )
 
 
 def rolling_mean(spark: SparkSession, root: str) -> DataFrame:
     """Three-row rolling mean of the daily high of every current row."""
-    from panelcast.operators.features import rolling_mean as add_mean
-
-    return add_mean(current_history(spark, root)).select(
+    return features.rolling_mean(current_history(spark, root)).select(
         "location_id", "date", "temperature_2m_max", "temp_rolling_3"
     )
 
 
 def previous_date(spark: SparkSession, root: str) -> DataFrame:
     """Day of the previous current row of the series, and the gap in days."""
-    from panelcast.operators.features import previous_date as add_prev
-
-    return add_prev(current_history(spark, root)).select(
+    return features.previous_date(current_history(spark, root)).select(
         "location_id", "date", "prev_date", F.col("gap_days").cast("int").alias("gap_days")
     )
 
 
 def preview_features(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """The first n current rows by city, date and location with their series features."""
-    from panelcast.operators.features import calendar_features as add_calendar
-
-    rows = add_calendar(_windowed(spark, root))
+    rows = features.calendar_features(_windowed(spark, root))
     return rows.orderBy(F.asc_nulls_first("city"), "date", "location_id").limit(n).select(
         "city", "date", "location_id", "temperature_2m_max", "temp_lag_1", "temp_lag_2",
         "temp_rolling_3", "day", "month", "day_of_week",
@@ -261,32 +249,23 @@ def preview_features(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
 
 def feature_null_profile(spark: SparkSession, root: str) -> DataFrame:
     """NULL count of each of the ten model features over current rows."""
-    from panelcast.operators.features import feature_null_profile as profile
-
-    return profile(_windowed(spark, root))
+    return features.feature_null_profile(_windowed(spark, root))
 
 
 def feature_ranges(spark: SparkSession, root: str) -> DataFrame:
     """Per-slot minimum and maximum of the features over complete current rows."""
-    from panelcast.operators.features import feature_ranges as ranges
-
-    return ranges(_windowed(spark, root))
+    return features.feature_ranges(_windowed(spark, root))
 
 
 def assemble_features(spark: SparkSession, root: str) -> DataFrame:
     """The ten-slot feature array of every complete current row."""
-    from panelcast.operators.features import assemble_features as assemble
-
-    return assemble(_windowed(spark, root)).select("location_id", "date", "features")
+    return features.assemble_features(_windowed(spark, root)).select("location_id", "date", "features")
 
 
 def scale_features(spark: SparkSession, root: str) -> DataFrame:
     """Min-max scaled feature arrays of complete current rows."""
-    from panelcast.operators.features import fit_feature_ranges
-    from panelcast.operators.features import scale_features as scale
-
     rows = _windowed(spark, root)
-    return scale(rows, fit_feature_ranges(rows)).select("location_id", "date", "scaled_features")
+    return features.scale_features(rows, features.fit_feature_ranges(rows)).select("location_id", "date", "scaled_features")
 
 
 # Outliers --------------------------------------------------------------------
@@ -294,30 +273,22 @@ def scale_features(spark: SparkSession, root: str) -> DataFrame:
 
 def iqr_fences(spark: SparkSession, root: str) -> DataFrame:
     """Approximate (1% rank error) IQR fences of every audited measure."""
-    from panelcast.operators.outliers import iqr_fences as fences
-
-    return fences(observations(spark, root), rel_error=0.01)
+    return outliers.iqr_fences(observations(spark, root), rel_error=0.01)
 
 
 def exact_iqr_fences(spark: SparkSession, root: str) -> DataFrame:
     """Exact IQR fences of every audited measure."""
-    from panelcast.operators.outliers import iqr_fences as fences
-
-    return fences(observations(spark, root), rel_error=0.0)
+    return outliers.iqr_fences(observations(spark, root), rel_error=0.0)
 
 
 def outlier_counts(spark: SparkSession, root: str) -> DataFrame:
     """Values outside the approximate fences, per audited measure."""
-    from panelcast.operators import outliers
-
     obs = observations(spark, root)
     return outliers.outlier_counts(obs, outliers.fit_fences(obs))
 
 
 def outlier_rows(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The first n raw rows whose daily high lies outside its approximate fences."""
-    from panelcast.operators import outliers
-
     obs = observations(spark, root)
     fence = outliers.fit_fences(obs, ["temperature_2m_max"])["temperature_2m_max"]
     rows = outliers.outlier_rows(cleaning.parse_dates(obs), fence)
@@ -329,52 +300,37 @@ def outlier_rows(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
 
 def clip_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Every raw row with temperatures and winds clipped to their approximate fences."""
-    from panelcast.operators import outliers
-    from panelcast.schema import CLIPPED
-
     obs = observations(spark, root)
-    return outliers.clip(cleaning.parse_dates(obs), outliers.fit_fences(obs, CLIPPED), CLIPPED)
+    return outliers.clip(cleaning.parse_dates(obs), outliers.fit_fences(obs, schema.CLIPPED), schema.CLIPPED)
 
 
 def residual_outlier_counts(spark: SparkSession, root: str) -> DataFrame:
     """Outliers left after clipping, against fences refitted on the clipped history."""
-    from panelcast.operators.outliers import residual_outlier_counts as residual
-
-    return residual(observations(spark, root))
+    return outliers.residual_outlier_counts(observations(spark, root))
 
 
 # Quality ---------------------------------------------------------------------
 
 
 def check_critical_nulls(spark: SparkSession, root: str) -> DataFrame:
-    from panelcast.operators import quality
-
     return quality.check_critical_nulls(cleaning.parse_dates(observations(spark, root)))
 
 
 def check_temperature_range(spark: SparkSession, root: str) -> DataFrame:
-    from panelcast.operators import quality
-
     return quality.check_temperature_range(observations(spark, root))
 
 
 def check_date_order(spark: SparkSession, root: str) -> DataFrame:
     """Rows that arrived after a later day of their location's series."""
-    from panelcast.operators import quality
-
     return quality.check_date_order(cleaning.parse_dates(observations(spark, root)))
 
 
 def quality_gate(spark: SparkSession, root: str) -> DataFrame:
     """The three quality counts of the raw history; evaluating it fails when any is non-zero."""
-    from panelcast.operators import quality
-
     return quality.quality_gate(cleaning.parse_dates(observations(spark, root)))
 
 
 def raw_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    from panelcast.operators import quality
-
     return quality.raw_quality_report(observations(spark, root))
 
 
@@ -382,30 +338,21 @@ def raw_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flatten_daily_payloads(spark: SparkSession, root: str) -> DataFrame:
-    from panelcast.sources import payloads
-
     return payloads.flatten_daily_payloads(read_table(spark, root, "responses"))
 
 
 def rejected_payloads(spark: SparkSession, root: str) -> DataFrame:
-    from panelcast.sources import payloads
-
     return payloads.rejected_payloads(read_table(spark, root, "responses"))
 
 
 def missing_fetches(spark: SparkSession, root: str) -> DataFrame:
-    from panelcast.operators.fetches import missing_fetches as gaps
-
-    return gaps(read_table(spark, root, "locations"), read_table(spark, root, "responses"))
+    return fetches.missing_fetches(read_table(spark, root, "locations"), read_table(spark, root, "responses"))
 
 
 def export_daily_csv(spark: SparkSession, root: str) -> DataFrame:
     """Write the day's batch as header-less CSV (a new version) and return its lines."""
-    from panelcast.plans.ingest import write_daily_csv
-    from panelcast.session import work_folder
-    from panelcast.sources.payloads import daily_batch
-
-    folder = write_daily_csv(daily_batch(read_table(spark, root, "responses")), work_folder(spark, "daily_csv"))
+    batch = payloads.daily_batch(read_table(spark, root, "responses"))
+    folder = ingest.write_daily_csv(batch, work_folder(spark, "daily_csv"))
     return spark.read.text(folder).withColumnRenamed("value", "line")
 
 
@@ -413,16 +360,11 @@ def export_daily_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_landing_lines(spark: SparkSession, root: str) -> DataFrame:
-    from panelcast.sources import landing
-
     return landing.parse_landing_lines(read_table(spark, root, "landing_lines"))
 
 
 def quarantine_landing_lines(spark: SparkSession, root: str) -> DataFrame:
     """Write the bad landed lines to a quarantine table and return it as stored."""
-    from panelcast.session import work_folder
-    from panelcast.sources import landing, tables
-
     path = work_folder(spark, "landing_quarantine")
     bad = landing.quarantine_landing_lines(read_table(spark, root, "landing_lines"))
     tables.write_version(bad, path, note="quarantine")
@@ -434,22 +376,14 @@ def quarantine_landing_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def write_summaries(spark: SparkSession, root: str) -> DataFrame:
     """Write the seven summaries of the current history; rows per table as read back."""
-    from panelcast.plans.refresh import write_summaries as write_all
-    from panelcast.session import work_folder
-
-    return write_all(current_history(spark, root), work_folder(spark, "summaries"))
+    return refresh_plan.write_summaries(current_history(spark, root), work_folder(spark, "summaries"))
 
 
 def preprocess_history(spark: SparkSession, root: str) -> DataFrame:
     """The processed feature table of the raw history, gated by the quality checks."""
-    from panelcast.plans.preprocess import preprocess
-
-    return preprocess(observations(spark, root))
+    return preprocess_plan.preprocess(observations(spark, root))
 
 
 def refresh_analytics(spark: SparkSession, root: str) -> DataFrame:
     """Full refresh into a new folder: processed table and seven summaries; rows per summary."""
-    from panelcast.plans.refresh import refresh
-    from panelcast.session import work_folder
-
-    return refresh(observations(spark, root), work_folder(spark, "refresh"))
+    return refresh_plan.refresh(observations(spark, root), work_folder(spark, "refresh"))

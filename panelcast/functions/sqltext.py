@@ -18,11 +18,11 @@ def valid_day(c: str) -> str:
 
 def _fixed_units(x: str) -> str:
     # Exact value in millionths as an integer; NaN and huge values are left out.
-    return f"(CASE WHEN NOT isnan({x}) AND abs({x}) < 1e11 THEN {x} END)::DECIMAL(18,6)"
+    return f"(CASE WHEN NOT isnan({x}) AND abs({x}) < 1e9 THEN {x} END)::DECIMAL(18,6)"
 
 
 def _odd(x: str) -> str:
-    return f"bool_or(isnan({x}) OR abs({x}) >= 1e11)"
+    return f"bool_or(isnan({x}) OR abs({x}) >= 1e9)"
 
 
 def rounded_mean(a: str, b: str | None = None) -> str:

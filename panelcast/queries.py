@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from panelcast import schema
 from panelcast.functions.seasons import season_of
-from panelcast.operators import cleaning, features, fetches, outliers, quality, slices, summaries
+from panelcast.operators import cleaning, coverage, features, fetches, outliers, quality, slices, summaries
 from panelcast.operators.current import current_rows
 from panelcast.plans import ingest
 from panelcast.plans import preprocess as preprocess_plan
@@ -387,3 +387,16 @@ def preprocess_history(spark: SparkSession, root: str) -> DataFrame:
 def refresh_analytics(spark: SparkSession, root: str) -> DataFrame:
     """Full refresh into a new folder: processed table and seven summaries; rows per summary."""
     return refresh_plan.refresh(observations(spark, root), work_folder(spark, "refresh"))
+
+
+# Coverage audits -------------------------------------------------------------
+
+
+def location_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per location: first and last day, days present and missing, longest gap."""
+    return coverage.location_coverage(current_history(spark, root))
+
+
+def city_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Written city names that differ from another only by case or spaces."""
+    return coverage.city_name_variants(current_history(spark, root))

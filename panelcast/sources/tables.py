@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelcast.schema import HISTORY_SCHEMA, OBSERVATION_FIELDS
+
 LOG = "_versions"
 
 _LOG_SCHEMA = T.StructType(
@@ -97,3 +99,26 @@ def append_to_version(df: DataFrame, path: str) -> None:
         write_version(df, path)
     else:
         df.write.mode("append").parquet(version_path(path, version))
+
+
+def read_raw_csv(
+    spark: SparkSession, path: str, header: bool = True, schema: T.StructType | None = None
+) -> DataFrame:
+    """Scan a folder of raw history CSV files.
+
+    With the default fixed schema (the twelve observation fields, the day
+    kept as text) nothing is inferred and bad numbers become NULL; pass
+    `schema=False` to infer types as a one-off exploration would.
+    """
+    reader = spark.read.option("header", str(header).lower()).option("mode", "PERMISSIVE")
+    if schema is False:
+        return reader.option("inferSchema", "true").csv(path)
+    if schema is None:
+        schema = T.StructType([f for f in HISTORY_SCHEMA.fields if f.name in OBSERVATION_FIELDS])
+    return reader.schema(schema).option("quote", '"').option("escape", '"').csv(path)
+
+
+def query_weather(df: DataFrame, sql: str, view: str = "weather") -> DataFrame:
+    """Run SQL over `df` exposed as the temporary view `weather`."""
+    df.createOrReplaceTempView(view)
+    return df.sparkSession.sql(sql)

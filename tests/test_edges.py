@@ -226,3 +226,21 @@ def test_scaled_features_lie_in_unit_interval_and_constant_slot_is_half(spark):
     out = features.scale_features(windowed, ranges).collect()
     assert out and all(0.0 <= v <= 1.0 for r in out for v in r["scaled_features"])
     assert all(r["scaled_features"][1] == 0.5 for r in out)
+
+
+def test_raw_csv_reader_applies_the_fixed_schema(spark, tmp_path):
+    from panelcast.sources.tables import query_weather, read_raw_csv
+
+    # A made-up two-line history file with a header.
+    text = (
+        "city,date,temperature_2m_max,temperature_2m_min,apparent_temperature_max,apparent_temperature_min,"
+        "precipitation_sum,rain_sum,weather_code,wind_speed_10m_max,wind_gusts_10m_max,wind_direction_10m_dominant\n"
+        "Pune,2026-01-30,31.2,15.0,30.1,14.2,0.0,0.0,1,9.5,20.1,290\n"
+        '"Sa""o, Bay",2026-01-30,oops,15.0,30.1,14.2,0.0,0.0,1,9.5,20.1,290\n'
+    )
+    (tmp_path / "raw.csv").write_text(text)
+    df = read_raw_csv(spark, str(tmp_path))
+    assert dict(df.dtypes)["temperature_2m_max"] == "double" and dict(df.dtypes)["date"] == "string"
+    rows = df.orderBy("city").collect()
+    assert rows[0]["city"] == "Pune" and rows[1]["city"] == 'Sa"o, Bay' and rows[1]["temperature_2m_max"] is None
+    assert query_weather(df, "SELECT count(*) AS n FROM weather").first()["n"] == 2

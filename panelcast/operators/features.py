@@ -260,3 +260,10 @@ ONE_HOT_CITY_SQL = f"""WITH idx AS ({INDEX_CITY_SQL}),
 named AS (SELECT count(*) AS n FROM idx WHERE city IS NOT NULL)
 SELECT city, (SELECT n FROM named)::INT AS vector_size,
   CASE WHEN city IS NOT NULL THEN city_index::INT END AS hot_slot FROM idx"""
+
+SCALE_FEATURES_SQL = f"""WITH {_FEATURES_CTE}, kept AS (SELECT * FROM featured WHERE {_COMPLETE})
+SELECT location_id, date, [{', '.join(
+    f"CASE WHEN max({c}) OVER () = min({c}) OVER () THEN 0.5 "
+    f"ELSE ({c} - min({c}) OVER ()) / (max({c}) OVER () - min({c}) OVER ()) END"
+    for c in FEATURES)}] AS scaled_features
+FROM kept"""

@@ -185,3 +185,43 @@ def test_missing_fetches(spark, folder):
             day += dt.timedelta(days=1)
     got = sorted(tuple(r) for r in q.missing_fetches(spark, folder).collect())
     assert got == sorted(expected)
+
+
+def test_daily_batch_keeps_latest_accepted_fetch(spark, folder):
+    from panelcast.sources.payloads import daily_batch
+    from panelcast.sources.tables import read_table
+
+    best = {}
+    for r in _table(folder, "responses"):
+        if _reason(r) is not None:
+            continue
+        daily = json.loads(r["body"])["daily"]
+        for i in range(len(daily["time"])):
+            day = _day(daily["time"][i])
+            if day is None:
+                continue
+            rank = (r["fetched_at"], r["response_id"])
+            key = (r["location_id"], day)
+            if key not in best or rank > best[key][0]:
+                values = [_num(daily[a][i], a) for a in ARRAYS[1:]]
+                best[key] = (rank, _norm((r["city"], day, *values, r["location_id"])))
+    expected = sorted((v for _, v in best.values()), key=str)
+    got = [_norm(r) for r in daily_batch(read_table(spark, folder, "responses")).collect()]
+    assert sorted(got, key=str) == expected
+
+
+def test_exported_batch_reads_back_through_the_landing_parser(spark, folder):
+    from pyspark.sql import functions as F
+
+    from panelcast.sources.csvtext import batch_lines
+    from panelcast.sources.landing import parse_landing_lines
+    from panelcast.sources.payloads import daily_batch
+    from panelcast.sources.tables import read_table
+
+    batch = daily_batch(read_table(spark, folder, "responses"))
+    lines = batch_lines(batch).select(
+        F.lit("batch.csv").alias("file_name"), F.lit(1).alias("line_no"), "line",
+        F.lit("2026-12-31 00:00:00").cast("timestamp_ntz").alias("landed_at"),
+    )
+    back = parse_landing_lines(lines).drop("file_name", "line_no", "landed_at")
+    assert sorted(map(_norm, back.collect()), key=str) == sorted(map(_norm, batch.collect()), key=str)

@@ -75,10 +75,19 @@ def commit_version(spark: SparkSession, path: str, version: str, note: str = "")
     ).parquet(f"{path.rstrip('/')}/{LOG}")
 
 
-def write_version(df: DataFrame, path: str, version: str | None = None, note: str = "") -> str:
+def write_version(
+    df: DataFrame,
+    path: str,
+    version: str | None = None,
+    note: str = "",
+    partition_by: list[str] | None = None,
+) -> str:
     """Write `df` as a new version of the table at `path` and commit it."""
     version = version or new_version_id()
-    df.write.mode("errorifexists").parquet(version_path(path, version))
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(version_path(path, version))
     commit_version(df.sparkSession, path, version, note)
     return version
 
@@ -92,13 +101,16 @@ def read_version(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(version_path(path, version))
 
 
-def append_to_version(df: DataFrame, path: str) -> None:
+def append_to_version(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Add rows to the committed version of the table at `path`."""
     version = current_version(df.sparkSession, path)
     if version is None:
-        write_version(df, path)
-    else:
-        df.write.mode("append").parquet(version_path(path, version))
+        write_version(df, path, partition_by=partition_by)
+        return
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(version_path(path, version))
 
 
 def read_raw_csv(

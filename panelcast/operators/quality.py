@@ -139,21 +139,25 @@ def quality_gate(df: DataFrame, order_by: str = "loaded_at", key: str = "locatio
 def raw_quality_report(raw: DataFrame) -> DataFrame:
     """One row on a raw history: completeness, critical gaps, range, order, copies, conflicts.
 
-    Exact copies compare all columns with NULLs equal; a conflicting key is a
-    (location_id, valid day) whose rows differ in city or any measure. Each
-    part is an aggregate Spark partially folds before its shuffle.
+    Everything derives from one table: the distinct raw rows with their copy
+    counts, a grouped aggregate that folds copies before its single shuffle.
+    Row checks are copy-weighted sums over it; exact copies are copies beyond
+    the first; late arrivals and conflicting keys regroup it by series step
+    and by (location_id, valid day). All branches share the one exchange.
     """
     cols = [c for c in HISTORY_COLUMNS if c in raw.columns]
-    dated = raw.withColumn("date", valid_day(F.col("date")))
+    distinct = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    dated = distinct.withColumn("date", valid_day(F.col("date")))
+    weight = F.col("_copies")
     any_null = _any([F.col(c).isNull() for c in cols])
-    totals = dated.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count_if(any_null).alias("incomplete_rows"),
-    )
-    distinct_rows = raw.select(*cols).distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-    payload = F.struct(
-        *[x for c in ["city"] + MEASURES for x in (F.col(c).isNull(), F.col(c))]
+    rows = dated.agg(
+        F.sum(weight).alias("total_rows"),
+        F.sum(F.when(any_null, weight).otherwise(0)).alias("incomplete_rows"),
+        F.sum(F.when(critical_null(), weight).otherwise(0)).alias("null_critical"),
+        F.sum(F.when(temperature_out_of_range(), weight).otherwise(0)).alias("invalid_temp"),
+        F.sum(weight - 1).alias("exact_copies"),
     )
+    payload = F.struct(*[x for c in ["city"] + MEASURES for x in (F.col(c).isNull(), F.col(c))])
     per_key = (
         dated.where(F.col("date").isNotNull())
         .groupBy("location_id", "date")
@@ -162,14 +166,14 @@ def raw_quality_report(raw: DataFrame) -> DataFrame:
     conflicts = per_key.agg(
         F.count_if(~F.col("lo").eqNullSafe(F.col("hi"))).alias("conflicting_keys")
     )
-    one = one_row([totals, quality_counts(dated), distinct_rows, conflicts])
+    one = one_row([rows, check_date_order(dated), conflicts])
     return one.select(
         "total_rows",
         "incomplete_rows",
         "null_critical",
         "invalid_temp",
         "non_monotonic_time",
-        (F.col("total_rows") - F.col("distinct_rows")).alias("exact_copies"),
+        "exact_copies",
         "conflicting_keys",
     )
 

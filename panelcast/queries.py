@@ -20,7 +20,7 @@ from panelcast.operators.current import current_rows
 from panelcast.plans import ingest
 from panelcast.plans import preprocess as preprocess_plan
 from panelcast.plans import refresh as refresh_plan
-from panelcast.session import work_folder
+from panelcast.session import materialize, work_folder
 from panelcast.sources import landing, payloads, tables
 from panelcast.sources.tables import read_table
 
@@ -264,8 +264,11 @@ def assemble_features(spark: SparkSession, root: str) -> DataFrame:
 
 def scale_features(spark: SparkSession, root: str) -> DataFrame:
     """Min-max scaled feature arrays of complete current rows."""
-    rows = _windowed(spark, root)
-    return features.scale_features(rows, features.fit_feature_ranges(rows)).select("location_id", "date", "scaled_features")
+    # The scaler is fitted and applied over the same rows: store them once.
+    complete = features.complete_feature_rows(_windowed(spark, root))
+    rows = materialize(complete.select("location_id", "date", *schema.FEATURES), "scale_input")
+    ranges = features.fit_feature_ranges(rows)
+    return features.scale_features(rows, ranges).select("location_id", "date", "scaled_features")
 
 
 # Outliers --------------------------------------------------------------------

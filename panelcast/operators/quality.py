@@ -51,14 +51,35 @@ def late_arrivals(df: DataFrame, order_by: str = "loaded_at", key: str = "locati
     Rows are taken in `order_by` order within each `key`, ties by day; a row
     is late when its day precedes the previous row's day. Rows sharing key,
     order value and day sit next to each other in that order and only the
-    first of them can be late, so the check runs on the distinct steps: copies
-    and replays fold in a partial aggregate before any shuffle, and the
-    window sees one row per step. Rows without a day are left out.
+    first of them can be late, so the check runs on the distinct steps:
+    copies and replays fold in a partial aggregate before any shuffle.
+
+    A long series is split into pieces by the month of its order value. Each
+    step is compared with its predecessor inside the piece; the first step of
+    a piece is compared with the last day of the previous non-empty piece,
+    taken from a small table with one row per (key, piece). So no window
+    partition holds more than one month of one series.
     """
-    keys = [key, order_by, "date"] if order_by != "date" else [key, "date"]
-    steps = df.where(F.col("date").isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
-    w = Window.partitionBy(key).orderBy(*keys[1:])
-    return steps.withColumn("late", F.coalesce(F.col("date") < F.lag("date").over(w), F.lit(False)))
+    order = [order_by, "date"] if order_by != "date" else ["date"]
+    steps = (
+        df.where(F.col("date").isNotNull())
+        .groupBy(key, *order)
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .withColumn("_piece", F.date_trunc("month", F.col(order_by)))
+    )
+    inside = Window.partitionBy(key, "_piece").orderBy(*order)
+    steps = steps.withColumn("_prev", F.lag("date").over(inside))
+    last_days = steps.groupBy(key, "_piece").agg(
+        F.max_by("date", F.struct(*order)).alias("_last")
+    )
+    pieces = Window.partitionBy(key).orderBy("_piece")
+    boundaries = last_days.select(
+        key, "_piece", F.lag("_last").over(pieces).alias("_before")
+    )
+    joined = steps.join(boundaries, [key, "_piece"], "left")
+    previous = F.coalesce(F.col("_prev"), F.col("_before"))
+    late = F.coalesce(F.col("date") < previous, F.lit(False))
+    return joined.withColumn("late", late).drop("_prev", "_before", "_piece")
 
 
 def check_date_order(df: DataFrame, order_by: str = "loaded_at", key: str = "location_id") -> DataFrame:

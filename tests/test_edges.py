@@ -244,3 +244,17 @@ def test_raw_csv_reader_applies_the_fixed_schema(spark, tmp_path):
     rows = df.orderBy("city").collect()
     assert rows[0]["city"] == "Pune" and rows[1]["city"] == 'Sa"o, Bay' and rows[1]["temperature_2m_max"] is None
     assert query_weather(df, "SELECT count(*) AS n FROM weather").first()["n"] == 2
+
+
+def test_date_order_across_load_months(spark):
+    jan31, feb1, mar2 = dt.datetime(2024, 1, 31), dt.datetime(2024, 2, 1), dt.datetime(2024, 3, 2)
+    rows = [
+        obs(date="2024-01-10", loaded=jan31),
+        obs(date="2024-01-05", loaded=feb1),  # first of its month, earlier than January's last day
+        obs(date="2024-01-06", loaded=feb1),
+        obs(date="2024-01-06", loaded=feb1),  # a copy: equal days never violate
+        obs(date="2024-01-01", loaded=mar2),  # first of March, earlier than February's last day
+        obs(loc=2, date="2024-01-01", loaded=mar2),  # another series starts fresh
+    ]
+    dated = history(spark, rows).withColumn("date", valid_day("date"))
+    assert quality.check_date_order(dated).first()[0] == 2

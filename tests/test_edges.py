@@ -201,6 +201,7 @@ def test_landing_lines_clean_split_type_and_quarantine(spark):
 def test_exported_lines_read_back_to_the_same_values(spark):
     from panelcast.schema import DAILY_BATCH_SCHEMA
 
+    # Made-up rows, with a city holding a quote and a comma.
     rows = [
         ('Sa"o, Bay', dt.date(2026, 8, 1), 17.0, None, 0.1, -3.25, NAN, 0.0, 61, 1e-5, 312.5, None, 11),
         ("Hababa ", dt.date(2026, 8, 2), 30.3, 17.4, 31.4, 18.1, 12.5, 12.5, None, 6.9, 15.4, 180, 12),

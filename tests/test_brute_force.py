@@ -225,3 +225,28 @@ def test_exported_batch_reads_back_through_the_landing_parser(spark, folder):
     )
     back = parse_landing_lines(lines).drop("file_name", "line_no", "landed_at")
     assert sorted(map(_norm, back.collect()), key=str) == sorted(map(_norm, batch.collect()), key=str)
+
+
+def test_rows_to_append(spark, folder):
+    from panelcast.operators.history import rows_to_append
+    from panelcast.sources.landing import parse_landing_lines
+    from panelcast.sources.tables import read_table
+
+    parsed = parse_landing_lines(read_table(spark, folder, "landing_lines"))
+    held = {
+        (r["location_id"], _valid_day(r["date"])) for r in _table(folder, "observations")
+        if isinstance(r["date"], str) and _valid_day(r["date"]) is not None
+    }
+    first = {}
+    for r in parsed.collect():
+        key = (r["location_id"], r["date"])
+        rank = (r["landed_at"], r["file_name"], r["line_no"])
+        if key not in held and (key not in first or rank < first[key][0]):
+            first[key] = (rank, r)
+    expected = sorted(
+        (_norm((r["city"], r["date"], *[r[c] for c in parsed.columns[5:15]], r["location_id"],
+                r["file_name"], r["landed_at"])) for _, r in first.values()),
+        key=str,
+    )
+    got = [_norm(r) for r in rows_to_append(parsed, read_table(spark, folder, "observations")).collect()]
+    assert sorted(got, key=str) == expected

@@ -7,5 +7,3 @@ rolling and scaled model features, enforces data-quality checks and computes
 weekly, monthly, seasonal and yearly summaries. Every step is a DataFrame
 function, so Spark plans, partitions and shuffles the work.
 """
-
-__all__ = ["schema"]

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from panelcast.operators import features as feat
 from panelcast.operators import outliers, quality
 from panelcast.operators.current import current_rows
-from panelcast.schema import CLIPPED, FEATURES, HISTORY_COLUMNS
+from panelcast.schema import CLIPPED, HISTORY_COLUMNS
 from panelcast.session import materialize
 
 PROCESSED_COLUMNS = HISTORY_COLUMNS + [
@@ -68,6 +68,3 @@ def preprocess(raw: DataFrame, rel_error: float = 0.01, checkpoint: bool = True)
     )
     return out.select(*PROCESSED_COLUMNS)
 
-
-def feature_columns() -> list[str]:
-    return list(FEATURES)

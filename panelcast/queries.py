@@ -30,10 +30,12 @@ DEFAULT_YEAR = 2026
 
 
 def observations(spark: SparkSession, root: str) -> DataFrame:
+    """The raw history table of a folder."""
     return read_table(spark, root, "observations")
 
 
 def current_history(spark: SparkSession, root: str) -> DataFrame:
+    """The current history of a folder: one row per location and valid day."""
     return current_rows(observations(spark, root))
 
 
@@ -115,30 +117,37 @@ def distinct_years(spark: SparkSession, root: str) -> DataFrame:
 
 
 def yearly_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per city and year: temperatures, heat stress, rainfall total and top gust."""
     return summaries.yearly_summary(current_history(spark, root))
 
 
 def monthly_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per city, year and month: temperatures, heat-stress label, rainfall and top gust."""
     return summaries.monthly_summary(current_history(spark, root))
 
 
 def weekly_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per city, calendar year and ISO week: temperatures, heat-stress label, rainfall, gust."""
     return summaries.weekly_summary(current_history(spark, root))
 
 
 def yearly_rainfall(spark: SparkSession, root: str) -> DataFrame:
+    """Per city and year: rainfall total, daily mean, day count and rainy days."""
     return summaries.yearly_rainfall(current_history(spark, root))
 
 
 def seasonal_rainfall(spark: SparkSession, root: str) -> DataFrame:
+    """Per city, year and season: rainfall total and rainy days."""
     return summaries.seasonal_rainfall(current_history(spark, root))
 
 
 def seasonal_temperature(spark: SparkSession, root: str) -> DataFrame:
+    """Per city, year and season: mean daily high and low."""
     return summaries.seasonal_temperature(current_history(spark, root))
 
 
 def seasonal_wind(spark: SparkSession, root: str) -> DataFrame:
+    """Per city, year and season: mean top wind speed and the top gust."""
     return summaries.seasonal_wind(current_history(spark, root))
 
 
@@ -153,36 +162,42 @@ def slice_monthly_summary(
 
 
 def yearly_trend(spark: SparkSession, root: str, city: str = DEFAULT_CITY) -> DataFrame:
+    """One city's mean daily high and low, year by year."""
     return slices.yearly_trend(yearly_summary(spark, root), city)
 
 
 def monthly_trend(
     spark: SparkSession, root: str, city: str = DEFAULT_CITY, year: int = DEFAULT_YEAR
 ) -> DataFrame:
+    """One city's mean daily high and low by month of one year."""
     return slices.monthly_trend(monthly_summary(spark, root), city, year)
 
 
 def weekly_trend(
     spark: SparkSession, root: str, city: str = DEFAULT_CITY, year: int = DEFAULT_YEAR
 ) -> DataFrame:
+    """One city's mean daily high and low by ISO week of one year."""
     return slices.weekly_trend(weekly_summary(spark, root), city, year)
 
 
 def seasonal_temperature_trend(
     spark: SparkSession, root: str, city: str = DEFAULT_CITY, year: int = DEFAULT_YEAR
 ) -> DataFrame:
+    """One city's mean high and low per season of one year, in seasonal order."""
     return slices.seasonal_temperature_trend(seasonal_temperature(spark, root), city, year)
 
 
 def seasonal_rainfall_trend(
     spark: SparkSession, root: str, city: str = DEFAULT_CITY, year: int = DEFAULT_YEAR
 ) -> DataFrame:
+    """One city's rainfall per season of one year, in seasonal order."""
     return slices.seasonal_rainfall_trend(seasonal_rainfall(spark, root), city, year)
 
 
 def seasonal_wind_trend(
     spark: SparkSession, root: str, city: str = DEFAULT_CITY, year: int = DEFAULT_YEAR
 ) -> DataFrame:
+    """One city's mean wind speed and top gust per season of one year, in seasonal order."""
     return slices.seasonal_wind_trend(seasonal_wind(spark, root), city, year)
 
 
@@ -316,10 +331,12 @@ def residual_outlier_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_critical_nulls(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows missing the city, a valid day, the high or the low."""
     return quality.check_critical_nulls(cleaning.parse_dates(observations(spark, root)))
 
 
 def check_temperature_range(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows whose high or low lies outside -10..60 degrees."""
     return quality.check_temperature_range(observations(spark, root))
 
 
@@ -334,6 +351,7 @@ def quality_gate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raw_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """One-row data-quality report on the raw history."""
     return quality.raw_quality_report(observations(spark, root))
 
 
@@ -341,14 +359,17 @@ def raw_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flatten_daily_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """One row per array position of every accepted API answer."""
     return payloads.flatten_daily_payloads(read_table(spark, root, "responses"))
 
 
 def rejected_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """API answers that cannot be loaded, each with its first failing reason."""
     return payloads.rejected_payloads(read_table(spark, root, "responses"))
 
 
 def missing_fetches(spark: SparkSession, root: str) -> DataFrame:
+    """Active locations and fetch-window days without an accepted API answer."""
     return fetches.missing_fetches(read_table(spark, root, "locations"), read_table(spark, root, "responses"))
 
 
@@ -363,6 +384,7 @@ def export_daily_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_landing_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Good landed CSV lines as typed rows."""
     return landing.parse_landing_lines(read_table(spark, root, "landing_lines"))
 
 

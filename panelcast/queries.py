@@ -15,7 +15,17 @@ from pyspark.sql import functions as F
 
 from panelcast import schema
 from panelcast.functions.seasons import season_of
-from panelcast.operators import cleaning, coverage, features, fetches, outliers, quality, slices, summaries
+from panelcast.operators import (
+    anomalies,
+    cleaning,
+    coverage,
+    features,
+    fetches,
+    outliers,
+    quality,
+    slices,
+    summaries,
+)
 from panelcast.operators.current import current_rows
 from panelcast.plans import ingest
 from panelcast.plans import preprocess as preprocess_plan
@@ -425,3 +435,8 @@ def location_coverage(spark: SparkSession, root: str) -> DataFrame:
 def city_name_variants(spark: SparkSession, root: str) -> DataFrame:
     """Written city names that differ from another only by case or spaces."""
     return coverage.city_name_variants(current_history(spark, root))
+
+
+def daily_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's high against the mean high of its location and month in earlier years."""
+    return anomalies.daily_anomalies(current_history(spark, root))

@@ -259,3 +259,18 @@ def test_date_order_across_load_months(spark):
     ]
     dated = history(spark, rows).withColumn("date", valid_day("date"))
     assert quality.check_date_order(dated).first()[0] == 2
+
+
+def test_daily_anomalies_use_only_earlier_years(spark):
+    from panelcast.operators.anomalies import daily_anomalies
+
+    rows = [
+        obs(date="2022-05-01", tmax=30.0), obs(date="2022-05-02", tmax=32.0),
+        obs(date="2023-05-01", tmax=34.0), obs(date="2024-05-03", tmax=40.0),
+        obs(date="2024-06-01", tmax=None),
+    ]
+    got = {r["date"].year: r for r in daily_anomalies(current_rows(history(spark, rows))).collect()
+           if r["date"].day in (1, 3)}
+    assert got[2022]["baseline_high"] is None and got[2022]["anomaly"] is None
+    assert (got[2023]["baseline_high"], got[2023]["anomaly"], got[2023]["baseline_years"]) == (31.0, 3.0, 1)
+    assert (got[2024]["baseline_high"], got[2024]["baseline_years"]) == (32.0, 2)

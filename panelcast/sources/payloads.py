@@ -72,8 +72,12 @@ def rejected_payloads(responses: DataFrame) -> DataFrame:
 
 
 def _element(text: Column, measure: str) -> Column:
-    kind = "int" if measure in INTEGER_MEASURES else "double"
-    return text.try_cast(kind)
+    number = text.try_cast("double")
+    if measure not in INTEGER_MEASURES:
+        return number
+    # An integer field takes any integral JSON number (3 or 3.0) within int range.
+    integral = (number == F.floor(number)) & (F.abs(number) <= 2147483647)
+    return F.when(integral, number.cast("int"))
 
 
 def flatten_daily_payloads(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -158,7 +158,7 @@ def test_payload_rejection_reasons_and_accepted_rows(spark):
     rows = [
         (1, None, None), (2, 502, "<html>bad gateway</html>"), (3, 200, '{"daily": {"time": ["2026-'),
         (4, 200, "{}"), (5, 200, json.dumps(missing)), (6, 200, json.dumps(short)),
-        (7, 200, _daily(rain_sum=[None, "x"])), (8, 200, "[1, 2]"),
+        (7, 200, _daily(rain_sum=[None, "x"], weathercode=[3.0, 2.5])), (8, 200, "[1, 2]"),
     ]
     df = responses(spark, rows)
     reasons = {r["response_id"]: r["reason"] for r in rejected_payloads(df).collect()}
@@ -166,7 +166,8 @@ def test_payload_rejection_reasons_and_accepted_rows(spark):
                        5: "missing_field", 6: "length_mismatch", 8: "bad_json"}
     flat = flatten_daily_payloads(df).collect()
     assert len(flat) == 2 and all(r["response_id"] == 7 and r["rain_sum"] is None for r in flat)
-    assert flat[0]["weather_code"] == 3 and flat[0]["date"] == dt.date(2026, 8, 1)
+    codes = sorted((r["date"], r["weather_code"]) for r in flat)
+    assert codes == [(dt.date(2026, 8, 1), 3), (dt.date(2026, 8, 2), None)]
 
 
 def test_daily_batch_keeps_latest_fetch_per_day(spark):

@@ -26,6 +26,7 @@ def test_partitioning_changes_no_exact_result(spark, sf_small):
     raw = spark.read.parquet(f"{sf_small}/observations.parquet")
     a = summaries.weekly_summary(current_rows(raw.repartition(3))).collect()
     b = summaries.weekly_summary(current_rows(raw.repartition(11, "city"))).collect()
+
     def key(r):
         return (r["city"] or "", r["year"], r["week"])
 

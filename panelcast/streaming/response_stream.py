@@ -10,7 +10,7 @@ appends identical rows, changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -53,6 +53,22 @@ def start_response_stream(
     return writer.start()
 
 
+def compact_rows(spark: SparkSession, rows_path: str) -> str:
+    """Rewrite the row table keeping only each (location_id, date)'s winning fetch.
+
+    The result is a new committed version, so readers switch atomically and
+    the old files stay until the storage's retention removes them. Run it
+    while the stream is stopped or between triggers: rows a running stream
+    appends to the previous version during the rewrite would not be carried.
+    """
+    rows = tables.read_version(spark, rows_path)
+    ranked = Window.partitionBy("location_id", "date").orderBy(
+        F.desc("fetched_at"), F.desc("response_id")
+    )
+    winners = rows.withColumn("_rank", F.row_number().over(ranked)).where("_rank = 1").drop("_rank")
+    return tables.write_version(winners, rows_path, note="compaction")
+
+
 def read_latest_rows(spark: SparkSession, rows_path: str) -> DataFrame:
     """The upserted view: one row per (location_id, date), the latest fetch winning."""
     return latest_per_day(tables.read_version(spark, rows_path))

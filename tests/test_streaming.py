@@ -8,8 +8,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from panelcast.operators.history import read_history, write_history
+from panelcast.sources import tables
 from panelcast.streaming.landing_stream import start_landing_stream
-from panelcast.streaming.response_stream import read_latest_rows, start_response_stream
+from panelcast.streaming.response_stream import compact_rows, read_latest_rows, start_response_stream
 from tests.rows import history, obs
 
 LINE = "Gababa,{day},30.3,17.4,31.4,18.1,12.5,12.5,63,6.9,{gust},180,{loc}"
@@ -71,3 +72,6 @@ def test_response_stream_keeps_latest_fetch(spark, tmp_path):
         start_response_stream(spark, folder, **run).awaitTermination()
     got = read_latest_rows(spark, run["rows_path"]).collect()
     assert [(r["date"], r["temperature_2m_max"]) for r in got] == [(dt.date(2026, 8, 1), 25.0)]
+    compact_rows(spark, run["rows_path"])
+    assert read_latest_rows(spark, run["rows_path"]).collect() == got
+    assert tables.read_version(spark, run["rows_path"]).count() == 1

@@ -44,9 +44,20 @@ def observations(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "observations")
 
 
-def current_history(spark: SparkSession, root: str) -> DataFrame:
-    """The current history of a folder: one row per location and valid day."""
-    return current_rows(observations(spark, root))
+def current_history(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """The current history of a folder: one row per location and valid day.
+
+    `columns` names the columns a query reads, so the rest are never scanned.
+    """
+    return current_rows(observations(spark, root), columns)
+
+
+# Columns each family of queries reads from the current history.
+SUMMARY_COLUMNS = [
+    "city", "temperature_2m_max", "temperature_2m_min", "apparent_temperature_max",
+    "rain_sum", "wind_speed_10m_max", "wind_gusts_10m_max",
+]
+FEATURE_COLUMNS = ["city"] + schema.FEATURES[:6] + ["precipitation_sum", "rain_sum"]
 
 
 # Raw-history queries -------------------------------------------------------
@@ -87,7 +98,7 @@ def dedupe_history(spark: SparkSession, root: str) -> DataFrame:
 
 def calendar_features(spark: SparkSession, root: str) -> DataFrame:
     """Day of month, month, day of week (Sunday = 1) and year of every current row."""
-    cur = current_history(spark, root)
+    cur = current_history(spark, root, [])
     return cur.select(
         "location_id",
         "date",
@@ -100,13 +111,13 @@ def calendar_features(spark: SparkSession, root: str) -> DataFrame:
 
 def season_labels(spark: SparkSession, root: str) -> DataFrame:
     """Month and Indian season of every current row."""
-    cur = current_history(spark, root).select("location_id", "date", F.month("date").alias("month"))
+    cur = current_history(spark, root, []).select("location_id", "date", F.month("date").alias("month"))
     return cur.withColumn("season", season_of("month"))
 
 
 def log_precipitation(spark: SparkSession, root: str) -> DataFrame:
     """ln(1 + x) copies of rain and precipitation beside the originals."""
-    cur = current_history(spark, root)
+    cur = current_history(spark, root, ["rain_sum", "precipitation_sum"])
     return features.log_precipitation(cur).select(
         "location_id", "date", "rain_sum", "precipitation_sum", "rain_sum_log", "precipitation_sum_log"
     )
@@ -114,12 +125,12 @@ def log_precipitation(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_cities(spark: SparkSession, root: str) -> DataFrame:
     """Cities offered in the dashboard's city menu."""
-    return slices.distinct_values(current_history(spark, root), "city")
+    return slices.distinct_values(current_history(spark, root, ["city"]), "city")
 
 
 def distinct_years(spark: SparkSession, root: str) -> DataFrame:
     """Years offered in the dashboard's year menu, over all cities."""
-    years = current_history(spark, root).select(F.year("date").alias("year"))
+    years = current_history(spark, root, []).select(F.year("date").alias("year"))
     return slices.distinct_values(years, "year")
 
 
@@ -128,37 +139,37 @@ def distinct_years(spark: SparkSession, root: str) -> DataFrame:
 
 def yearly_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per city and year: temperatures, heat stress, rainfall total and top gust."""
-    return summaries.yearly_summary(current_history(spark, root))
+    return summaries.yearly_summary(current_history(spark, root, SUMMARY_COLUMNS))
 
 
 def monthly_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per city, year and month: temperatures, heat-stress label, rainfall and top gust."""
-    return summaries.monthly_summary(current_history(spark, root))
+    return summaries.monthly_summary(current_history(spark, root, SUMMARY_COLUMNS))
 
 
 def weekly_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per city, calendar year and ISO week: temperatures, heat-stress label, rainfall, gust."""
-    return summaries.weekly_summary(current_history(spark, root))
+    return summaries.weekly_summary(current_history(spark, root, SUMMARY_COLUMNS))
 
 
 def yearly_rainfall(spark: SparkSession, root: str) -> DataFrame:
     """Per city and year: rainfall total, daily mean, day count and rainy days."""
-    return summaries.yearly_rainfall(current_history(spark, root))
+    return summaries.yearly_rainfall(current_history(spark, root, SUMMARY_COLUMNS))
 
 
 def seasonal_rainfall(spark: SparkSession, root: str) -> DataFrame:
     """Per city, year and season: rainfall total and rainy days."""
-    return summaries.seasonal_rainfall(current_history(spark, root))
+    return summaries.seasonal_rainfall(current_history(spark, root, SUMMARY_COLUMNS))
 
 
 def seasonal_temperature(spark: SparkSession, root: str) -> DataFrame:
     """Per city, year and season: mean daily high and low."""
-    return summaries.seasonal_temperature(current_history(spark, root))
+    return summaries.seasonal_temperature(current_history(spark, root, SUMMARY_COLUMNS))
 
 
 def seasonal_wind(spark: SparkSession, root: str) -> DataFrame:
     """Per city, year and season: mean top wind speed and the top gust."""
-    return summaries.seasonal_wind(current_history(spark, root))
+    return summaries.seasonal_wind(current_history(spark, root, SUMMARY_COLUMNS))
 
 
 # Dashboard slices ----------------------------------------------------------
@@ -239,26 +250,26 @@ def one_hot_city(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _windowed(spark: SparkSession, root: str) -> DataFrame:
-    return features.with_features(current_history(spark, root))
+    return features.with_features(current_history(spark, root, FEATURE_COLUMNS))
 
 
 def lag_features(spark: SparkSession, root: str) -> DataFrame:
     """The previous two daily highs of every current row's series."""
-    return features.lag_features(current_history(spark, root)).select(
+    return features.lag_features(current_history(spark, root, ["city", "temperature_2m_max"])).select(
         "location_id", "date", "city", "temperature_2m_max", "temp_lag_1", "temp_lag_2"
     )
 
 
 def rolling_mean(spark: SparkSession, root: str) -> DataFrame:
     """Three-row rolling mean of the daily high of every current row."""
-    return features.rolling_mean(current_history(spark, root)).select(
+    return features.rolling_mean(current_history(spark, root, ["temperature_2m_max"])).select(
         "location_id", "date", "temperature_2m_max", "temp_rolling_3"
     )
 
 
 def previous_date(spark: SparkSession, root: str) -> DataFrame:
     """Day of the previous current row of the series, and the gap in days."""
-    return features.previous_date(current_history(spark, root)).select(
+    return features.previous_date(current_history(spark, root, [])).select(
         "location_id", "date", "prev_date", F.col("gap_days").cast("int").alias("gap_days")
     )
 
@@ -411,7 +422,8 @@ def quarantine_landing_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def write_summaries(spark: SparkSession, root: str) -> DataFrame:
     """Write the seven summaries of the current history; rows per table as read back."""
-    return refresh_plan.write_summaries(current_history(spark, root), work_folder(spark, "summaries"))
+    current = current_history(spark, root, SUMMARY_COLUMNS)
+    return refresh_plan.write_summaries(current, work_folder(spark, "summaries"))
 
 
 def preprocess_history(spark: SparkSession, root: str) -> DataFrame:
@@ -429,14 +441,14 @@ def refresh_analytics(spark: SparkSession, root: str) -> DataFrame:
 
 def location_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per location: first and last day, days present and missing, longest gap."""
-    return coverage.location_coverage(current_history(spark, root))
+    return coverage.location_coverage(current_history(spark, root, []))
 
 
 def city_name_variants(spark: SparkSession, root: str) -> DataFrame:
     """Written city names that differ from another only by case or spaces."""
-    return coverage.city_name_variants(current_history(spark, root))
+    return coverage.city_name_variants(current_history(spark, root, ["city"]))
 
 
 def daily_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Each day's high against the mean high of its location and month in earlier years."""
-    return anomalies.daily_anomalies(current_history(spark, root))
+    return anomalies.daily_anomalies(current_history(spark, root, ["city", "temperature_2m_max"]))

@@ -275,3 +275,17 @@ def test_daily_anomalies_use_only_earlier_years(spark):
     assert got[2022]["baseline_high"] is None and got[2022]["anomaly"] is None
     assert (got[2023]["baseline_high"], got[2023]["anomaly"], got[2023]["baseline_years"]) == (31.0, 3.0, 1)
     assert (got[2024]["baseline_high"], got[2024]["baseline_years"]) == (32.0, 2)
+
+
+def test_narrowed_current_rows_equal_the_projected_full_choice(spark):
+    rows = [
+        obs(loc=1, tmax=1.0, src="b.csv"), obs(loc=1, tmax=1.0, src="a.csv"),  # differ after tmax
+        obs(loc=2, city="B", tmax=None), obs(loc=2, city="B", tmax=3.0),
+        obs(loc=3, city="b"), obs(loc=3, city="B", wdir=None),
+        obs(loc=4, date="2024-01-01"), obs(loc=4, date=" 2024-01-01", tmax=9.0),
+    ]
+    raw = history(spark, rows)
+    for cols in (["city"], ["city", "temperature_2m_max"], ["rain_sum"], []):
+        full = current_rows(raw).select("location_id", "date", *cols).collect()
+        narrow = current_rows(raw, cols).select("location_id", "date", *cols).collect()
+        assert sorted(map(tuple, full), key=str) == sorted(map(tuple, narrow), key=str), cols

@@ -9,11 +9,12 @@ registers of a union are the larger ones of the two, so sketches merge.
 2. Five registers at a time are a band. Classes that agree in a band share a
    bucket. At a similarity of 0.85, a pair misses all 20 buckets with a chance
    of about one in 100,000.
-3. Each class is compared with the smallest one it shares a bucket with. Then
+3. Each class is compared with the most central one it shares a bucket with. Then
    only buckets whose members are still in several components need more: there,
    every member outside the largest component is compared with all members of
-   other components. So no pair that shares a bucket is left undecided, and
-   large groups of copies cost one comparison for each member.
+   other components. Shingles that only one member has bound the similarity and
+   rule out most of these pairs at once. So no pair that shares a bucket is left
+   undecided, and large groups of copies cost one comparison for each member.
 4. The likelihood of both sketches gives the most likely similarity. Pairs far
    below the threshold stop there; the rest are confirmed on full sets.
 
@@ -68,7 +69,7 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     for a in range(0, len(shingles), 1024):
         np.minimum(least, np.multiply.outer(_FACTORS, shingles[a : a + 1024]).min(axis=1), out=least)
     waits = -np.log1p(-np.minimum((least + 0.5) / 2.0**64, 1 - 2.0**-53))
-    return np.clip(np.floor(1 - np.log(RATE * waits) / np.log(BASE)), 0, TOP).astype(np.uint16)
+    return np.clip(np.floor(1 - np.log(waits / RATE) / np.log(BASE)), 0, TOP).astype(np.uint16)
 
 
 def estimate(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
@@ -130,19 +131,18 @@ def _likely(pairs: DataFrame, classes: DataFrame, threshold: float) -> DataFrame
     return both.mapInPandas(run, "node long, low long")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Those of `pairs`(node, low) whose full sets share `percent` of their union."""
-    pairs = materialize(pairs, "pairs")
+def _shingles(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """node and shingles of the documents in `ids`(id)."""
 
     def run(frames):
         for part in pieces(frames, "text"):
-            sets = list(shingle_sets(part["text"]))
-            yield pd.DataFrame({"id": part["id"], "shingles": [s.view(np.int64) for s in sets]})
+            yield pd.DataFrame({"node": part["id"], "shingles": [s.view(np.int64) for s in shingle_sets(part["text"])]})
+
+    return materialize(docs.join(ids, "id", "left_semi").mapInPandas(run, "node long, shingles array<long>"), "shingles")
 
-    ids = pairs.select(F.explode(F.array("node", "low")).alias("id")).distinct()
-    sets = docs.join(ids, "id", "left_semi").mapInPandas(run, "id long, shingles array<long>")
-    # Rows that repeat an id may differ in text; their class is judged by one of them.
-    sets = materialize(sets, "shingles")
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of `pairs`(node, low) whose full sets share `percent` of their union."""
     both = pairs.join(sets.toDF("node", "a"), "node").join(sets.toDF("low", "b"), "low")
     shared = F.size(F.array_intersect("a", "b"))
     return both.where(100 * shared >= percent * (F.size("a") + F.size("b") - shared)).select("node", "low")
@@ -166,21 +166,42 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
         "classes",
     )
     members = classes.select("class", F.explode("bands").alias("bucket"))
-    first = members.groupBy("bucket").agg(F.min("class").alias("low"), F.count("*").alias("size")).where("size > 1")
-    nearest = members.join(first, "bucket").groupBy("class").agg(F.min("low").alias("low")).where("class <> low")
-    links = materialize(_confirmed(_likely(nearest.withColumnRenamed("class", "node"), classes, percent / 100), docs, percent), "links")
+    shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = materialize(members.join(shared, "bucket"), "members")
+    # The original of many copies shares more buckets with more of them than any copy does.
+    central = members.groupBy("class").agg(F.sum("size").alias("weight"))
+    members = members.select("bucket", "class").join(central, "class")
+    hub = F.struct("weight", (-F.col("class")).alias("minus"))
+    hubs = members.groupBy("bucket").agg(F.max(hub).alias("hub"))
+    nearest = members.join(hubs, "bucket").groupBy("class").agg(F.max("hub").alias("hub"))
+    nearest = nearest.select(F.col("class").alias("node"), (-F.col("hub.minus")).alias("low")).where("node <> low")
+    nearest = materialize(_likely(nearest, classes, percent / 100), "pairs")
+    sets = _shingles(docs, nearest.select(F.explode(F.array("node", "low")).alias("id")).distinct())
+    links = materialize(_confirmed(nearest, sets, percent), "links")
     groups = components(links)
 
     # Buckets that still hold several components.
-    members = members.join(first.select("bucket"), "bucket").join(groups.withColumnRenamed("node", "class"), "class", "left")
+    members = members.select("bucket", "class").join(groups.withColumnRenamed("node", "class"), "class", "left")
     members = materialize(members.select("bucket", "class", F.coalesce("component", "class").alias("component")), "members")
     counts = members.groupBy("bucket", "component").agg(F.count("*").alias("size"))
     mixed = counts.groupBy("bucket").agg(F.max_by("component", F.struct("size", "component")).alias("largest"), F.count("*").alias("parts"))
-    members = members.join(mixed.where("parts > 1"), "bucket")
-    others = members.where("component <> largest").select("bucket", F.col("class").alias("node"), F.col("component").alias("own"))
+    members = materialize(members.join(mixed.where("parts > 1").drop("parts"), "bucket"), "members")
+
+    # A shingle that no other member has is in no intersection. That alone rules out most pairs of edited copies.
+    sets = _shingles(docs, members.select(F.col("class").alias("id")).distinct())
+    alone = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1")
+    alone = alone.groupBy("node").agg(F.count("*").alias("alone"))
+    common = sets.select("node", F.size("shingles").alias("n")).join(alone, "node", "left")
+    common = common.select(F.col("node").alias("class"), "n", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("common"))
+    members = materialize(members.join(common, "class"), "members")
+    smallest = members.groupBy("bucket").agg(F.min("n").alias("smallest"))
+    enough = lambda shared, a, b: 100 * shared >= percent * (a + b - shared)
+    members = members.join(smallest, "bucket").where(enough(F.col("common"), F.col("n"), F.greatest("smallest", "common"))).drop("smallest")
+    others = members.where("component <> largest").select("bucket", F.col("class").alias("node"), F.col("component").alias("own"), F.col("n").alias("n_"), F.col("common").alias("common_"))
     pairs = others.join(members, "bucket").where("own <> component and (component = largest or node > class)")
+    pairs = pairs.where(enough(F.least("common", "common_"), F.col("n"), F.col("n_")))
     pairs = pairs.select(F.greatest("node", "class").alias("node"), F.least("node", "class").alias("low")).distinct()
-    more = _confirmed(_likely(pairs, classes, percent / 100), docs, percent)
+    more = _confirmed(_likely(pairs, classes, percent / 100), sets, percent)
     groups = components(links.unionByName(more))
 
     classes = classes.select(*identity, "class").join(groups.withColumnRenamed("node", "class"), "class", "left")

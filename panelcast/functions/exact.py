@@ -3,36 +3,24 @@
 Summing doubles and rounding the binary result gets ties wrong: the mean of
 1.1, 1.0, 1.0 and 1.0 is exactly 1.025, which rounds half away from zero to
 1.03, but the double mean is 1.02499999... Here each finite value is taken as
-the decimal it prints as, in millionths held in a long (exact for values with
-up to six decimals below 1e9), and summed as a long, so the per-row work stays
-in generated code. Only the final division and rounding, once per group, use
-decimal arithmetic, rounding half away from zero.
-
-A group holding NaN, an infinity or a magnitude beyond the fixed-point range
-falls back to double arithmetic, whose IEEE rules are the wanted ones there:
-NaN makes means and sums NaN.
+the decimal it prints as, and sums, means and rounding (half away from zero) use
+decimal arithmetic with 17 places.
+
+NaN and infinities have no decimal, nor have magnitudes from 1e19, which hold no
+fraction. A group with one of them uses double arithmetic, whose IEEE rules are
+the wanted ones there: NaN makes means and sums NaN.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-UNITS = 1_000_000
-FIXED_LIMIT = 1e9
+EXACT = "decimal(36,17)"
 
 
 def _col(c):
     return F.col(c) if isinstance(c, str) else c
 
 
-def _odd(c: Column) -> Column:
-    return F.isnan(c) | (F.abs(c) >= FIXED_LIMIT)
-
-
-def _units(c: Column) -> Column:
-    # The value in millionths: x * 1e6 lies within 1e-6 of that integer.
-    return F.when(~_odd(c), F.floor(c * UNITS + 0.5))
-
-
 def _any(cond: Column) -> Column:
     return F.max(cond.cast("int")) == 1
 
@@ -43,38 +31,34 @@ def has_nan(c) -> Column:
 
 
 def _exact_parts(a, b=None):
-    a = _col(a)
-    if b is None:
-        return a, _units(a), _odd(a)
-    b = _col(b)
-    return a - b, _units(a) - _units(b), _odd(a) | _odd(b)
-
-
-def _decimal_mean(units: Column) -> Column:
-    total = F.sum(units).cast("decimal(20,0)")
-    scale = (F.count(units) * UNITS).cast("decimal(20,0)")
-    return F.try_divide(total, scale)
+    """The value as a double and as a decimal, and whether it has no decimal."""
+    parts = [_col(c) for c in (a, b) if c is not None]
+    decimals = [c.try_cast(EXACT) for c in parts]
+    double, decimal = (parts[0], decimals[0]) if b is None else (parts[0] - parts[1], decimals[0] - decimals[1])
+    return double, decimal, double.isNotNull() & decimal.isNull()
 
 
 def rounded_mean(a, b=None, places: int = 2) -> Column:
     """Mean of a (or of a - b), NULLs skipped, rounded half away from zero."""
-    as_double, units, odd = _exact_parts(a, b)
-    exact = F.round(_decimal_mean(units), places).cast("double")
-    return F.when(_any(odd), F.round(F.avg(as_double), places)).otherwise(exact)
+    double, decimal, odd = _exact_parts(a, b)
+    return F.when(_any(odd), F.round(F.avg(double), places)).otherwise(F.round(_mean(decimal), places).cast("double"))
 
 
 def exact_mean(a, b=None) -> Column:
     """Unrounded mean of a (or of a - b), summed exactly, as a double."""
-    as_double, units, odd = _exact_parts(a, b)
-    return F.when(_any(odd), F.avg(as_double)).otherwise(_decimal_mean(units).cast("double"))
+    double, decimal, odd = _exact_parts(a, b)
+    return F.when(_any(odd), F.avg(double)).otherwise(_mean(decimal).cast("double"))
+
+
+def _mean(decimal: Column) -> Column:
+    return F.try_divide(F.try_sum(decimal), F.count(decimal).cast("decimal(20,0)"))
 
 
 def rounded_sum(a, places: int = 2) -> Column:
     """Sum of a, NULLs skipped, rounded half away from zero; NULL for no values."""
-    as_double, units, odd = _exact_parts(a)
-    total = F.sum(units).cast("decimal(20,0)") / F.lit(UNITS).cast("decimal(7,0)")
-    exact = F.round(total, places).cast("double")
-    return F.when(_any(odd), F.round(F.sum(as_double), places)).otherwise(exact)
+    double, decimal, odd = _exact_parts(a)
+    exact = F.round(F.try_sum(decimal), places).cast("double")
+    return F.when(_any(odd), F.round(F.sum(double), places)).otherwise(exact)
 
 
 def rounded_max(a, places: int = 2) -> Column:

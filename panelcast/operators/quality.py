@@ -121,11 +121,7 @@ class QualityGateError(RuntimeError):
     """Raised when a quality check fails; nothing after the gate runs."""
 
 
-_GATE_MESSAGES = [
-    ("null_critical", "Data quality failed: NULLs in critical columns"),
-    ("invalid_temp", "Data quality failed: temperature out of range"),
-    ("non_monotonic_time", "Data quality failed: timestamps not monotonic"),
-]
+GATED = ["null_critical", "invalid_temp", "non_monotonic_time"]
 
 
 def gate(counts: DataFrame) -> DataFrame:
@@ -135,9 +131,9 @@ def gate(counts: DataFrame) -> DataFrame:
     failing history raises before any later step starts and returns no rows.
     """
     verdict = None
-    for name, message in _GATE_MESSAGES:
+    for name in GATED:
         cond = F.col(name) != 0
-        fail = F.raise_error(F.concat(F.lit(f"{message} ({name}="), F.col(name).cast("string"), F.lit(")")))
+        fail = F.raise_error(F.concat(F.lit(f"quality check {name} found rows: "), F.col(name).cast("string")))
         verdict = F.when(cond, fail) if verdict is None else verdict.when(cond, fail)
     checked = counts.withColumn("_verdict", verdict.otherwise(F.lit(None)))
     return checked.where(F.col("_verdict").isNull()).drop("_verdict")
@@ -146,9 +142,9 @@ def gate(counts: DataFrame) -> DataFrame:
 def enforce(counts: DataFrame) -> dict[str, int]:
     """Run the gate now: return the counts, or raise QualityGateError."""
     row = counts.first()
-    for name, message in _GATE_MESSAGES:
+    for name in GATED:
         if row[name]:
-            raise QualityGateError(f"{message} ({name}={row[name]})")
+            raise QualityGateError(f"quality check {name} found rows: {row[name]}")
     return row.asDict()
 
 

@@ -235,15 +235,11 @@ def index_city(spark: SparkSession, root: str) -> DataFrame:
 def one_hot_city(spark: SparkSession, root: str) -> DataFrame:
     """Vector size and hot slot of each city's one-hot encoding."""
     obs = observations(spark, root)
-    cities = obs.select("city").distinct()
-    encoded = features.one_hot_city(features.fit_city_index(obs).transform(cities))
-    arr = vector_to_array("city_vector")
-    slot = F.array_position(arr, 1.0)
-    return encoded.select(
-        "city",
-        F.size(arr).alias("vector_size"),
-        F.when(slot > 0, (slot - 1).cast("int")).alias("hot_slot"),
-    )
+    indexer = features.fit_city_index(obs)
+    known = len(indexer.labels)
+    encoded = indexer.transform(obs.select("city").distinct())
+    slot = F.when(F.col("city_index") < known, F.col("city_index").cast("int"))
+    return encoded.select("city", F.lit(known).alias("vector_size"), slot.alias("hot_slot"))
 
 
 # Series features -------------------------------------------------------------

@@ -3,9 +3,9 @@
 An answer is accepted when its status is 200 and its body is a JSON object
 whose `daily` object holds the eleven daily arrays, all of equal length.
 Anything else is rejected whole, with the first reason that applies, so one
-bad location never stops the others. Array elements are read as JSON text
-and cast, so a JSON null or a non-number becomes NULL instead of failing the
-row.
+bad location never stops the others. Array elements keep their JSON type, so a
+JSON null, a quoted number or anything else that is no number becomes NULL
+instead of failing the row.
 """
 
 from __future__ import annotations
@@ -23,10 +23,8 @@ API_NAME = {m: ("weathercode" if m == "weather_code" else m) for m in MEASURES}
 
 DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
-# The part of a body that is read: the daily arrays, elements as JSON text.
-_BODY_SCHEMA = (
-    "struct<daily: struct<" + ", ".join(f"`{a}`: array<string>" for a in PAYLOAD_ARRAYS) + ">>"
-)
+# The part of a body that is read: the daily arrays, elements with their JSON type.
+_DAILY_SCHEMA = "struct<" + ", ".join(f"{a}: array<variant>" for a in PAYLOAD_ARRAYS) + ">"
 
 
 def _all_equal(values: list[Column]) -> Column:
@@ -40,16 +38,19 @@ def _all_equal(values: list[Column]) -> Column:
 def classify(responses: DataFrame) -> DataFrame:
     """Add `reason` (NULL for accepted answers) and `_daily`, the typed daily arrays.
 
-    The body is parsed once into the eleven arrays, elements kept as text;
-    a second, cheaper test tells a JSON object from anything else.
+    The body is parsed as the only element of an array, since a parser would
+    otherwise stop after the first object and take any text behind it.
     """
     # Generating the parse as a one-row inline keeps it a single evaluation:
     # predicates on its fields cannot be pushed below a generator and copied.
+    whole = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    parsed = responses.select("*", F.inline(F.array(F.struct(whole.alias("_body")))))
+    alone = F.size(F.try_variant_get("_body", "$", "array<variant>")) == 1
     parse = F.struct(
-        F.json_object_keys("body").isNotNull().alias("_object"),
-        F.from_json("body", _BODY_SCHEMA)["daily"].alias("_daily"),
+        F.coalesce(alone & F.json_object_keys("body").isNotNull(), F.lit(False)).alias("_object"),
+        F.try_variant_get("_body", "$[0].daily", _DAILY_SCHEMA).alias("_daily"),
     )
-    parsed = responses.select("*", F.inline(F.array(parse)))
+    parsed = parsed.select("*", F.inline(F.array(parse))).drop("_body")
     arrays = [F.col("_daily")[a] for a in PAYLOAD_ARRAYS]
     missing = F.col("_daily").isNull()
     for arr in arrays:
@@ -71,8 +72,9 @@ def rejected_payloads(responses: DataFrame) -> DataFrame:
     )
 
 
-def _element(text: Column, measure: str) -> Column:
-    number = text.try_cast("double")
+def _element(value: Column, measure: str) -> Column:
+    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    number = F.when(is_number, F.try_variant_get(value, "$", "double"))
     if measure not in INTEGER_MEASURES:
         return number
     # An integer field takes any integral JSON number (3 or 3.0) within int range.
@@ -91,7 +93,7 @@ def flatten_daily_payloads(responses: DataFrame, keep: list[str] | None = None)
     accepted = classify(responses).where(F.col("reason").isNull())
     zipped = F.arrays_zip(*[F.col("_daily")[a].alias(a) for a in PAYLOAD_ARRAYS])
     days = accepted.select("response_id", "location_id", "city", *keep, F.inline(zipped))
-    time = F.col("time")
+    time = F.when(F.schema_of_variant("time") == "STRING", F.try_variant_get("time", "$", "string"))
     day = F.when(time.rlike(DAY_PATTERN), F.try_to_date(time, "yyyy-MM-dd"))
     return days.select(
         "response_id",

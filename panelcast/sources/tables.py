@@ -50,7 +50,9 @@ def new_version_id() -> str:
 def _read_log(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.schema(_LOG_SCHEMA).parquet(f"{path.rstrip('/')}/{LOG}")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -63,6 +65,14 @@ def current_version(spark: SparkSession, path: str) -> str | None:
     return None if row is None else row["v"]
 
 
+def current_note(spark: SparkSession, path: str) -> str | None:
+    """The note that the last committed version was written with, or None."""
+    log = _read_log(spark, path)
+    if log is None:
+        return None
+    return log.agg(F.max_by("note", F.struct("committed_at", "version")).alias("n")).first()["n"]
+
+
 def version_path(path: str, version: str) -> str:
     return f"{path.rstrip('/')}/version={version}"
 

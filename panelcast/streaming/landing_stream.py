@@ -18,9 +18,13 @@ from pyspark.sql.streaming import StreamingQuery
 from panelcast.plans.ingest import append_landed_lines
 from panelcast.schema import LANDING_SCHEMA
 
+# By default a file stream skips files much older than the newest one it has
+# read, so a backfill would be lost.
+ANY_AGE = "36500d"
+
 
 def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(LANDING_SCHEMA)
+    reader = spark.readStream.schema(LANDING_SCHEMA).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(landing_dir)

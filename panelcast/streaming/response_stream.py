@@ -16,11 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelcast.schema import RESPONSE_SCHEMA
 from panelcast.sources import tables
+from panelcast.streaming.landing_stream import ANY_AGE
 from panelcast.sources.payloads import flatten_daily_payloads, latest_per_day, rejected_payloads
 
 
 def response_stream(spark: SparkSession, responses_dir: str, max_files_per_trigger: int | None = None):
-    reader = spark.readStream.schema(RESPONSE_SCHEMA)
+    reader = spark.readStream.schema(RESPONSE_SCHEMA).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(responses_dir)

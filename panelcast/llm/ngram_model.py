@@ -12,7 +12,7 @@ discount, and what is left in a context goes to the next shorter one. Shares are
 rounded down when quantised, so probabilities never sum to more than 1. Words
 that training did not see are one event, with the mass that single words leave.
 
-The model is cut by the hash of the first word, so that each file stays small;
+Each level is cut into files of so many words or parents, so that none gets large;
 a task maps the files and the system loads only the pages that it reads. Files
 lie in the session's checkpoint folder, which all executors must see as a
 mounted path.
@@ -38,15 +38,15 @@ ORDER = 3
 #: n-grams of two and more words are kept from this count on.
 AT_LEAST = 2
 DISCOUNT = 0.75
-#: Different words in one file, about.
-SHARD_WORDS = 1_000_000
+#: Different words, or parents with their children, in one file, about. A task holds one file at a time.
+FILE_NODES = 400_000
 #: Shares are stored as 16-bit steps of this size on a natural log scale.
 STEP = 1 / 2048
 
 
 @dataclass(frozen=True)
 class Level:
-    """files: path and ends of parts by shard; bases: the number of nodes before each shard, and their total."""
+    """files: path and ends of parts; bases: the number of nodes before each file, and their total."""
 
     files: list[tuple[str, list[int]]]
     bases: np.ndarray
@@ -66,7 +66,7 @@ class Model:
         return self.discount * self.words / self.tokens if self.tokens else 1.0
 
 
-@lru_cache(maxsize=512)
+@lru_cache(maxsize=4096)
 def _mapped(path: str, ends: tuple[int, ...]) -> list[np.ndarray]:
     return map_parts(path, list(ends))
 
@@ -84,50 +84,45 @@ def _words16(codes: np.ndarray) -> np.ndarray:
     return np.concatenate([codes, np.zeros(-len(codes) % 4, np.uint16)]).view(np.uint64)
 
 
-def _by_shard(bases: np.ndarray, nodes: np.ndarray):
-    """Each shard with some of `nodes`: its number, where they stand in `nodes`, and their numbers inside it."""
-    shard = np.searchsorted(bases, nodes, side="right") - 1
-    for s in np.unique(shard):
-        at = np.flatnonzero(shard == s)
-        yield s, at, nodes[at] - bases[s]
+def _by_file(file: np.ndarray):
+    """Each file number in `file`, and where it stands there."""
+    order = np.argsort(file, kind="stable")
+    cuts = np.flatnonzero(np.diff(file[order], prepend=-1))
+    for a, b in zip(cuts, [*cuts[1:], len(order)]):
+        yield file[order[a]], order[a:b]
 
 
 def find_words(level: Level, hashes: np.ndarray) -> np.ndarray:
     """The node of each word, -1 if it is unknown."""
     found = np.full(len(hashes), -1)
-    shard = _shard_of(hashes, len(level.files))
-    for s in np.unique(shard):
-        at = np.flatnonzero(shard == s)
+    for s, at in _by_file((hashes >> np.uint64(32)) * np.uint64(len(level.files)) >> np.uint64(32)):
         if level.files[s][1]:
             inside = SortedIntegers(_part(level, s, 0)).find(hashes[at])
             found[at] = np.where(inside >= 0, inside + level.bases[s], -1)
     return found
 
 
-def _part(level: Level, shard: int, k: int) -> np.ndarray:
-    path, ends = level.files[shard]
+def _part(level: Level, file: int, k: int) -> np.ndarray:
+    path, ends = level.files[file]
     return _mapped(path, tuple(ends))[k]
 
 
-def _shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
-    return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
-
-
 def counts_of(level: Level, nodes: np.ndarray) -> np.ndarray:
     """How often training saw each node."""
     out = np.zeros(len(nodes), np.int64)
-    for s, at, inside in _by_shard(level.bases[:-1], nodes):
-        sums = SortedIntegers(_part(level, s, 1))
+    for s, at in _by_file(np.searchsorted(level.bases[:-1], nodes, side="right") - 1):
+        sums, inside = SortedIntegers(_part(level, s, 1)), nodes[at] - level.bases[s]
         out[at] = (sums[inside + 1] - sums[inside]).astype(np.int64)
     return out
 
 
-def find_children(above: Level, level: Level, parents: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def find_children(level: Level, parents: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For each parent and child: its node (-1: none), its rank among the parent's children, its share, and what the parent leaves to shorter contexts."""
     node, rank = np.full(len(parents), -1), np.full(len(parents), -1)
     share, left = np.zeros(len(parents)), np.ones(len(parents))
-    for s, at, inside in _by_shard(above.bases[:-1], parents):
+    for s, at in _by_file(parents // FILE_NODES):
         if level.files[s][1]:
+            inside = parents[at] - s * FILE_NODES
             values, _, pointers, shares, rests = (_part(level, s, k) for k in range(5))
             values, pointers = SortedIntegers(values), SortedIntegers(pointers)
             left[at] = _share(rests.view(np.uint16)[inside])
@@ -161,13 +156,13 @@ def _build_children(folder: str, above: Level):
         shard = int(key[0])
         parents, ranks, counts = (rows[c].to_numpy() for c in ("parent", "child", "count"))
         order = np.lexsort((ranks, parents))
-        parents, ranks, counts = parents[order] - above.bases[shard], ranks[order], counts[order]
-        n = int(above.bases[shard + 1] - above.bases[shard])
+        parents, ranks, counts = parents[order] - shard * FILE_NODES, ranks[order], counts[order]
+        n = min(FILE_NODES, int(above.bases[-1]) - shard * FILE_NODES)
         pointers = np.searchsorted(parents, np.arange(n + 1))
         last = pointers[1:][np.diff(pointers) > 0] - 1
         base = np.concatenate([[0], (ranks[last] + 1).cumsum()])[:-1]
         values = ranks + 1 + np.repeat(base, np.diff(pointers)[np.diff(pointers) > 0])
-        total = counts_of(above, np.arange(n) + above.bases[shard])
+        total = counts_of(above, np.arange(n) + shard * FILE_NODES)
         shares = _quantise((counts - DISCOUNT) / total[parents])
         rests = _quantise(np.maximum(1 - np.bincount(parents, _share(shares), n), 1e-12))
         # A parent with children always leaves something; code 0 stands for one without.
@@ -218,13 +213,12 @@ def _nodes(model: Model, texts: pd.Series):
     words = find_words(model.levels[0], hashes)
     place = np.arange(len(codes)) - np.repeat(sizes.cumsum() - sizes, sizes)
     nodes, ranks, found = words[codes], words[codes], []
-    for n, (above, level) in enumerate(zip(model.levels, model.levels[1:]), 1):
+    for n, level in enumerate(model.levels[1:], 1):
         node, rank = np.full(len(codes), -1), np.full(len(codes), -1)
         share, left = np.zeros(len(codes)), np.ones(len(codes))
         at = np.flatnonzero((place >= n) & (np.roll(nodes, 1) >= 0))
-        known = at[ranks[at] >= 0]
         # The context leaves mass to shorter ones whether or not the word is known; rank -1 finds no child.
-        node[at], rank[at], share[at], left[at] = find_children(above, level, nodes[at - 1], np.where(ranks[at] >= 0, ranks[at], 2**40))
+        node[at], rank[at], share[at], left[at] = find_children(level, nodes[at - 1], np.where(ranks[at] >= 0, ranks[at], 2**40))
         nodes, ranks = node, rank
         found.append((node, share, left))
     return hashes, codes, sizes, words, place, nodes, ranks, found
@@ -242,8 +236,10 @@ def _count_children(model: Model):
         for part in pieces(frames, "text"):
             _, _, _, _, place, nodes, ranks, _ = _nodes(model, part["text"])
             at = np.flatnonzero((place >= n) & (ranks >= 0) & (np.roll(nodes, 1) >= 0))
-            pairs = pd.DataFrame({"parent": nodes[at - 1], "child": ranks[at]})
-            yield pairs.groupby(["parent", "child"], sort=False).size().reset_index(name="count")
+            parents, different = pd.factorize(nodes[at - 1])
+            width = int(ranks.max(initial=0)) + 1
+            pairs, found = pd.factorize(parents * width + ranks[at])
+            yield pd.DataFrame({"parent": different[found // width], "child": found % width, "count": np.bincount(pairs, minlength=len(found))})
 
     return run
 
@@ -263,7 +259,7 @@ def train(documents: DataFrame, order: int = ORDER) -> Model:
     row = words.agg(F.count("*"), F.sum("count"), F.count_if(F.col("count") == 1), F.count_if(F.col("count") == 2)).first()
     if not row[0]:
         return Model()
-    shards = 1 + row[0] // SHARD_WORDS
+    shards = 1 + row[0] // FILE_NODES
     shard = F.shiftright(F.shiftrightunsigned("hash", 32) * shards, 32)
     level = _level(words.withColumn("shard", shard), shards, _build_words(f"{url.path}/1"))
     # Half of each single word's count is left for new words if none occurs once.
@@ -272,9 +268,8 @@ def train(documents: DataFrame, order: int = ORDER) -> Model:
         pairs = texts.mapInPandas(_count_children(model), "parent long, child long, count long")
         pairs = pairs.groupBy("parent", "child").agg(F.sum("count").alias("count")).where(F.col("count") >= AT_LEAST)
         above = model.levels[-1]
-        starts = F.array(*(F.lit(int(b)) for b in above.bases[1:-1])).cast("array<long>")
-        shard = F.size(F.filter(starts, lambda b: b <= F.col("parent"))).cast("long")
-        level = _level(pairs.withColumn("shard", shard), shards, _build_children(f"{url.path}/{n}", above))
+        shards = 1 + int(above.bases[-1]) // FILE_NODES
+        level = _level(pairs.withColumn("shard", F.floor(F.col("parent") / FILE_NODES)), shards, _build_children(f"{url.path}/{n}", above))
         model = Model(model.tokens, model.words, model.discount, [*model.levels, level])
     return model
 

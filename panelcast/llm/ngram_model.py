@@ -117,27 +117,35 @@ def counts_of(level: Level, nodes: np.ndarray) -> np.ndarray:
 
 
 def find_children(level: Level, parents: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each parent and child: its node (-1: none), its rank among the parent's children, its share, and what the parent leaves to shorter contexts."""
-    node, rank = np.full(len(parents), -1), np.full(len(parents), -1)
-    share, left = np.zeros(len(parents)), np.ones(len(parents))
-    for s, at in _by_file(parents // FILE_NODES):
+    """For each parent and child: its node, its rank among the parent's children, its share, and what the parent leaves to shorter contexts.
+
+    Node and rank are -1 if there is none, as always for rank -1.
+    """
+    node, rank, share = np.full(len(parents), -1), np.full(len(parents), -1), np.zeros(len(parents))
+    which, different = pd.factorize(parents)
+    first, last, before, left = (np.zeros(len(different), t) for t in (np.int64, np.int64, np.uint64, np.float64))
+    for s, at in _by_file(different // FILE_NODES):
+        left[at] = 1.0
         if level.files[s][1]:
-            inside = parents[at] - s * FILE_NODES
-            values, _, pointers, shares, rests = (_part(level, s, k) for k in range(5))
-            values, pointers = SortedIntegers(values), SortedIntegers(pointers)
+            values, _, pointers, _, rests = (_part(level, s, k) for k in range(5))
+            inside = different[at] - s * FILE_NODES
             left[at] = _share(rests.view(np.uint16)[inside])
             some = left[at] < 1
-            at, inside = at[some], inside[some]
-            first = pointers[inside].astype(np.int64)
+            at, inside, pointers = at[some], inside[some], SortedIntegers(pointers)
+            first[at], last[at] = pointers[inside], pointers[inside + 1]
             # Children count on from the last one of the parent before.
-            before = np.where(first > 0, values[np.maximum(first - 1, 0)], np.uint64(0))
-            found = values.find(before + ranks[at].astype(np.uint64) + np.uint64(1))
-            end = pointers[inside + 1].astype(np.int64)
-            there = (found >= first) & (found < end)
-            at, found = at[there], found[there]
-            node[at], rank[at] = found + level.bases[s], found - first[there]
-            share[at] = _share(shares.view(np.uint16)[found])
-    return node, rank, share, left
+            after = at[first[at] > 0]
+            before[after] = SortedIntegers(values)[first[after] - 1]
+    asked = np.flatnonzero((ranks >= 0) & (last > first)[which])
+    for s, at in _by_file(parents[asked] // FILE_NODES):
+        at = asked[at]
+        own = which[at]
+        found = SortedIntegers(_part(level, s, 0)).find(before[own] + ranks[at].astype(np.uint64) + np.uint64(1))
+        there = (found >= first[own]) & (found < last[own])
+        at, found = at[there], found[there]
+        node[at], rank[at] = found + level.bases[s], found - first[own[there]]
+        share[at] = _share(_part(level, s, 3).view(np.uint16)[found])
+    return node, rank, share, left[which]
 
 
 def _build_words(folder: str):
@@ -217,8 +225,7 @@ def _nodes(model: Model, texts: pd.Series):
         node, rank = np.full(len(codes), -1), np.full(len(codes), -1)
         share, left = np.zeros(len(codes)), np.ones(len(codes))
         at = np.flatnonzero((place >= n) & (np.roll(nodes, 1) >= 0))
-        # The context leaves mass to shorter ones whether or not the word is known; rank -1 finds no child.
-        node[at], rank[at], share[at], left[at] = find_children(level, nodes[at - 1], np.where(ranks[at] >= 0, ranks[at], 2**40))
+        node[at], rank[at], share[at], left[at] = find_children(level, nodes[at - 1], ranks[at])
         nodes, ranks = node, rank
         found.append((node, share, left))
     return hashes, codes, sizes, words, place, nodes, ranks, found
@@ -236,10 +243,11 @@ def _count_children(model: Model):
         for part in pieces(frames, "text"):
             _, _, _, _, place, nodes, ranks, _ = _nodes(model, part["text"])
             at = np.flatnonzero((place >= n) & (ranks >= 0) & (np.roll(nodes, 1) >= 0))
-            parents, different = pd.factorize(nodes[at - 1])
+            different, parents = np.unique(nodes[at - 1], return_inverse=True)
             width = int(ranks.max(initial=0)) + 1
-            pairs, found = pd.factorize(parents * width + ranks[at])
-            yield pd.DataFrame({"parent": different[found // width], "child": found % width, "count": np.bincount(pairs, minlength=len(found))})
+            # In order, neighbouring rows share bytes, so the shuffle compresses better.
+            found, counts = np.unique(parents * width + ranks[at], return_counts=True)
+            yield pd.DataFrame({"parent": different[found // width], "child": found % width, "count": counts})
 
     return run
 

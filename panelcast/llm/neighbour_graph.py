@@ -7,7 +7,7 @@ pair is scored, and each vector keeps the best it has heard of. The first
 neighbours come from sorting all vectors by the side of random hyperplanes that
 they lie on, and comparing those next to each other.
 
-Searching. A query starts from its own neighbours in the graph. In a round, a
+Searching. A query starts from its own place in the graph. In a round, a
 join brings it the neighbours of the best vectors that it has not yet expanded;
 the best ones stay in its pool. Rounds end when no pool has anything to expand.
 The best of a pool are then scored on the original vectors in double precision.
@@ -30,8 +30,10 @@ from panelcast.session import materialize
 #: Neighbours kept for each vector, vectors introduced to each other at once, and what each hears of from one introduction.
 DEGREE, GUESTS, NEWS = 32, 40, 5
 ORDERINGS, RUN, ROUNDS = 3, 512, 4
+#: Links in the other direction that a search may follow from each vector.
+BACK = 16
 #: Vectors in a query's pool, and rounds of its search at most.
-POOL, SEARCH_ROUNDS = 256, 6
+POOL, SEARCH_ROUNDS = 256, 7
 
 
 def usable_vectors(vectors: DataFrame, id: str, vector: str) -> DataFrame:
@@ -50,7 +52,7 @@ def usable_vectors(vectors: DataFrame, id: str, vector: str) -> DataFrame:
 
 
 def _compact(nodes: DataFrame) -> DataFrame:
-    """node, code (8-bit coordinates, the last one filling up the norm) and places (its position in each ordering)."""
+    """node, code (8-bit coordinates, the last one filling up the norm), asked (its code as a query) and places (its position in each ordering)."""
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
     largest = nodes.agg(F.max(norm)).first()[0] or 1.0
 
@@ -60,13 +62,12 @@ def _compact(nodes: DataFrame) -> DataFrame:
             planes = np.random.default_rng(5).normal(size=(x.shape[1], ORDERINGS * 16))
             bits = (x @ planes > 0).reshape(-1, ORDERINGS, 16) @ (1 << np.arange(15, -1, -1))
             fill = np.sqrt(np.maximum(largest**2 - (x * x).sum(axis=1), 0))
-            full = np.column_stack([x, fill]) / largest
-            # Coordinates are mostly far below the norm; the few beyond the range are clipped.
-            scale = 127 * min(1.0, np.sqrt(full.shape[1]) / 4)
-            codes = np.clip(np.rint(full * scale), -127, 127).astype(np.int8)
-            yield pd.DataFrame({"node": f["node"], "code": [c.tobytes() for c in codes], "places": list(bits)})
+            codes = np.rint(np.column_stack([x, fill]) * (127 / largest)).astype(np.int8)
+            # A query's scale doesn't change which scores are largest, so it uses the whole range; what fills up norms counts for nothing.
+            asked = np.rint(np.column_stack([x, 0 * fill]) * (127 / np.abs(x).max(axis=1, keepdims=True))).astype(np.int8)
+            yield pd.DataFrame({"node": f["node"], "code": [c.tobytes() for c in codes], "asked": [c.tobytes() for c in asked], "places": list(bits)})
 
-    return nodes.mapInPandas(run, "node long, code binary, places array<long>")
+    return nodes.mapInPandas(run, "node long, code binary, asked binary, places array<long>")
 
 
 def _matrix(codes: pd.Series) -> np.ndarray:
@@ -153,12 +154,25 @@ def _introduce(links: DataFrame, points: DataFrame, round: int) -> DataFrame:
 
 def build_graph(points: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """node, near and score: the neighbours of each of `points`(node, code, places)."""
+    points = points.select("node", "code", "places")
     links = materialize(_keep_best(_first_links(points), "node", "near", DEGREE), "graph")
     for round in range(rounds):
         links = materialize(_keep_best(links.unionByName(_introduce(links, points, round)), "node", "near", DEGREE), "graph")
     return links
 
 
+def _with_ways_back(links: DataFrame) -> DataFrame:
+    """node and near: `links` and up to `BACK` links the other way for each node.
+
+    No vector may count an outlying one among its best neighbours; without a way
+    back from the outlier's own, a search would never reach it.
+    """
+    ranked = links.withColumn("rank", F.row_number().over(Window.partitionBy("node").orderBy(F.desc("score"), "near")))
+    lot = Window.partitionBy("near").orderBy("rank", F.xxhash64("node"))
+    back = ranked.withColumn("n", F.row_number().over(lot)).where(F.col("n") <= BACK).select(F.col("near").alias("node"), F.col("node").alias("near"))
+    return links.select("node", "near").unionByName(back).distinct()
+
+
 def search_graph(links: DataFrame, points: DataFrame, queries: DataFrame, pool: int = POOL, rounds: int = SEARCH_ROUNDS) -> DataFrame:
     """query, near and score: the pool of each of `queries`(query), which are nodes of the graph."""
 
@@ -169,13 +183,11 @@ def search_graph(links: DataFrame, points: DataFrame, queries: DataFrame, pool:
             found = pd.DataFrame({"query": f["query"].to_numpy()[of], "near": np.concatenate(f["nears"].to_numpy()), "score": np.einsum("nd,nd->n", codes, asked[of])})
             yield found[found["score"].to_numpy() > f["least"].to_numpy()[of]]
 
-    around = links.join(points.select(F.col("node").alias("near"), "code"), "near").groupBy("node").agg(F.collect_list(F.struct("near", "code")).alias("x"))
+    around = _with_ways_back(links).join(points.select(F.col("node").alias("near"), "code"), "near").groupBy("node").agg(F.collect_list(F.struct("near", "code")).alias("x"))
     around = materialize(around.select(F.col("node").alias("near"), F.col("x.near").alias("nears"), F.col("x.code").alias("codes")), "around")
-    asked = points.join(queries, points["node"] == queries["query"]).select("query", F.col("code").alias("asked"))
-    # A query's own last coordinate is left out of its scores: it only fills up norms.
-    asked = asked.select("query", F.concat(F.expr("substring(asked, 1, octet_length(asked) - 1)"), F.lit(b"\0")).alias("code"))
-    own = links.join(queries, links["node"] == queries["query"]).select("query", "near", "score", F.lit(False).alias("done"))
-    pools = materialize(own, "pools")
+    asked = points.join(queries, points["node"] == queries["query"]).select("query", F.col("asked").alias("code"))
+    start = F.lit(float("-inf")).cast("float")
+    pools = queries.select("query", F.col("query").alias("near"), start.alias("score"), F.lit(False).alias("done"))
     for _ in range(rounds):
         least = pools.groupBy("query").agg(F.when(F.count("*") >= pool, F.min("score")).otherwise(F.lit(float("-inf"))).cast("float").alias("least"))
         front = pools.where("not done").select("query", "near").join(asked.join(least, "query"), "query")
@@ -186,7 +198,7 @@ def search_graph(links: DataFrame, points: DataFrame, queries: DataFrame, pool:
         pools = materialize(merged.withColumn("n", F.row_number().over(best)).where(F.col("n") <= pool).drop("n"), "pools")
         if pools.where("not done").isEmpty():
             break
-    return pools.select("query", "near", "score")
+    return pools.where("near <> query").select("query", "near", "score")
 
 
 def nearest_vectors(vectors: DataFrame, asked, k: int = 20, id: str = "vec_id", vector: str = "embedding") -> DataFrame:

@@ -9,7 +9,6 @@ the session's checkpoint folder, which a cluster points at shared storage.
 
 from __future__ import annotations
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +23,7 @@ from panelcast.operators import (
     outliers,
     quality,
     slices,
+    spells,
     summaries,
 )
 from panelcast.operators.current import current_rows
@@ -448,3 +448,13 @@ def city_name_variants(spark: SparkSession, root: str) -> DataFrame:
 def daily_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Each day's high against the mean high of its location and month in earlier years."""
     return anomalies.daily_anomalies(current_history(spark, root, ["city", "temperature_2m_max"]))
+
+
+def rain_spells(spark: SparkSession, root: str) -> DataFrame:
+    """Every dry and every wet spell of each location."""
+    return spells.rain_spells(current_history(spark, root, ["rain_sum"]))
+
+
+def revision_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every revision of a stored day whose values changed, with what changed."""
+    return spells.revision_audit(observations(spark, root))

@@ -117,6 +117,19 @@ def quality_counts(df: DataFrame, order_by: str = "loaded_at", key: str = "locat
     return one_row([rows, check_date_order(df, order_by, key)])
 
 
+def series_counts(df: DataFrame) -> DataFrame:
+    """One row with rows_checked and the three counts, for a dated series that has gap_days.
+
+    Days are compared with the day before in the series, so one aggregate does all.
+    """
+    return df.agg(
+        F.count(F.lit(1)).alias("rows_checked"),
+        F.count_if(critical_null()).alias("null_critical"),
+        F.count_if(temperature_out_of_range()).alias("invalid_temp"),
+        F.count_if(F.col("gap_days") < 0).alias("non_monotonic_time"),
+    )
+
+
 class QualityGateError(RuntimeError):
     """Raised when a quality check fails; nothing after the gate runs."""
 

@@ -363,8 +363,16 @@ def check_date_order(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, root: str) -> DataFrame:
-    """The three quality counts of the raw history; evaluating it fails when any is non-zero."""
-    return quality.quality_gate(cleaning.parse_dates(observations(spark, root)))
+    """Rows and failed checks of the cleaned history; evaluating it fails when any check does.
+
+    A missing city is taken from the location list; temperatures and winds are
+    clipped; rows without all ten model features are left out.
+    """
+    named = cleaning.fill_city(current_history(spark, root, FEATURE_COLUMNS), read_table(spark, root, "locations"))
+    measures = [c for c in schema.CLIPPED if c in FEATURE_COLUMNS]
+    clipped = outliers.clip(named, outliers.fit_fences(observations(spark, root), measures), measures)
+    series = features.previous_date(features.with_features(clipped))
+    return quality.gate(quality.series_counts(features.complete_feature_rows(series)))
 
 
 def raw_quality_report(spark: SparkSession, root: str) -> DataFrame:

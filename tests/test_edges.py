@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast import queries as q
 from panelcast.functions.dates import valid_day
 from panelcast.operators import features, outliers, quality, summaries
 from panelcast.operators.current import current_rows
@@ -136,6 +137,22 @@ def test_gate_fails_inside_the_job_and_passes_clean_history(spark):
     }
 
 
+def test_gate_checks_the_cleaned_history(spark, tmp_path):
+    def tables(name, rows):
+        history(spark, rows).write.parquet(f"{tmp_path}/{name}/observations.parquet")
+        spark.createDataFrame([(1, "A")], "location_id long, city string").write.parquet(f"{tmp_path}/{name}/locations.parquet")
+        return f"{tmp_path}/{name}"
+
+    days = [obs(date=f"2024-01-0{d}", city=None if d == 4 else "A", tmax=900.0 if d == 5 else 20.0) for d in range(1, 10)]
+    # The first two days have no two days before them; one high is clipped, one city filled in.
+    assert q.quality_gate(spark, tables("good", days)).collect()[0].asDict() == {
+        "rows_checked": 7, "null_critical": 0, "invalid_temp": 0, "non_monotonic_time": 0
+    }
+    unlisted = [obs(date=f"2024-01-0{d}", city=None, loc=2) for d in range(1, 4)]
+    with pytest.raises(Exception, match="null_critical"):
+        q.quality_gate(spark, tables("bad", days + unlisted)).collect()
+
+
 def _daily(n=2, **overrides):
     d = {
         "time": [f"2026-08-0{i + 1}" for i in range(n)],

@@ -12,9 +12,11 @@ registers of a union are the larger ones of the two, so sketches merge.
 3. Each class is compared with the most central one it shares a bucket with. Then
    only buckets whose members are still in several components need more: there,
    every member outside the largest component is compared with all members of
-   other components. Shingles that only one member has bound the similarity and
-   rule out most of these pairs at once. So no pair that shares a bucket is left
-   undecided, and large groups of copies cost one comparison for each member.
+   other components. Two bounds rule out most of these pairs at once: shingles
+   that only one member has are in no intersection, and sets differ in at least
+   as many shingles as their parities differ in cells. So no pair that shares a
+   bucket is left undecided, and large groups of copies cost one comparison for
+   each member.
 4. The likelihood of both sketches gives the most likely similarity. Pairs far
    below the threshold stop there; the rest are confirmed on full sets.
 
@@ -39,6 +41,8 @@ REGISTERS, BAND = 100, 5
 BASE, RATE, TOP = 1.001, 20.0, 2**16 - 1
 #: Standard errors of the estimate by which a pair may lie below the threshold and still be confirmed on full sets.
 MARGIN = 5.0
+#: Shingles fall into so many cells; a set's parity says of each cell whether it holds an odd number of them.
+CELLS = 1024
 
 _FACTORS = scramble(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -72,6 +76,11 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return np.clip(np.floor(1 - np.log(waits / RATE) / np.log(BASE)), 0, TOP).astype(np.uint16)
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """One bit for each cell, in 64-bit values. A shingle more or less flips one bit."""
+    return np.packbits(np.bincount(shingles.view(np.int64) & (CELLS - 1), minlength=CELLS).astype(np.uint8) & 1).view(np.int64)
+
+
 def estimate(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
     """The most likely Jaccard similarity of each pair of sets, from registers (a row for each pair) and set sizes.
 
@@ -132,17 +141,19 @@ def _likely(pairs: DataFrame, classes: DataFrame, threshold: float) -> DataFrame
 
 
 def _shingles(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """node and shingles of the documents in `ids`(id)."""
+    """node, shingles and parity of the documents in `ids`(id)."""
 
     def run(frames):
         for part in pieces(frames, "text"):
-            yield pd.DataFrame({"node": part["id"], "shingles": [s.view(np.int64) for s in shingle_sets(part["text"])]})
+            sets = list(shingle_sets(part["text"]))
+            yield pd.DataFrame({"node": part["id"], "shingles": [s.view(np.int64) for s in sets], "parity": [parity(s) for s in sets]})
 
-    return materialize(docs.join(ids, "id", "left_semi").mapInPandas(run, "node long, shingles array<long>"), "shingles")
+    return materialize(docs.join(ids, "id", "left_semi").mapInPandas(run, "node long, shingles array<long>, parity array<long>"), "shingles")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of `pairs`(node, low) whose full sets share `percent` of their union."""
+    sets = sets.select("node", "shingles")
     both = pairs.join(sets.toDF("node", "a"), "node").join(sets.toDF("low", "b"), "low")
     shared = F.size(F.array_intersect("a", "b"))
     return both.where(100 * shared >= percent * (F.size("a") + F.size("b") - shared)).select("node", "low")
@@ -176,7 +187,8 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
     nearest = members.join(hubs, "bucket").groupBy("class").agg(F.max("hub").alias("hub"))
     nearest = nearest.select(F.col("class").alias("node"), (-F.col("hub.minus")).alias("low")).where("node <> low")
     nearest = materialize(_likely(nearest, classes, percent / 100), "pairs")
-    sets = _shingles(docs, nearest.select(F.explode(F.array("node", "low")).alias("id")).distinct())
+    # Texts are shuffled once, for all later comparisons.
+    sets = _shingles(docs, members.select(F.col("class").alias("id")).distinct())
     links = materialize(_confirmed(nearest, sets, percent), "links")
     groups = components(links)
 
@@ -188,18 +200,19 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
     members = materialize(members.join(mixed.where("parts > 1").drop("parts"), "bucket"), "members")
 
     # A shingle that no other member has is in no intersection. That alone rules out most pairs of edited copies.
-    sets = _shingles(docs, members.select(F.col("class").alias("id")).distinct())
-    alone = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1")
+    sets_left = sets.join(members.select(F.col("class").alias("node")).distinct(), "node", "left_semi")
+    alone = sets_left.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1")
     alone = alone.groupBy("node").agg(F.count("*").alias("alone"))
-    common = sets.select("node", F.size("shingles").alias("n")).join(alone, "node", "left")
-    common = common.select(F.col("node").alias("class"), "n", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("common"))
+    common = sets_left.select("node", F.size("shingles").alias("n"), "parity").join(alone, "node", "left")
+    common = common.select(F.col("node").alias("class"), "n", "parity", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("common"))
     members = materialize(members.join(common, "class"), "members")
     smallest = members.groupBy("bucket").agg(F.min("n").alias("smallest"))
     enough = lambda shared, a, b: 100 * shared >= percent * (a + b - shared)
     members = members.join(smallest, "bucket").where(enough(F.col("common"), F.col("n"), F.greatest("smallest", "common"))).drop("smallest")
-    others = members.where("component <> largest").select("bucket", F.col("class").alias("node"), F.col("component").alias("own"), F.col("n").alias("n_"), F.col("common").alias("common_"))
+    others = members.where("component <> largest").select("bucket", F.col("class").alias("node"), F.col("component").alias("own"), F.col("n").alias("n_"), F.col("common").alias("common_"), F.col("parity").alias("parity_"))
     pairs = others.join(members, "bucket").where("own <> component and (component = largest or node > class)")
-    pairs = pairs.where(enough(F.least("common", "common_"), F.col("n"), F.col("n_")))
+    differ = sum((F.bit_count(F.col("parity")[k].bitwiseXOR(F.col("parity_")[k])) for k in range(CELLS // 64)), F.lit(0))
+    pairs = pairs.where(enough(F.least("common", "common_"), F.col("n"), F.col("n_")) & ((100 + percent) * differ <= (100 - percent) * (F.col("n") + F.col("n_"))))
     pairs = pairs.select(F.greatest("node", "class").alias("node"), F.least("node", "class").alias("low")).distinct()
     more = _confirmed(_likely(pairs, classes, percent / 100), sets, percent)
     groups = components(links.unionByName(more))

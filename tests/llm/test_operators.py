@@ -67,6 +67,15 @@ def test_near_duplicates_of_rows_without_id_and_of_no_rows(spark):
     assert near_duplicates.near_duplicates(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_sets_differ_in_at_least_as_many_shingles_as_their_parities():
+    random = np.random.default_rng(3)
+    a = random.integers(0, 2**63, 3000).astype(np.uint64)
+    for kept in (3000, 2990, 2500, 0):
+        b = np.concatenate([a[:kept], random.integers(0, 2**63, 40).astype(np.uint64)])
+        cells = sum(int(x).bit_count() for x in (near_duplicates.parity(a) ^ near_duplicates.parity(b)).view(np.uint64))
+        assert (0 if kept < 2990 else 20) <= cells <= 3000 - kept + 40
+
+
 def test_similarity_estimate_is_close():
     rng = np.random.default_rng(2)
     pool = rng.integers(0, 2**63, 3000, dtype=np.uint64)

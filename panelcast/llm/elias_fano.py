@@ -112,5 +112,6 @@ def write_parts(path: str, parts: list[np.ndarray]) -> list[int]:
 
 def map_parts(path: str, ends: list[int]) -> list[np.ndarray]:
     """The arrays that `write_parts` wrote, memory-mapped."""
-    words = np.memmap(path, U, "r")
+    # A plain view of the map: indexing a memmap object costs more each time.
+    words = np.asarray(np.memmap(path, U, "r"))
     return [words[a:b] for a, b in zip([0, *ends], ends)]

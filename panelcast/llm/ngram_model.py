@@ -241,7 +241,11 @@ def _count_children(model: Model):
     def run(frames):
         n = len(model.levels)
         for part in pieces(frames, "text"):
-            _, _, _, _, place, nodes, ranks, _ = _nodes(model, part["text"])
+            _, codes, _, words, place, nodes, ranks, _ = _nodes(model, part["text"])
+            if n == 1:
+                # A pair is no more frequent than its words.
+                often = (words >= 0) & (counts_of(model.levels[0], np.maximum(words, 0)) >= AT_LEAST)
+                nodes = ranks = np.where(often, words, -1)[codes]
             at = np.flatnonzero((place >= n) & (ranks >= 0) & (np.roll(nodes, 1) >= 0))
             different, parents = np.unique(nodes[at - 1], return_inverse=True)
             width = int(ranks.max(initial=0)) + 1
@@ -256,7 +260,7 @@ def train(documents: DataFrame, order: int = ORDER) -> Model:
     """Learn from the whole texts of all rows of `documents`(text); NULL is empty.
 
     Every word counts. Longer n-grams are kept if they occur twice or more;
-    a triple can only do so if both of its pairs do, so others are not counted.
+    an n-gram can only do so if both of its shorter ones do, so others are not counted.
     The driver gets the paths of the model's files.
     """
     spark, texts = documents.sparkSession, documents.select("text")

@@ -11,12 +11,13 @@ registers of a union are the larger ones of the two, so sketches merge.
    of about one in 100,000.
 3. Each class is compared with the most central one it shares a bucket with. Then
    only buckets whose members are still in several components need more: there,
-   every member outside the largest component is compared with all members of
-   other components. Two bounds rule out most of these pairs at once: shingles
-   that only one member has are in no intersection, and sets differ in at least
-   as many shingles as their parities differ in cells. So no pair that shares a
-   bucket is left undecided, and large groups of copies cost one comparison for
-   each member.
+   members of different components are compared if they have one of their rarest
+   shingles in common, as all sets that are similar enough do. Edited copies
+   just below the threshold differ in those, so a large family of them does not
+   lead to all its pairs. Sets also differ in at least as many shingles as their
+   parities differ in cells, which rules out more. No pair that shares a bucket
+   is left undecided, and large groups of copies cost one comparison for each
+   member.
 4. The likelihood of both sketches gives the most likely similarity. Pairs far
    below the threshold stop there; the rest are confirmed on full sets.
 
@@ -151,6 +152,29 @@ def _shingles(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return materialize(docs.join(ids, "id", "left_semi").mapInPandas(run, "node long, shingles array<long>, parity array<long>"), "shingles")
 
 
+def _rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """node, n (set size), and the rarest shingles of each of `sets`: `short` and `long`, without those that no other set has.
+
+    With shingles in one order for all sets, two sets that share `percent` of
+    their union have a shingle in common that is among the first few of both:
+    in `short` of the smaller set and in `long` of the larger one.
+    """
+    each = sets.select("node", F.explode("shingles").alias("shingle"))
+    held = each.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
+    ordered = each.join(held, "shingle").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("sets", "shingle"))).alias("ordered"))
+    rows = sets.select("node", F.size("shingles").cast("long").alias("n")).join(ordered, "node")
+    first = lambda parts: F.expr(f"slice(ordered.shingle, 1, int(greatest(0, n * {100 - percent} div {parts} + 1 - n + size(ordered))))")
+    return rows.select("node", "n", first(100 + percent).alias("short"), first(100).alias("long"))
+
+
+def _close(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of `pairs`(node, low) whose parities allow sets that share `percent` of their union."""
+    sets = sets.select("node", F.size("shingles").alias("n"), "parity")
+    both = pairs.join(sets.toDF("node", "n_a", "a"), "node").join(sets.toDF("low", "n_b", "b"), "low")
+    differ = sum((F.bit_count(F.col("a")[k].bitwiseXOR(F.col("b")[k])) for k in range(CELLS // 64)), F.lit(0))
+    return both.where((100 + percent) * differ <= (100 - percent) * (F.col("n_a") + F.col("n_b"))).select("node", "low")
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of `pairs`(node, low) whose full sets share `percent` of their union."""
     sets = sets.select("node", "shingles")
@@ -199,21 +223,15 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
     mixed = counts.groupBy("bucket").agg(F.max_by("component", F.struct("size", "component")).alias("largest"), F.count("*").alias("parts"))
     members = materialize(members.join(mixed.where("parts > 1").drop("parts"), "bucket"), "members")
 
-    # A shingle that no other member has is in no intersection. That alone rules out most pairs of edited copies.
-    sets_left = sets.join(members.select(F.col("class").alias("node")).distinct(), "node", "left_semi")
-    alone = sets_left.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1")
-    alone = alone.groupBy("node").agg(F.count("*").alias("alone"))
-    common = sets_left.select("node", F.size("shingles").alias("n"), "parity").join(alone, "node", "left")
-    common = common.select(F.col("node").alias("class"), "n", "parity", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("common"))
-    members = materialize(members.join(common, "class"), "members")
-    smallest = members.groupBy("bucket").agg(F.min("n").alias("smallest"))
-    enough = lambda shared, a, b: 100 * shared >= percent * (a + b - shared)
-    members = members.join(smallest, "bucket").where(enough(F.col("common"), F.col("n"), F.greatest("smallest", "common"))).drop("smallest")
-    others = members.where("component <> largest").select("bucket", F.col("class").alias("node"), F.col("component").alias("own"), F.col("n").alias("n_"), F.col("common").alias("common_"), F.col("parity").alias("parity_"))
-    pairs = others.join(members, "bucket").where("own <> component and (component = largest or node > class)")
-    differ = sum((F.bit_count(F.col("parity")[k].bitwiseXOR(F.col("parity_")[k])) for k in range(CELLS // 64)), F.lit(0))
-    pairs = pairs.where(enough(F.least("common", "common_"), F.col("n"), F.col("n_")) & ((100 + percent) * differ <= (100 - percent) * (F.col("n") + F.col("n_"))))
-    pairs = pairs.select(F.greatest("node", "class").alias("node"), F.least("node", "class").alias("low")).distinct()
+    rare = materialize(_rarest(sets.join(members.select(F.col("class").alias("node")).distinct(), "node", "left_semi"), percent), "rare")
+    side = lambda rows, name, prefix: rows.join(rare.withColumnRenamed("node", "class"), "class").select(
+        "bucket", F.explode(prefix).alias("shingle"), F.col("class").alias(name), F.col("n").alias(f"n_{name}"), F.col("component").alias(f"of_{name}")
+    )
+    others, rest = members.where("component <> largest"), members.where("component = largest")
+    pairs = [side(x, "small", "short").join(side(y, "big", "long"), ["bucket", "shingle"]) for x, y in ((others, members), (rest, others))]
+    pairs = pairs[0].unionByName(pairs[1]).where("of_small <> of_big and n_small <= n_big")
+    pairs = materialize(pairs.select(F.greatest("small", "big").alias("node"), F.least("small", "big").alias("low")).distinct(), "pairs")
+    pairs = _close(pairs, sets, percent)
     more = _confirmed(_likely(pairs, classes, percent / 100), sets, percent)
     groups = components(links.unionByName(more))
 

@@ -3,8 +3,9 @@
 import base64
 import math
 import os
+import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, permutations
 
 import numpy as np
 import pytest
@@ -279,3 +280,38 @@ def test_stages_pass_documents_on(spark, odd_dir):
         docs = left.checkpoint()
         assert docs.count() > 700
     assert corpus_pipeline.pack_into_batches(spark, docs, odd_dir).select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+
+
+def test_families_of_edited_copies_near_the_threshold_are_linked_as_brute_force_links_them(spark):
+    # Made-up words. Edits come from a few variants, so copies share some of them.
+    chance = random.Random(5)
+    texts = []
+    for family in range(3):
+        base = [f"f{family}w{k}" for k in range(150)]
+        for _ in range(60):
+            words = list(base)
+            for place in chance.sample(range(0, 150, 10), family + 1):
+                words[place] = f"edit{chance.randrange(4)}"
+            texts.append(" ".join(words[: 150 - chance.randrange(8)]))
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    smallest = list(range(len(texts)))
+    for _ in texts:
+        before = list(smallest)
+        for a, b in combinations(range(len(texts)), 2):
+            if smallest[a] != smallest[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+        if before == smallest:
+            break
+    found = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(smallest))
+
+
+def test_sets_that_share_enough_meet_in_their_rarest_shingles(spark):
+    chance = random.Random(7)
+    sets = [chance.sample(range(24), chance.randrange(14, 24)) for _ in range(120)]
+    rows = spark.createDataFrame(list(enumerate(sets)), "node long, shingles array<long>")
+    first = {r.node: r for r in near_duplicates._rarest(rows, 85).collect()}
+    for a, b in permutations(range(len(sets)), 2):
+        shared = len({*sets[a]} & {*sets[b]})
+        if len(sets[a]) <= len(sets[b]) and 100 * shared >= 85 * (len(sets[a]) + len(sets[b]) - shared):
+            assert {*first[a].short} & {*first[b].long}

@@ -5,11 +5,12 @@ variable. The tree sorts lines by their number of fields, then by their leading
 fields. Where lines of a leaf mostly agree on a field, it is part of the leaf's
 template; other fields are variable. A line that agrees with most of the
 template belongs to it, so "Posted by Ana on Monday" and "Posted by Ben on
-Friday" are one template. Longer lines, and lines that don't fit their leaf's
-template, are compared whole, with only digits variable.
+Friday" are one template. Lines that don't fit their leaf's template are
+compared whole, with only digits variable.
 
 Everything is a built-in expression. Texts are not shuffled until the end: the
-tree works on hashes and on the fields of short lines.
+tree works on hashes, and on the fields of lines whose leaf lies in enough
+documents.
 """
 
 from __future__ import annotations
@@ -23,31 +24,43 @@ VARIABLE = "<*>"
 #: A field that holds a digit. Matches start at fields only, so long fields take linear time.
 WITH_DIGIT = r"(?<!\S)[^\s\d]*+\d\S*+"
 LEADING = 2
-#: Lines of more fields are compared whole: boilerplate with variable words is short.
-MAX_FIELDS = 32
 #: Share of a leaf's lines that must agree on a field of its template.
 AGREE = 0.5
 #: Share of a line's fields that must agree with the template.
 FIT = 0.7
+#: Leaves fall into so many cells. The cells in use are small enough for every task to hold.
+CELLS = 2**18
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """row, id, at (line number) and key (template with only digits variable) of each line, and its fields if they are few."""
+    """row, id, at (line number), n (fields) and key (template with only digits variable) of each line, and its leaf and fields if it is long enough for the tree."""
     lines = documents.select("row", "id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
     fields = F.split(F.regexp_replace(F.trim(F.regexp_replace("line", r"\s++", " ")), WITH_DIGIT, VARIABLE), " ")
     lines = lines.select("row", "id", "at", fields.alias("fields")).withColumn("n", F.size("fields"))
     written = F.col("fields") != F.array(F.lit(""))
-    leaf = F.when(written & F.col("n").between(LEADING + 2, MAX_FIELDS), F.xxhash64("n", F.slice("fields", 1, LEADING)))
+    leaf = F.when(written & (F.col("n") >= LEADING + 2), F.xxhash64("n", F.slice("fields", 1, LEADING)))
     return lines.select(
-        "row", "id", "at", F.when(written, F.xxhash64("n", "fields")).alias("key"), leaf.alias("leaf"), F.when(leaf.isNotNull(), F.col("fields")).alias("fields")
+        "row", "id", "at", "n", F.when(written, F.xxhash64("n", "fields")).alias("key"), leaf.alias("leaf"), F.when(leaf.isNotNull(), F.col("fields")).alias("fields")
     )
 
 
-def _templates(lines: DataFrame, documents: int) -> DataFrame:
-    """leaf and template (a field or NULL for each position) of leaves that lie in at least `documents` documents."""
-    leaves = lines.where("leaf is not null").groupBy("leaf", "row").agg(F.count("*").alias("lines"))
-    leaves = leaves.groupBy("leaf").agg(F.sum("lines").alias("lines"), F.count("*").alias("documents")).where(F.col("documents") >= documents)
-    fields = lines.join(leaves, "leaf").select("leaf", "lines", F.posexplode("fields").alias("position", "field"))
+def _in_common_leaves(lines: DataFrame, documents: int) -> DataFrame:
+    """The lines of leaves that lie in at least `documents` documents, with the number of `lines` of the leaf.
+
+    Leaves whose lines are all the same are left out, as comparing whole lines finds those.
+    """
+    leaves = lines.where("leaf is not null").groupBy("leaf", "row").agg(F.count("*").alias("lines"), F.min("key").alias("low"), F.max("key").alias("high"))
+    leaves = leaves.groupBy("leaf").agg(F.sum("lines").alias("lines"), F.count("*").alias("documents"), F.min("low").alias("low"), F.max("high").alias("high"))
+    leaves = materialize(leaves.where((F.col("documents") >= documents) & (F.col("low") != F.col("high"))).select("leaf", "lines"), "leaves")
+    # Most lines stop at the cells, before their fields are shuffled.
+    cell = F.pmod("leaf", F.lit(CELLS))
+    near = lines.withColumn("cell", cell).join(F.broadcast(leaves.select(cell.alias("cell")).distinct()), "cell", "left_semi")
+    return near.drop("cell").join(leaves, "leaf")
+
+
+def _templates(lines: DataFrame) -> DataFrame:
+    """leaf and template (a field or NULL for each position) of the leaves of `lines`."""
+    fields = lines.select("leaf", "lines", F.posexplode("fields").alias("position", "field"))
     common = fields.groupBy("leaf", "position", "field").agg(F.count("*").alias("found"), F.first("lines").alias("lines"))
     common = common.groupBy("leaf", "position").agg(F.max_by(F.struct("found", "lines", "field"), F.struct("found", "field")).alias("x"))
     field = F.when(F.col("x.found") >= AGREE * F.col("x.lines"), F.col("x.field"))
@@ -58,9 +71,9 @@ def _templates(lines: DataFrame, documents: int) -> DataFrame:
 def recurring_lines(documents: DataFrame, at_least: int = 3) -> DataFrame:
     """row and dropped (a flag for each line) of the rows of `documents`(row, id, text) with lines to drop."""
     lines = materialize(_lines(documents), "lines")
-    templates = _templates(lines, at_least)
+    common = materialize(_in_common_leaves(lines, at_least), "common_leaves")
     agrees = F.size(F.filter(F.zip_with("fields", "template", lambda a, b: a == b), lambda same: same))
-    tree = lines.where("leaf is not null").join(templates, "leaf").where(agrees >= FIT * F.size("fields"))
+    tree = common.join(_templates(common), "leaf").where(agrees >= FIT * F.size("fields"))
     tree = tree.select("row", "at", F.xxhash64("leaf", F.lit(VARIABLE)).alias("tree")).distinct()
     keyed = lines.select("row", "id", "at", "key").join(tree, ["row", "at"], "left")
     keyed = materialize(keyed.select("row", "id", "at", F.coalesce("tree", "key").alias("key")), "keys")

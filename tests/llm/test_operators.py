@@ -255,6 +255,13 @@ def test_recurring_lines_go_but_for_the_first(spark):
     assert line_templates.drop_recurring_lines(docs).columns == docs.columns
 
 
+def test_long_recurring_lines_go_though_a_word_differs(spark):
+    notice = _texts(1, 14, size=60)[0]
+    texts = [f"{own}\n{notice} {name} {notice}" for own, name in zip(_texts(4, 15, size=9), ["ana", "ben", "cem", "dov"])]
+    rows = [r.text for r in line_templates.drop_recurring_lines(_documents(spark, texts)).orderBy("doc_id").collect()]
+    assert rows == [texts[0], *(t.split("\n")[0] for t in texts[1:])]
+
+
 def test_graph_search_finds_most_neighbours(spark):
     rng = np.random.default_rng(13)
     vectors = rng.normal(size=(600, 16)) * rng.uniform(0.5, 2, (600, 1))

@@ -8,6 +8,11 @@ template belongs to it, so "Posted by Ana on Monday" and "Posted by Ben on
 Friday" are one template. Lines that don't fit their leaf's template are
 compared whole, with only digits variable.
 
+A leaf can hold more templates than that one, however many other lines share it.
+Below it, the rest of a line is cut into branches, and lines that agree on all
+but a few branches have a path in common. A path counts by its number of
+documents alone.
+
 Everything is a built-in expression. Texts are not shuffled until the end: the
 tree works on hashes, and on the fields of lines whose leaf lies in enough
 documents.
@@ -28,6 +33,8 @@ LEADING = 2
 AGREE = 0.5
 #: Share of a line's fields that must agree with the template.
 FIT = 0.7
+#: Branches that the fields behind the leading ones are cut into, and how many of them a path leaves out at most.
+BRANCHES, LEFT_OUT = 8, 2
 #: Leaves fall into so many cells. The cells in use are small enough for every task to hold.
 CELLS = 2**18
 
@@ -68,6 +75,29 @@ def _templates(lines: DataFrame) -> DataFrame:
     return common.groupBy("leaf").agg(ordered["field"].alias("template"))
 
 
+def _paths(lines: DataFrame) -> DataFrame:
+    """row, id, at, n and key of each path that the lines of common leaves take."""
+    rest = F.col("n") - LEADING
+    branches = F.least(rest, F.lit(BRANCHES))
+    cut = lambda i: F.floor(i * rest / branches).cast("int")
+    branch = lambda i: F.xxhash64(i, F.slice("fields", cut(i) + LEADING + 1, cut(i + 1) - cut(i)))
+    left_out = F.least(F.floor((1 - FIT) * F.col("n") + 1e-9), F.lit(LEFT_OUT)).cast("int")
+    lines = lines.select("row", "id", "at", "n", "leaf", left_out.alias("left_out"), F.transform(F.sequence(F.lit(0), branches - 1), branch).alias("branches"))
+    # Each bit of `without` stands for a branch that the path leaves out.
+    ways = lines.sparkSession.range(1, 2**BRANCHES, 1, 1).select(F.col("id").alias("without"), F.bit_count("id").alias("left_out")).where(F.col("left_out") <= LEFT_OUT)
+    paths = lines.join(F.broadcast(ways), "left_out").where(F.col("without") < F.pow(F.lit(2), F.size("branches")))
+    kept = [F.when(F.col("without").bitwiseAND(1 << i) == 0, F.get("branches", F.lit(i))) for i in range(BRANCHES)]
+    return paths.select("row", "id", "at", "n", F.xxhash64("leaf", "without", *kept).alias("key"))
+
+
+def _said_before(keyed: DataFrame, at_least: int) -> DataFrame:
+    """row and at of all lines but the first of each key that lies in enough documents."""
+    place = F.struct("id", "row", "at")
+    found = keyed.where("key is not null").groupBy("key", "row").agg(F.min(place).alias("first"))
+    found = found.groupBy("key").agg(F.min("first").alias("first"), F.count("*").alias("documents")).where(F.col("documents") >= at_least)
+    return keyed.join(found, "key").where(~place.eqNullSafe(F.col("first"))).select("row", "at")
+
+
 def recurring_lines(documents: DataFrame, at_least: int = 3) -> DataFrame:
     """row and dropped (a flag for each line) of the rows of `documents`(row, id, text) with lines to drop."""
     lines = materialize(_lines(documents), "lines")
@@ -75,12 +105,10 @@ def recurring_lines(documents: DataFrame, at_least: int = 3) -> DataFrame:
     agrees = F.size(F.filter(F.zip_with("fields", "template", lambda a, b: a == b), lambda same: same))
     tree = common.join(_templates(common), "leaf").where(agrees >= FIT * F.size("fields"))
     tree = tree.select("row", "at", F.xxhash64("leaf", F.lit(VARIABLE)).alias("tree")).distinct()
-    keyed = lines.select("row", "id", "at", "key").join(tree, ["row", "at"], "left")
-    keyed = materialize(keyed.select("row", "id", "at", F.coalesce("tree", "key").alias("key")), "keys")
-    place = F.struct("id", "row", "at")
-    found = keyed.where("key is not null").groupBy("key", "row").agg(F.min(place).alias("first"))
-    found = found.groupBy("key").agg(F.min("first").alias("first"), F.count("*").alias("documents")).where(F.col("documents") >= at_least)
-    again = keyed.join(found, "key").where(place != F.col("first")).select("row", "at", F.lit(True).alias("again")).distinct()
+    keyed = lines.select("row", "id", "at", "n", "key").join(tree, ["row", "at"], "left")
+    keyed = materialize(keyed.select("row", "id", "at", "n", F.coalesce("tree", "key").alias("key")), "keys")
+    again = _said_before(keyed, at_least).unionByName(_said_before(_paths(common), at_least)).distinct().withColumn("again", F.lit(True))
+    again = materialize(again, "again")
     rows = again.select("row").distinct()
     flags = keyed.join(rows, "row", "left_semi").select("row", "at").distinct().join(again, ["row", "at"], "left")
     flags = flags.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("at", F.coalesce("again", F.lit(False)).alias("again")))).alias("x"))

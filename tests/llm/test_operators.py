@@ -262,6 +262,14 @@ def test_long_recurring_lines_go_though_a_word_differs(spark):
     assert rows == [texts[0], *(t.split("\n")[0] for t in texts[1:])]
 
 
+def test_templates_that_share_their_first_words_with_many_other_lines_are_found(spark):
+    others = [f"this entry {t}" for t in _texts(40, 16, size=8)]
+    said = [f"this entry was posted by {name} for our readers" for name in ("ana", "ben", "cem", "dov")]
+    said += [f"this entry has been moved by {name} last night" for name in ("eli", "fay", "gus")]
+    rows = [r.text for r in line_templates.drop_recurring_lines(_documents(spark, others + said)).orderBy("doc_id").collect()]
+    assert rows == [*others, said[0], "", "", "", said[4], "", ""]
+
+
 def test_graph_search_finds_most_neighbours(spark):
     rng = np.random.default_rng(13)
     vectors = rng.normal(size=(600, 16)) * rng.uniform(0.5, 2, (600, 1))

@@ -20,7 +20,7 @@ documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.session import materialize
@@ -33,12 +33,19 @@ LEADING = 2
 AGREE = 0.5
 #: Share of a line's fields that must agree with the template.
 FIT = 0.7
+#: Lines of so many fields don't repeat by chance, so two documents are enough.
+LONG = 20
 #: Branches that the fields behind the leading ones are cut into, and how many of them a path leaves out at most.
 BRANCHES, LEFT_OUT = 8, 2
 #: Leaves fall into so many cells. The cells in use are small enough for every task to hold.
 CELLS = 2**18
 
 
+def _enough(documents: str, n: str, at_least: int) -> Column:
+    """Whether so many documents make a line of n fields a recurring one."""
+    return F.col(documents) >= F.when(F.col(n) >= LONG, min(at_least, 2)).otherwise(at_least)
+
+
 def _lines(documents: DataFrame) -> DataFrame:
     """row, id, at (line number), n (fields) and key (template with only digits variable) of each line, and its leaf and fields if it is long enough for the tree."""
     lines = documents.select("row", "id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
@@ -51,14 +58,14 @@ def _lines(documents: DataFrame) -> DataFrame:
     )
 
 
-def _in_common_leaves(lines: DataFrame, documents: int) -> DataFrame:
-    """The lines of leaves that lie in at least `documents` documents, with the number of `lines` of the leaf.
+def _in_common_leaves(lines: DataFrame, at_least: int) -> DataFrame:
+    """The lines of leaves that lie in enough documents, with the number of `lines` of the leaf.
 
     Leaves whose lines are all the same are left out, as comparing whole lines finds those.
     """
-    leaves = lines.where("leaf is not null").groupBy("leaf", "row").agg(F.count("*").alias("lines"), F.min("key").alias("low"), F.max("key").alias("high"))
-    leaves = leaves.groupBy("leaf").agg(F.sum("lines").alias("lines"), F.count("*").alias("documents"), F.min("low").alias("low"), F.max("high").alias("high"))
-    leaves = materialize(leaves.where((F.col("documents") >= documents) & (F.col("low") != F.col("high"))).select("leaf", "lines"), "leaves")
+    leaves = lines.where("leaf is not null").groupBy("leaf", "n", "row").agg(F.count("*").alias("lines"), F.min("key").alias("low"), F.max("key").alias("high"))
+    leaves = leaves.groupBy("leaf", "n").agg(F.sum("lines").alias("lines"), F.count("*").alias("documents"), F.min("low").alias("low"), F.max("high").alias("high"))
+    leaves = materialize(leaves.where(_enough("documents", "n", at_least) & (F.col("low") != F.col("high"))).select("leaf", "lines"), "leaves")
     # Most lines stop at the cells, before their fields are shuffled.
     cell = F.pmod("leaf", F.lit(CELLS))
     near = lines.withColumn("cell", cell).join(F.broadcast(leaves.select(cell.alias("cell")).distinct()), "cell", "left_semi")
@@ -93,8 +100,8 @@ def _paths(lines: DataFrame) -> DataFrame:
 def _said_before(keyed: DataFrame, at_least: int) -> DataFrame:
     """row and at of all lines but the first of each key that lies in enough documents."""
     place = F.struct("id", "row", "at")
-    found = keyed.where("key is not null").groupBy("key", "row").agg(F.min(place).alias("first"))
-    found = found.groupBy("key").agg(F.min("first").alias("first"), F.count("*").alias("documents")).where(F.col("documents") >= at_least)
+    found = keyed.where("key is not null").groupBy("key", "n", "row").agg(F.min(place).alias("first"))
+    found = found.groupBy("key", "n").agg(F.min("first").alias("first"), F.count("*").alias("documents")).where(_enough("documents", "n", at_least)).drop("n")
     return keyed.join(found, "key").where(~place.eqNullSafe(F.col("first"))).select("row", "at")
 
 
@@ -116,7 +123,7 @@ def recurring_lines(documents: DataFrame, at_least: int = 3) -> DataFrame:
 
 
 def drop_recurring_lines(documents: DataFrame, at_least: int = 3, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """`documents` without the lines whose template lies in `at_least` documents or more.
+    """`documents` without the lines whose template lies in `at_least` documents or more, or in two if it is long.
 
     The first occurrence, by id and line, stays, so nothing is lost altogether.
     Returns all columns as they were, `text` with the other lines in order.

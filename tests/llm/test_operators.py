@@ -270,6 +270,13 @@ def test_templates_that_share_their_first_words_with_many_other_lines_are_found(
     assert rows == [*others, said[0], "", "", "", said[4], "", ""]
 
 
+def test_long_lines_recur_from_two_documents_on(spark):
+    long, short = _texts(1, 17, size=50)[0], _texts(1, 18, size=6)[0]
+    texts = [f"{own}\n{long}\n{short}" for own in _texts(2, 19, size=9)]
+    rows = [r.text for r in line_templates.drop_recurring_lines(_documents(spark, texts)).orderBy("doc_id").collect()]
+    assert rows == [texts[0], texts[1].replace(f"{long}\n", "")]
+
+
 def test_graph_search_finds_most_neighbours(spark):
     rng = np.random.default_rng(13)
     vectors = rng.normal(size=(600, 16)) * rng.uniform(0.5, 2, (600, 1))

@@ -35,8 +35,6 @@ from panelcast.llm.texts import pieces, split_words
 from panelcast.session import materialize, work_folder
 
 ORDER = 3
-#: n-grams of two and more words are kept from this count on.
-AT_LEAST = 2
 DISCOUNT = 0.75
 #: Different words, or parents with their children, in one file, about. A task holds one file at a time.
 FILE_NODES = 400_000
@@ -241,11 +239,7 @@ def _count_children(model: Model):
     def run(frames):
         n = len(model.levels)
         for part in pieces(frames, "text"):
-            _, codes, _, words, place, nodes, ranks, _ = _nodes(model, part["text"])
-            if n == 1:
-                # A pair is no more frequent than its words.
-                often = (words >= 0) & (counts_of(model.levels[0], np.maximum(words, 0)) >= AT_LEAST)
-                nodes = ranks = np.where(often, words, -1)[codes]
+            _, _, _, _, place, nodes, ranks, _ = _nodes(model, part["text"])
             at = np.flatnonzero((place >= n) & (ranks >= 0) & (np.roll(nodes, 1) >= 0))
             different, parents = np.unique(nodes[at - 1], return_inverse=True)
             width = int(ranks.max(initial=0)) + 1
@@ -259,9 +253,7 @@ def _count_children(model: Model):
 def train(documents: DataFrame, order: int = ORDER) -> Model:
     """Learn from the whole texts of all rows of `documents`(text); NULL is empty.
 
-    Every word counts. Longer n-grams are kept if they occur twice or more;
-    an n-gram can only do so if both of its shorter ones do, so others are not counted.
-    The driver gets the paths of the model's files.
+    Every n-gram counts, also one that occurs once. The driver gets the paths of the model's files.
     """
     spark, texts = documents.sparkSession, documents.select("text")
     url = urlparse(work_folder(spark, "ngrams"))
@@ -278,7 +270,7 @@ def train(documents: DataFrame, order: int = ORDER) -> Model:
     model = Model(row[1], row[0], max(row[2], 1) / (max(row[2], 1) + 2 * row[3]), [level])
     for n in range(2, order + 1):
         pairs = texts.mapInPandas(_count_children(model), "parent long, child long, count long")
-        pairs = pairs.groupBy("parent", "child").agg(F.sum("count").alias("count")).where(F.col("count") >= AT_LEAST)
+        pairs = pairs.groupBy("parent", "child").agg(F.sum("count").alias("count"))
         above = model.levels[-1]
         shards = 1 + int(above.bases[-1]) // FILE_NODES
         level = _level(pairs.withColumn("shard", F.floor(F.col("parent") / FILE_NODES)), shards, _build_children(f"{url.path}/{n}", above))

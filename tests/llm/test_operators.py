@@ -228,9 +228,9 @@ def test_text_probability_equals_counting(spark):
             return (one[word,] - discount) / total if one[word,] else discount * kinds / total
         above, grams = ((one, two), (two, three))[len(context) - 1]
         shorter = chance(context[1:], word)
-        if not above[context] or len(context) == 2 and above[context] < 2:
+        if not above[context]:
             return shorter
-        kept = {g: (c - 0.75) / above[context] for g, c in grams.items() if g[:-1] == context and c >= 2}
+        kept = {g: (c - 0.75) / above[context] for g, c in grams.items() if g[:-1] == context}
         return kept.get((*context, word), 0) + (1 - sum(kept.values())) * shorter
 
     for row, text in zip(rows, asked):

@@ -24,6 +24,8 @@ from panelcast.sources.tables import read_table
 
 #: The least chance of being good text, and the least share of a text in one language.
 GOOD, ONE_LANGUAGE = 0.7, 0.5
+#: Documents are near-duplicates if they share this percentage of their five-word shingles.
+SHARED = 80
 
 
 def _where(docs: DataFrame, keep: Callable[[pd.Series], np.ndarray]) -> DataFrame:
@@ -65,7 +67,7 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
-    return docs.join(near_duplicates.near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(near_duplicates.near_duplicates(docs, percent=SHARED).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def pack_into_batches(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

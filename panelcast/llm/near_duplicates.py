@@ -8,7 +8,7 @@ registers of a union are the larger ones of the two, so sketches merge.
 1. Texts with equal sets form one class; its smallest id stands for it.
 2. Five registers at a time are a band. Classes that agree in a band share a
    bucket. At a similarity of 0.85, a pair misses all 20 buckets with a chance
-   of about one in 100,000.
+   of about one in 100,000; at 0.8, of about one in 3,000.
 3. Each class is compared with the most central one it shares a bucket with. Then
    only buckets whose members are still in several components need more: there,
    members of different components are compared if they have one of their rarest

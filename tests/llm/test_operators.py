@@ -304,6 +304,12 @@ def test_stages_pass_documents_on(spark, odd_dir):
     assert corpus_pipeline.pack_into_batches(spark, docs, odd_dir).select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
 
 
+def test_pipeline_keeps_one_of_two_documents_that_share_four_fifths(spark):
+    words = [f"word{k}" for k in range(104)]
+    docs = _documents(spark, [" ".join(words), " ".join(words[:86])])  # 100 and 82 shingles
+    assert [r.doc_id for r in corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()] == [0]
+
+
 def test_families_of_edited_copies_near_the_threshold_are_linked_as_brute_force_links_them(spark):
     # Made-up words. Edits come from a few variants, so copies share some of them.
     chance = random.Random(5)

@@ -20,20 +20,24 @@ fixed number of introductions, chosen by hash.
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.session import materialize
 
 #: Neighbours kept for each vector, vectors introduced to each other at once, and what each hears of from one introduction.
 DEGREE, GUESTS, NEWS = 32, 40, 5
-ORDERINGS, RUN, ROUNDS = 3, 512, 4
+ORDERINGS, RUN = 3, 512
+#: Building ends with a round that changes no more than this share of all links.
+SETTLED = 0.001
 #: Links in the other direction that a search may follow from each vector.
 BACK = 16
-#: Vectors in a query's pool, and rounds of its search at most.
-POOL, SEARCH_ROUNDS = 256, 7
+#: Vectors in a query's pool.
+POOL = 256
 
 
 def usable_vectors(vectors: DataFrame, id: str, vector: str) -> DataFrame:
@@ -108,9 +112,9 @@ def _first_links(points: DataFrame) -> DataFrame:
     return placed.select("node", "code").mapInPandas(run, "node long, near long, score float")
 
 
-def _keep_best(links: DataFrame, of: str, to: str, limit: int) -> DataFrame:
+def _keep_best(links: DataFrame, of: str, to: str, limit: int, *more: Column) -> DataFrame:
     """The `limit` best distinct links of each `of`."""
-    links = links.groupBy(of, to).agg(F.max("score").alias("score"))
+    links = links.groupBy(of, to).agg(F.max("score").alias("score"), *more)
     return links.withColumn("n", F.row_number().over(Window.partitionBy(of).orderBy(F.desc("score"), to))).where(F.col("n") <= limit).drop("n")
 
 
@@ -152,13 +156,17 @@ def _introduce(links: DataFrame, points: DataFrame, round: int) -> DataFrame:
     return seated.select("host", "guest", "code", "least").mapInPandas(run, "node long, near long, score float")
 
 
-def build_graph(points: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def build_graph(points: DataFrame) -> DataFrame:
     """node, near and score: the neighbours of each of `points`(node, code, places)."""
     points = points.select("node", "code", "places")
     links = materialize(_keep_best(_first_links(points), "node", "near", DEGREE), "graph")
-    for round in range(rounds):
-        links = materialize(_keep_best(links.unionByName(_introduce(links, points, round)), "node", "near", DEGREE), "graph")
-    return links
+    for round in count():
+        known = links.withColumn("new", F.lit(0)).unionByName(_introduce(links, points, round).withColumn("new", F.lit(1)))
+        links = materialize(_keep_best(known, "node", "near", DEGREE, F.min("new").alias("new")), "graph")
+        total, new = links.agg(F.count("*"), F.coalesce(F.sum("new"), F.lit(0))).first()
+        links = links.drop("new")
+        if new <= SETTLED * total:
+            return links
 
 
 def _with_ways_back(links: DataFrame) -> DataFrame:
@@ -173,7 +181,7 @@ def _with_ways_back(links: DataFrame) -> DataFrame:
     return links.select("node", "near").unionByName(back).distinct()
 
 
-def search_graph(links: DataFrame, points: DataFrame, queries: DataFrame, pool: int = POOL, rounds: int = SEARCH_ROUNDS) -> DataFrame:
+def search_graph(links: DataFrame, points: DataFrame, queries: DataFrame, pool: int = POOL) -> DataFrame:
     """query, near and score: the pool of each of `queries`(query), which are nodes of the graph."""
 
     def run(frames):
@@ -188,7 +196,7 @@ def search_graph(links: DataFrame, points: DataFrame, queries: DataFrame, pool:
     asked = points.join(queries, points["node"] == queries["query"]).select("query", F.col("asked").alias("code"))
     start = F.lit(float("-inf")).cast("float")
     pools = queries.select("query", F.col("query").alias("near"), start.alias("score"), F.lit(False).alias("done"))
-    for _ in range(rounds):
+    while True:
         least = pools.groupBy("query").agg(F.when(F.count("*") >= pool, F.min("score")).otherwise(F.lit(float("-inf"))).cast("float").alias("least"))
         front = pools.where("not done").select("query", "near").join(asked.join(least, "query"), "query")
         found = front.join(around, "near").select("query", "code", "least", "nears", "codes").mapInPandas(run, "query long, near long, score float")
@@ -197,8 +205,7 @@ def search_graph(links: DataFrame, points: DataFrame, queries: DataFrame, pool:
         best = Window.partitionBy("query").orderBy(F.desc("score"), "near")
         pools = materialize(merged.withColumn("n", F.row_number().over(best)).where(F.col("n") <= pool).drop("n"), "pools")
         if pools.where("not done").isEmpty():
-            break
-    return pools.where("near <> query").select("query", "near", "score")
+            return pools.where("near <> query").select("query", "near", "score")
 
 
 def nearest_vectors(vectors: DataFrame, asked, k: int = 20, id: str = "vec_id", vector: str = "embedding") -> DataFrame:

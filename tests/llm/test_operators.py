@@ -294,6 +294,14 @@ def test_graph_search_finds_most_neighbours(spark):
     assert neighbour_graph.nearest_vectors(rows.where("vec_id < 3"), lambda id: id == 0, 10).count() == 2
 
 
+def test_search_follows_links_to_their_end(spark):
+    codes = [(k, bytes([k, 1]), bytes([1, 0])) for k in range(12)]
+    points = spark.createDataFrame(codes, "node long, code binary, asked binary")
+    links = spark.createDataFrame([(k, k + 1, 1.0) for k in range(11)], "node long, near long, score float")
+    found = neighbour_graph.search_graph(links, points, spark.createDataFrame([(0,)], "query long")).collect()
+    assert {r.near for r in found} == set(range(1, 12))
+
+
 def test_stages_pass_documents_on(spark, odd_dir):
     docs = spark.read.parquet(os.path.join(odd_dir, "documents.parquet"))
     for _, stage in corpus_pipeline.STAGES[:4]:

@@ -263,6 +263,7 @@ def test_long_recurring_lines_go_though_a_word_differs(spark):
 
 
 def test_templates_that_share_their_first_words_with_many_other_lines_are_found(spark):
+    # Made-up notices among made-up lines.
     others = [f"this entry {t}" for t in _texts(40, 16, size=8)]
     said = [f"this entry was posted by {name} for our readers" for name in ("ana", "ben", "cem", "dov")]
     said += [f"this entry has been moved by {name} last night" for name in ("eli", "fay", "gus")]

@@ -11,11 +11,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import byte_bpe, hamming_search, language, length_buckets, line_templates, near_duplicates, neighbour_graph, ngram_model, quality
+from panelcast.llm import byte_bpe, hamming_search, language, length_buckets, line_templates, near_duplicates, neighbour_graph, ngram_model, piece_bpe, quality, vector_codes
 from panelcast.session import materialize
 from panelcast.sources.tables import read_table
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
+PIECES = "piece_bpe_32k.model"
 
 
 def fold(folds: int) -> Column:
@@ -82,3 +83,24 @@ def document_probability(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents")
     scores = ngram_model.score_documents(documents, ngram_model.train(documents.where(fold(7) != 2)))
     return scores.select("doc_id", (fold(7) == 2).alias("held_out"), *scores.columns[1:])
+
+
+def piece_round_trip(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+    """Pieces of each document, with digests of their ids and of the text that they decode to."""
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], PIECES)
+    tokens = piece_bpe.encode(read_table(spark, folder, "documents").select("doc_id", "text"), model_file)
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return piece_bpe.decode(tokens, model_file).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of each embedding, with its error and that of all embeddings of its label."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "label", "embedding")
+    codebooks = vector_codes.train(vectors)
+    coded = materialize(vector_codes.encode(vectors, codebooks).drop("embedding"), "codes")
+    totals = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.digest(codebooks)).alias("codebooks_sha256")
+    )

@@ -26,8 +26,12 @@ from sentencepiece import SentencePieceProcessor
 from panelcast.llm.texts import pieces
 
 SPACE = "▁"  # stands for a space inside pieces
-WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 TEXT = re.compile(".+", re.DOTALL)
+#: Words beyond this length are cut further before merging.
+LONG = 64
+#: Characters encoded at once, which bounds the memory of a task.
+BATCH_CHARS = 500_000
 #: Code points are below 2**21. A character that is no piece is the symbol size + code point.
 BITS = 22
 NO_PAIR = np.iinfo(np.int32).max
@@ -72,7 +76,8 @@ class Vocabulary:
         self.pairs = np.array(sorted(merges), np.int64)
         self.merged = np.array([merges[k] for k in self.pairs.tolist()], np.int32)
         self.together = np.array(sorted(ord(a) << BITS | ord(b) for a, b in together), np.int64)
-        self.words = TEXT if any(b == SPACE != a for a, b in together) else WORD
+        # Where no piece holds a space after another character, or a line feed with any, words can be merged apart.
+        self.words = TEXT if any(b == SPACE != a or "\n" in (a, b) for a, b in together) else WORD
 
     def merge(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The piece that each pair of symbols makes, and its rank; NO_PAIR if it makes none."""
@@ -129,9 +134,11 @@ def merge_words(words: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray, n
     codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
     word = np.repeat(np.arange(len(words)), sizes)
     # A segment is as much of a word as merges can span.
-    keys = _pair(codes[:-1], codes[1:])
+    apart = word[1:] != word[:-1]
+    inside = np.flatnonzero(~apart & (sizes[word[:-1]] > LONG))
+    keys = _pair(codes[inside], codes[inside + 1])
     at = np.minimum(np.searchsorted(vocabulary.together, keys), len(vocabulary.together) - 1)
-    apart = (vocabulary.together[at] != keys) | (word[1:] != word[:-1])
+    apart[inside] = vocabulary.together[at] != keys
     owner = np.concatenate([[0], apart.cumsum()])[: len(codes)]
     word_of = word[_starts(owner)]
 
@@ -229,7 +236,7 @@ def encode(documents: DataFrame, model_file: str, text: str = "text", ids: str =
 
     def run(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocabulary = _vocabulary(model.value)
-        for part in pieces(frames, text):
+        for part in pieces(frames, text, BATCH_CHARS):
             yield part.drop(columns=text).assign(**{ids: encode_texts(part[text], vocabulary)})
 
     schema = documents.drop(text, ids).withColumn(ids, F.array(F.lit(0))).schema
@@ -244,8 +251,8 @@ def decode(tokens: DataFrame, model_file: str, ids: str = "ids", to: str = "deco
     model = tokens.sparkSession.sparkContext.broadcast(Path(model_file).read_bytes())
 
     def run(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        processor = _vocabulary(model.value).processor
-        for part in frames:
+        processor = SentencePieceProcessor(model_proto=model.value)
+        for part in pieces(frames, ids, BATCH_CHARS):
             yield part.assign(**{to: ["" if x is None else processor.decode(x.tolist()) for x in part[ids]]})
 
     return tokens.mapInPandas(run, tokens.drop(to).withColumn(to, F.lit("")).schema)

@@ -3,6 +3,7 @@
     python -m panelcast list
     python -m panelcast run monthly_summary /data/weather /data/out/monthly --format parquet
     python -m panelcast refresh /data/weather /data/analytics
+    python -m panelcast page /data/analytics 'Marevona Bay' 2026
 
 `run` writes the query's result as a new committed version of the table at the
 output path (see panelcast.sources.tables); `refresh` runs the full refresh of
@@ -19,8 +20,9 @@ import inspect
 from pyspark.sql import SparkSession
 
 from panelcast import queries
-from panelcast.plans.refresh import refresh
+from panelcast.plans.refresh import read_page, refresh
 from panelcast.sources import tables
+from panelcast.sources.tables import read_table
 
 
 def _named_queries() -> dict:
@@ -46,6 +48,10 @@ def main(argv: list[str] | None = None) -> None:
     full = sub.add_parser("refresh", help="full refresh: processed table and seven summaries")
     full.add_argument("folder")
     full.add_argument("output")
+    page = sub.add_parser("page", help="the dashboard charts of a city and year, from refreshed summaries")
+    page.add_argument("folder", help="folder that `refresh` wrote to")
+    page.add_argument("city")
+    page.add_argument("year", type=int)
     args = parser.parse_args(argv)
 
     named = _named_queries()
@@ -55,7 +61,10 @@ def main(argv: list[str] | None = None) -> None:
         return
     spark = SparkSession.builder.appName(f"panelcast {args.command}").getOrCreate()
     if args.command == "refresh":
-        refresh(queries.observations(spark, args.folder), args.output).show(truncate=False)
+        refresh(queries.observations(spark, args.folder), read_table(spark, args.folder, "locations"), args.output).show(truncate=False)
+        return
+    if args.command == "page":
+        read_page(spark, args.folder, args.city, args.year).orderBy("chart", "series", "position").show(200, truncate=False)
         return
     if args.query not in named:
         parser.error(f"unknown query {args.query!r}; see `python -m panelcast list`")

@@ -8,8 +8,8 @@ number, so it counts as an outlier and clips to the upper fence.
 
 With `rel_error > 0` quartiles come from Spark's mergeable quantile sketch,
 whose rank error is at most rel_error * n. With `rel_error == 0` they are
-exact: the value at 1-based rank ceil(p n), whose memory grows with the
-number of distinct values of the column.
+exact: the value at 1-based rank ceil(p n), found by repeated bracketing (see
+panelcast.functions.quantiles), which runs jobs at once.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.functions.quantiles import exact_quantiles
 from panelcast.schema import AUDITED, CLIPPED
 
 
@@ -30,43 +31,31 @@ class Fence:
     upper: float | None
 
 
-def _numbers(c: str) -> Column:
-    return F.when(~F.isnan(c), F.col(c).cast("double"))
-
-
-def _quartiles(c: str, rel_error: float) -> Column:
-    x = _numbers(c)
-    if rel_error > 0:
-        accuracy = max(1, int(round(1.0 / rel_error)))
-        return F.percentile_approx(x, [0.25, 0.75], accuracy)
-    return F.array(
-        F.expr(f"percentile_disc(0.25) WITHIN GROUP (ORDER BY CASE WHEN NOT isnan(`{c}`) THEN `{c}` END)"),
-        F.expr(f"percentile_disc(0.75) WITHIN GROUP (ORDER BY CASE WHEN NOT isnan(`{c}`) THEN `{c}` END)"),
-    )
+def _quartiles(df: DataFrame, columns: list[str], rel_error: float) -> DataFrame:
+    """column_name, q1 and q3 of each column; NULLs for a column without numbers."""
+    schema = "column_name string, q1 double, q3 double"
+    if rel_error <= 0:
+        exact = exact_quantiles(df, list(columns), [0.25, 0.75])
+        return df.sparkSession.createDataFrame([(c, *exact[c]) for c in columns], schema)
+    accuracy = max(1, int(round(1.0 / rel_error)))
+    number = lambda c: F.when(~F.isnan(c), F.col(c).cast("double"))
+    stats = df.agg(*[F.percentile_approx(number(c), [0.25, 0.75], accuracy).alias(f"q{i}") for i, c in enumerate(columns)])
+    rows = [
+        F.struct(F.lit(c).alias("column_name"), F.col(f"q{i}")[0].alias("q1"), F.col(f"q{i}")[1].alias("q3"))
+        for i, c in enumerate(columns)
+    ]
+    return stats.select(F.inline(F.array(*rows)))
+
+
+def with_fences(quartiles: DataFrame, k: float = 1.5) -> DataFrame:
+    """Add lower and upper, k interquartile ranges beyond q1 and q3."""
+    iqr = F.col("q3") - F.col("q1")
+    return quartiles.withColumns({"lower": F.col("q1") - F.lit(k) * iqr, "upper": F.col("q3") + F.lit(k) * iqr})
 
 
 def iqr_fences(df: DataFrame, columns=AUDITED, k: float = 1.5, rel_error: float = 0.01) -> DataFrame:
     """One row per column: column_name, q1, q3, lower, upper (NULLs when no values)."""
-    stats = df.agg(*[_quartiles(c, rel_error).alias(f"q{i}") for i, c in enumerate(columns)])
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(f"q{i}")[0].cast("double").alias("q1"),
-                F.col(f"q{i}")[1].cast("double").alias("q3"),
-            )
-            for i, c in enumerate(columns)
-        ]
-    )
-    quartiles = stats.select(F.inline(rows))
-    iqr = F.col("q3") - F.col("q1")
-    return quartiles.select(
-        "column_name",
-        "q1",
-        "q3",
-        (F.col("q1") - F.lit(k) * iqr).alias("lower"),
-        (F.col("q3") + F.lit(k) * iqr).alias("upper"),
-    )
+    return with_fences(_quartiles(df, columns, rel_error), k)
 
 
 def fit_fences(df: DataFrame, columns=AUDITED, k: float = 1.5, rel_error: float = 0.01) -> dict[str, Fence]:

@@ -7,6 +7,8 @@ and nothing reaches the caller.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -117,17 +119,22 @@ def quality_counts(df: DataFrame, order_by: str = "loaded_at", key: str = "locat
     return one_row([rows, check_date_order(df, order_by, key)])
 
 
-def series_counts(df: DataFrame) -> DataFrame:
-    """One row with rows_checked and the three counts, for a dated series that has gap_days.
+def series_checks() -> list[Column]:
+    """rows_checked and the three counts of a dated series that has gap_days, as aggregates.
 
     Days are compared with the day before in the series, so one aggregate does all.
     """
-    return df.agg(
+    return [
         F.count(F.lit(1)).alias("rows_checked"),
         F.count_if(critical_null()).alias("null_critical"),
         F.count_if(temperature_out_of_range()).alias("invalid_temp"),
         F.count_if(F.col("gap_days") < 0).alias("non_monotonic_time"),
-    )
+    ]
+
+
+def series_counts(df: DataFrame) -> DataFrame:
+    """One row with the counts of series_checks."""
+    return df.agg(*series_checks())
 
 
 class QualityGateError(RuntimeError):
@@ -152,13 +159,11 @@ def gate(counts: DataFrame) -> DataFrame:
     return checked.where(F.col("_verdict").isNull()).drop("_verdict")
 
 
-def enforce(counts: DataFrame) -> dict[str, int]:
-    """Run the gate now: return the counts, or raise QualityGateError."""
-    row = counts.first()
+def enforce(counts: Mapping[str, int]) -> None:
+    """Raise QualityGateError for the first check that found rows."""
     for name in GATED:
-        if row[name]:
-            raise QualityGateError(f"quality check {name} found rows: {row[name]}")
-    return row.asDict()
+        if counts[name]:
+            raise QualityGateError(f"quality check {name} found rows: {counts[name]}")
 
 
 def quality_gate(df: DataFrame, order_by: str = "loaded_at", key: str = "location_id") -> DataFrame:

@@ -19,7 +19,7 @@ from panelcast.functions.exact import (
     rounded_sum,
 )
 from panelcast.functions import sqltext as _q
-from panelcast.functions.seasons import heat_stress_type, season_of
+from panelcast.functions.seasons import heat_stress_type, season_of, season_order
 
 HIGH, LOW = "temperature_2m_max", "temperature_2m_min"
 
@@ -149,6 +149,12 @@ SUMMARY_TABLES = {
 }
 
 
+def sorted_summary(summary: DataFrame) -> DataFrame:
+    """A summary in order of city and period, so that stored files hold few cities each."""
+    order = [season_order(c) if c == "season" else F.col(c) for c in ("year", "month", "week", "season") if c in summary.columns]
+    return summary.orderBy("city", *order)
+
+
 # Reference SQL (DuckDB, raw tables as views) for the summaries.
 
 _CORE_SQL = f"""

@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators.summaries import SUMMARY_TABLES
-from panelcast.plans.preprocess import preprocess
+from panelcast.operators import quality
+from panelcast.operators.dashboard import dashboard_page
+from panelcast.operators.summaries import SUMMARY_TABLES, sorted_summary
+from panelcast.plans.preprocess import PROCESSED_COLUMNS, preprocess
 from panelcast.session import materialize
 from panelcast.sources import tables
 
@@ -29,6 +31,7 @@ SUMMARY_INPUTS = [
 def write_summaries(current: DataFrame, out_root: str) -> DataFrame:
     """Write all seven summaries of a dated current history; report rows per table.
 
+    Each table is sorted by city and period, so readers of one city skip the rest.
     The report reads every table back, so its counts are what readers see.
     """
     spark = current.sparkSession
@@ -38,16 +41,18 @@ def write_summaries(current: DataFrame, out_root: str) -> DataFrame:
     current = materialize(current, "summary_input")
     paths = {name: f"{out_root.rstrip('/')}/{name}" for name in SUMMARY_TABLES}
 
+    replaces = {name: tables.table_state(spark, path).parts for name, path in paths.items()}
+
     def write(name: str) -> None:
         out = tables.version_path(paths[name], version)
-        SUMMARY_TABLES[name](current).write.mode("errorifexists").parquet(out)
+        sorted_summary(SUMMARY_TABLES[name](current)).write.mode("errorifexists").parquet(out)
 
     # Each summary is small next to its input, so the seven jobs run side by
     # side and keep the cluster busy; commits follow only when all succeeded.
     with ThreadPoolExecutor(max_workers=len(SUMMARY_TABLES)) as pool:
         list(pool.map(write, SUMMARY_TABLES))
     for name, path in paths.items():
-        tables.commit_version(spark, path, version, note="summaries")
+        tables.commit_version(spark, path, version, replaces[name], note="summaries")
     return read_summary_counts(spark, out_root)
 
 
@@ -56,6 +61,11 @@ def read_summary(spark: SparkSession, out_root: str, name: str) -> DataFrame:
     return tables.read_version(spark, f"{out_root.rstrip('/')}/{name}")
 
 
+def read_page(spark: SparkSession, out_root: str, city: str, year: int) -> DataFrame:
+    """All dashboard charts of one city and year, from the stored summaries alone."""
+    return dashboard_page(lambda name: read_summary(spark, out_root, name), city, year)
+
+
 def read_summary_counts(spark: SparkSession, out_root: str) -> DataFrame:
     """(table_name, rows) of the committed version of every summary."""
     counts = None
@@ -67,15 +77,28 @@ def read_summary_counts(spark: SparkSession, out_root: str) -> DataFrame:
     return counts
 
 
-def refresh(raw: DataFrame, out_root: str, rel_error: float = 0.01) -> DataFrame:
-    """History -> preprocessing -> gate -> processed table -> seven summaries.
+def write_processed(processed: DataFrame, path: str) -> str:
+    """Write the feature table if it passes the quality gate; returns its version.
+
+    The checks are counted while the rows are written, so the table is computed
+    once. If one fails, QualityGateError is raised and nothing is committed:
+    readers keep the table that they had.
+    """
+    spark, counts = processed.sparkSession, Observation("quality_gate")
+    replaces, version = tables.table_state(spark, path).parts, tables.new_version_id()
+    gated = processed.observe(counts, *quality.series_checks()).select(*PROCESSED_COLUMNS)
+    gated.write.mode("errorifexists").parquet(tables.version_path(path, version))
+    quality.enforce(counts.get)
+    tables.commit_version(spark, path, version, replaces, note="processed")
+    return version
+
+
+def refresh(raw: DataFrame, locations: DataFrame, out_root: str, rel_error: float = 0.01) -> DataFrame:
+    """History -> preprocessing -> gated processed table -> seven summaries; reports rows per summary.
 
-    The gate runs inside preprocessing, before the first write; a failing
-    history therefore changes nothing under `out_root`.
+    A history that fails the gate changes no table under `out_root`.
     """
-    spark = raw.sparkSession
-    processed = preprocess(raw, rel_error=rel_error)
     path = f"{out_root.rstrip('/')}/{PROCESSED}"
-    tables.write_version(processed, path, note="processed")
-    stored = tables.read_version(spark, path).select(*SUMMARY_INPUTS)
+    write_processed(preprocess(raw, locations, rel_error=rel_error), path)
+    stored = tables.read_version(raw.sparkSession, path).select(*SUMMARY_INPUTS)
     return write_summaries(stored, out_root)

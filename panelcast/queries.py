@@ -9,6 +9,7 @@ the session's checkpoint folder, which a cluster points at shared storage.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -431,13 +432,28 @@ def write_summaries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def preprocess_history(spark: SparkSession, root: str) -> DataFrame:
-    """The processed feature table of the raw history, gated by the quality checks."""
-    return preprocess_plan.preprocess(observations(spark, root))
+    """The processed feature table, written if the history passes the quality checks and read back.
+
+    Vectors come as arrays; the stored table also has the one-hot city vector.
+    """
+    path = work_folder(spark, "processed")
+    processed = preprocess_plan.preprocess(observations(spark, root), read_table(spark, root, "locations"))
+    refresh_plan.write_processed(processed, path)
+    arrays = {c: vector_to_array(c) for c in ("features", "scaled_features")}
+    return tables.read_version(spark, path).withColumns(arrays).drop("city_vector")
 
 
 def refresh_analytics(spark: SparkSession, root: str) -> DataFrame:
     """Full refresh into a new folder: processed table and seven summaries; rows per summary."""
-    return refresh_plan.refresh(observations(spark, root), work_folder(spark, "refresh"))
+    locations = read_table(spark, root, "locations")
+    return refresh_plan.refresh(observations(spark, root), locations, work_folder(spark, "refresh"))
+
+
+def dashboard_page(spark: SparkSession, root: str, city: str = DEFAULT_CITY, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Store the summaries of the current history, then read all charts of a city and year from them."""
+    out = work_folder(spark, "dashboard")
+    refresh_plan.write_summaries(current_history(spark, root, SUMMARY_COLUMNS), out)
+    return refresh_plan.read_page(spark, out, city, year)
 
 
 # Coverage audits -------------------------------------------------------------

@@ -1,16 +1,23 @@
-"""Table access and a versioned layout that replaces tables without deleting.
-
-A versioned table is a folder holding one sub-folder per version and a small
-commit log, `_versions`. A writer puts a full replacement into a new version
-folder and appends one row to the log once every file is in place; readers
-take the version the log names last. A job that fails half way therefore
-leaves the previous version readable, and no run ever deletes files. Pruning
-old versions is left to the operator of the storage.
+"""Table access and a versioned layout that replaces and extends tables without deleting.
+
+A stored table is a folder with one sub-folder per write and a small log,
+`_versions`. A commit adds its sub-folder to the table and names those that it
+replaces: an append replaces none, a full write replaces all, and a rewrite
+replaces what it has read. Readers take the sub-folders that are live by the log,
+so they see whole commits only. A job that fails half way leaves the table as it
+was, and no run ever deletes files. Pruning is left to the operator of the storage.
+
+Writers need no lock. Rows appended while a table is being rewritten stay live,
+since the rewrite doesn't name them. If two rewrites replace the same sub-folder,
+only the first in the log counts; the other raises WriteConflict and changes
+nothing. Whichever counts, each committed row stays in the table exactly once.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
@@ -25,12 +32,29 @@ LOG = "_versions"
 _LOG_SCHEMA = T.StructType(
     [
         T.StructField("version", T.StringType()),
+        # One more than the largest number that the writer saw: no clock decides the order.
+        T.StructField("number", T.LongType()),
+        T.StructField("replaces", T.ArrayType(T.StringType())),
         T.StructField("committed_at", T.TimestampNTZType()),
         T.StructField("note", T.StringType()),
     ]
 )
 
 
+class WriteConflict(RuntimeError):
+    """Another writer replaced what this one has read; run it again on the new state."""
+
+
+@dataclass(frozen=True)
+class TableState:
+    """What the log says about a table: its live sub-folders and the last commit that replaced any, or the first one."""
+
+    parts: tuple[str, ...] = ()
+    version: str | None = None
+    note: str | None = None
+    number: int = 0
+
+
 def table_path(root: str, name: str) -> str:
     """Path of table `name` stored as one parquet file or folder under `root`."""
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -47,42 +71,61 @@ def new_version_id() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def _read_log(spark: SparkSession, path: str) -> DataFrame | None:
+def table_state(spark: SparkSession, path: str) -> TableState:
+    """The state of the table at `path` after all commits so far.
+
+    Each commit is one small row, so the log is read whole by the driver.
+    """
     try:
-        return spark.read.schema(_LOG_SCHEMA).parquet(f"{path.rstrip('/')}/{LOG}")
+        log = spark.read.schema(_LOG_SCHEMA).parquet(f"{path.rstrip('/')}/{LOG}").collect()
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
+        log = []
+    return _replay(log)
+
+
+def _replay(log) -> TableState:
+    parts, version, note, number = [], None, None, 0
+    for commit in sorted(log, key=lambda c: (c["number"], c["version"])):
+        number = commit["number"]
+        if not set(commit["replaces"]) <= set(parts):
+            continue
+        parts = [p for p in parts if p not in commit["replaces"]] + [commit["version"]]
+        if commit["replaces"] or version is None:
+            version, note = commit["version"], commit["note"]
+    return TableState(tuple(parts), version, note, number)
 
 
 def current_version(spark: SparkSession, path: str) -> str | None:
-    """The last committed version of the table at `path`, or None."""
-    log = _read_log(spark, path)
-    if log is None:
-        return None
-    row = log.agg(F.max_by("version", F.struct("committed_at", "version")).alias("v")).first()
-    return None if row is None else row["v"]
+    """The last full write or rewrite of the table at `path`, or None without any commit."""
+    return table_state(spark, path).version
 
 
 def current_note(spark: SparkSession, path: str) -> str | None:
-    """The note that the last committed version was written with, or None."""
-    log = _read_log(spark, path)
-    if log is None:
-        return None
-    return log.agg(F.max_by("note", F.struct("committed_at", "version")).alias("n")).first()["n"]
+    """The note of the last full write or rewrite, or None."""
+    return table_state(spark, path).note
 
 
 def version_path(path: str, version: str) -> str:
     return f"{path.rstrip('/')}/version={version}"
 
 
-def commit_version(spark: SparkSession, path: str, version: str, note: str = "") -> None:
-    """Make `version` the one readers see; one tiny append to the log."""
-    stamp = datetime.now(timezone.utc).replace(tzinfo=None)
-    spark.createDataFrame([(version, stamp, note)], _LOG_SCHEMA).coalesce(1).write.mode(
+def commit_version(spark: SparkSession, path: str, version: str, replaces: Iterable[str] = (), note: str = "") -> None:
+    """Add the written sub-folder `version` to the table in place of `replaces`: one tiny append to the log."""
+    stamp, number = datetime.now(timezone.utc).replace(tzinfo=None), table_state(spark, path).number + 1
+    spark.createDataFrame([(version, number, list(replaces), stamp, note)], _LOG_SCHEMA).coalesce(1).write.mode(
         "append"
     ).parquet(f"{path.rstrip('/')}/{LOG}")
+    if replaces and version not in table_state(spark, path).parts:
+        raise WriteConflict(f"{path} was rewritten by another job; {version} is not part of it")
+
+
+def _write_part(df: DataFrame, path: str, version: str, partition_by: list[str] | None) -> None:
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(version_path(path, version))
 
 
 def write_version(
@@ -91,36 +134,40 @@ def write_version(
     version: str | None = None,
     note: str = "",
     partition_by: list[str] | None = None,
+    replaces: Iterable[str] | None = None,
 ) -> str:
-    """Write `df` as a new version of the table at `path` and commit it."""
-    version = version or new_version_id()
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(version_path(path, version))
-    commit_version(df.sparkSession, path, version, note)
+    """Write `df` in place of the table's content and commit it; returns its version.
+
+    A job that rewrites what it has read passes the `parts` of that state as
+    `replaces`, so rows appended since then stay. By default all that the table
+    holds when the write starts is replaced.
+    """
+    spark, version = df.sparkSession, version or new_version_id()
+    replaces = table_state(spark, path).parts if replaces is None else replaces
+    _write_part(df, path, version, partition_by)
+    commit_version(spark, path, version, replaces, note)
     return version
 
 
-def read_version(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read the committed version of the table at `path`."""
-    version = current_version(spark, path)
-    if version is None:
+def read_version(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, state: TableState | None = None
+) -> DataFrame:
+    """Read the table at `path` as of now, or as of `state`."""
+    state = state or table_state(spark, path)
+    if not state.parts:
         raise FileNotFoundError(f"no committed version under {path}")
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(version_path(path, version))
+    # With the table as base path, each sub-folder's name is a partition value, which is no part of the rows.
+    stored = reader.option("basePath", path).parquet(*(version_path(path, part) for part in state.parts))
+    return stored.drop("version")
 
 
-def append_to_version(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Add rows to the committed version of the table at `path`."""
-    version = current_version(df.sparkSession, path)
-    if version is None:
-        write_version(df, path, partition_by=partition_by)
-        return
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(version_path(path, version))
+def append_to_version(df: DataFrame, path: str, partition_by: list[str] | None = None, note: str = "append") -> str:
+    """Add the rows of `df` to the table at `path`, also while another job rewrites it; returns their version."""
+    version = new_version_id()
+    _write_part(df, path, version, partition_by)
+    commit_version(df.sparkSession, path, version, note=note)
+    return version
 
 
 def read_raw_csv(

@@ -57,17 +57,17 @@ def start_response_stream(
 def compact_rows(spark: SparkSession, rows_path: str) -> str:
     """Rewrite the row table keeping only each (location_id, date)'s winning fetch.
 
-    The result is a new committed version, so readers switch atomically and
-    the old files stay until the storage's retention removes them. Run it
-    while the stream is stopped or between triggers: rows a running stream
-    appends to the previous version during the rewrite would not be carried.
+    Readers switch to the result at once, and the old files stay until the
+    storage's retention removes them. The stream may run meanwhile: rows that it
+    appends during the rewrite stay in the table.
     """
-    rows = tables.read_version(spark, rows_path)
+    state = tables.table_state(spark, rows_path)
+    rows = tables.read_version(spark, rows_path, state=state)
     ranked = Window.partitionBy("location_id", "date").orderBy(
         F.desc("fetched_at"), F.desc("response_id")
     )
     winners = rows.withColumn("_rank", F.row_number().over(ranked)).where("_rank = 1").drop("_rank")
-    return tables.write_version(winners, rows_path, note="compaction")
+    return tables.write_version(winners, rows_path, note="compaction", replaces=state.parts)
 
 
 def read_latest_rows(spark: SparkSession, rows_path: str) -> DataFrame:

@@ -1,11 +1,14 @@
 """Physical plans: no Python in any query, fused series windows, pushed slice filters."""
 
 import inspect
+import os
 
 import pytest
 
 from panelcast import queries as q
+from panelcast.functions.seasons import SEASON_NAMES
 from panelcast.operators import slices
+from panelcast.operators.dashboard import CHARTS
 from panelcast.plans.refresh import read_summary, write_summaries
 from panelcast.session import work_folder
 
@@ -15,7 +18,7 @@ LAZY = [
     if fn.__module__ == q.__name__ and list(inspect.signature(fn).parameters)[:2] == ["spark", "root"]
     and name not in {"quality_gate", "write_summaries", "refresh_analytics", "preprocess_history",
                      "export_daily_csv", "quarantine_landing_lines", "scale_features", "outlier_counts",
-                     "outlier_rows", "clip_outliers", "residual_outlier_counts", "missing_fetches",
+                     "outlier_rows", "clip_outliers", "residual_outlier_counts", "missing_fetches", "dashboard_page",
                      "observations", "current_history"}
 ]
 
@@ -45,3 +48,21 @@ def test_slice_filters_reach_the_summary_scan(spark, sf_small, capsys):
     sliced = slices.monthly_trend(read_summary(spark, out, "city_summary_monthly"), "Marevona Bay", 2026)
     plan = _plan(sliced, capsys)
     assert "PushedFilters: [IsNotNull(city), IsNotNull(year), EqualTo(city,Marevona Bay), EqualTo(year,2026)]" in plan
+
+
+def test_no_chart_reads_the_history(spark, sf_small, capsys):
+    page = q.dashboard_page(spark, sf_small)
+    files = [os.path.basename(os.path.dirname(os.path.dirname(f))) for f in page.inputFiles()]
+    assert {f for f in files} == {chart.table for chart in CHARTS.values()}
+    assert "EqualTo(city,Marevona Bay)" in _plan(page, capsys)
+
+
+def test_stored_summaries_are_sorted_by_city_and_period(spark, sf_small):
+    out = work_folder(spark, "plan_sorted")
+    write_summaries(q.current_history(spark, sf_small), out)
+    for name, period in (("city_summary_monthly", "month"), ("city_seasonal_wind", "season")):
+        files = sorted(read_summary(spark, out, name).inputFiles())
+        stored = [r for f in files for r in spark.read.parquet(f).coalesce(1).select("city", "year", period).collect()]
+        place = lambda r: SEASON_NAMES.index(r[2]) if period == "season" else r[2]
+        order = [((r[0] or "").encode(), r[1], place(r)) for r in stored]
+        assert order == sorted(order) and order

@@ -399,6 +399,11 @@ def missing_fetches(spark: SparkSession, root: str) -> DataFrame:
     return fetches.missing_fetches(read_table(spark, root, "locations"), read_table(spark, root, "responses"))
 
 
+def plan_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """The day ranges to request so that no due day of an active location is missing."""
+    return fetches.plan_backfill(*(read_table(spark, root, t) for t in ("locations", "observations", "responses")))
+
+
 def export_daily_csv(spark: SparkSession, root: str) -> DataFrame:
     """Write the day's batch as header-less CSV (a new version) and return its lines."""
     batch = payloads.daily_batch(read_table(spark, root, "responses"))

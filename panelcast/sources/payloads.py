@@ -105,11 +105,11 @@ def flatten_daily_payloads(responses: DataFrame, keep: list[str] | None = None)
     )
 
 
-def latest_per_day(rows: DataFrame) -> DataFrame:
+def latest_per_day(rows: DataFrame, keep_fetch: bool = False) -> DataFrame:
     """One row per (location_id, date): the greatest fetched_at, ties to the greater response_id.
 
     One aggregate keyed by location and day; its partial step folds retries
-    and overlapping catch-up ranges before the shuffle.
+    and overlapping catch-up ranges before the shuffle. `keep_fetch` adds fetched_at.
     """
     dated = rows.where(F.col("date").isNotNull())
     payload = F.struct("city", *MEASURES)
@@ -121,6 +121,7 @@ def latest_per_day(rows: DataFrame) -> DataFrame:
         "date",
         *[F.col(f"_b.p.{m}").alias(m) for m in MEASURES],
         "location_id",
+        *([F.col("_b.fetched_at")] if keep_fetch else []),
     )
 
 

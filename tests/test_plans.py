@@ -18,7 +18,7 @@ LAZY = [
     if fn.__module__ == q.__name__ and list(inspect.signature(fn).parameters)[:2] == ["spark", "root"]
     and name not in {"quality_gate", "write_summaries", "refresh_analytics", "preprocess_history",
                      "export_daily_csv", "quarantine_landing_lines", "scale_features", "outlier_counts",
-                     "outlier_rows", "clip_outliers", "residual_outlier_counts", "missing_fetches", "dashboard_page",
+                     "outlier_rows", "clip_outliers", "residual_outlier_counts", "missing_fetches", "plan_backfill", "dashboard_page",
                      "observations", "current_history"}
 ]
 

@@ -21,6 +21,7 @@ from panelcast.operators import (
     coverage,
     features,
     fetches,
+    forecasts,
     outliers,
     quality,
     slices,
@@ -445,7 +446,7 @@ def preprocess_history(spark: SparkSession, root: str) -> DataFrame:
     processed = preprocess_plan.preprocess(observations(spark, root), read_table(spark, root, "locations"))
     refresh_plan.write_processed(processed, path)
     arrays = {c: vector_to_array(c) for c in ("features", "scaled_features")}
-    return tables.read_version(spark, path).withColumns(arrays).drop("city_vector")
+    return tables.read_version(spark, path).withColumns(arrays).drop("city_vector", "source_file", "loaded_at")
 
 
 def refresh_analytics(spark: SparkSession, root: str) -> DataFrame:
@@ -487,3 +488,16 @@ def rain_spells(spark: SparkSession, root: str) -> DataFrame:
 def revision_audit(spark: SparkSession, root: str) -> DataFrame:
     """Every revision of a stored day whose values changed, with what changed."""
     return spells.revision_audit(observations(spark, root))
+
+
+# Forecasts -------------------------------------------------------------------
+
+
+def forecast_daily_high(spark: SparkSession, root: str) -> DataFrame:
+    """Each location's high one day ahead, for the latest 30 days and the next."""
+    return forecasts.forecast_daily_high(current_history(spark, root, ["temperature_2m_max"]))
+
+
+def forecast_rain_chance(spark: SparkSession, root: str) -> DataFrame:
+    """Each location's chance of rain one day ahead, for the latest 30 days and the next."""
+    return forecasts.forecast_rain_chance(current_history(spark, root, ["rain_sum"]))

@@ -47,12 +47,17 @@ class WriteConflict(RuntimeError):
 
 @dataclass(frozen=True)
 class TableState:
-    """What the log says about a table: its live sub-folders and the last commit that replaced any, or the first one."""
+    """What the log says about a table.
+
+    `parts` are its live sub-folders, `version` and `note` those of the last commit that
+    replaced any (or the first one), `last_note` that of the last commit of any kind.
+    """
 
     parts: tuple[str, ...] = ()
     version: str | None = None
     note: str | None = None
     number: int = 0
+    last_note: str | None = None
 
 
 def table_path(root: str, name: str) -> str:
@@ -86,7 +91,7 @@ def table_state(spark: SparkSession, path: str) -> TableState:
 
 
 def _replay(log) -> TableState:
-    parts, version, note, number = [], None, None, 0
+    parts, version, note, number, last_note = [], None, None, 0, None
     for commit in sorted(log, key=lambda c: (c["number"], c["version"])):
         number = commit["number"]
         if not set(commit["replaces"]) <= set(parts):
@@ -94,7 +99,8 @@ def _replay(log) -> TableState:
         parts = [p for p in parts if p not in commit["replaces"]] + [commit["version"]]
         if commit["replaces"] or version is None:
             version, note = commit["version"], commit["note"]
-    return TableState(tuple(parts), version, note, number)
+        last_note = commit["note"]
+    return TableState(tuple(parts), version, note, number, last_note)
 
 
 def current_version(spark: SparkSession, path: str) -> str | None:

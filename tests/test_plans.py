@@ -19,6 +19,7 @@ LAZY = [
     and name not in {"quality_gate", "write_summaries", "refresh_analytics", "preprocess_history",
                      "export_daily_csv", "quarantine_landing_lines", "scale_features", "outlier_counts",
                      "outlier_rows", "clip_outliers", "residual_outlier_counts", "missing_fetches", "plan_backfill", "dashboard_page",
+                     "forecast_daily_high", "forecast_rain_chance",
                      "observations", "current_history"}
 ]
 

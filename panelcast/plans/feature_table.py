@@ -48,7 +48,7 @@ def rebuild_features(spark: SparkSession, history_path: str, path: str) -> None:
 
 
 def _covers(history: tables.TableState) -> str:
-    return json.dumps(history.parts)
+    return json.dumps(list(history.parts))
 
 
 def _recent_series(history: DataFrame, locations: DataFrame, month: str) -> DataFrame:
@@ -73,13 +73,13 @@ def refresh_features(spark: SparkSession, history_path: str, path: str) -> DataF
     """
     history, state = tables.table_state(spark, history_path), tables.table_state(spark, path)
     covered = set(json.loads(state.last_note or "[]"))
-    new = [part for part in history.parts if part not in covered]
+    new = history.only(lambda part: part not in covered)
     if not state.parts or not covered <= set(history.parts):
         rebuild_features(spark, history_path, path)
         before = read_features(spark, path, state) if state.parts else read_features(spark, path).limit(0)
         return _differences(before, read_features(spark, path))
-    rows = hist.read_history(spark, history_path, tables.TableState(parts=tuple(new))) if new else None
-    month = rows.where(F.col(hist.DAY_MONTH) != "undated").agg(F.min(hist.DAY_MONTH)).first()[0] if new else None
+    rows = hist.read_history(spark, history_path, new) if new.parts else None
+    month = rows.where(F.col(hist.DAY_MONTH) != "undated").agg(F.min(hist.DAY_MONTH)).first()[0] if new.parts else None
     if month is None:
         return _differences(read_features(spark, path, state).limit(0), read_features(spark, path, state).limit(0))
     locations = rows.select("location_id").distinct()
@@ -87,8 +87,8 @@ def refresh_features(spark: SparkSession, history_path: str, path: str) -> DataF
     touched = lambda df: df.where(F.date_format("date", "yyyy-MM") >= month)
     before = touched(read_features(spark, path, state)).join(locations, "location_id", "left_semi")
     changes = _differences(before, touched(_features(series))).withColumn("revision", F.lit(state.number + 1).cast("long"))
-    version = tables.append_to_version(changes.select(*KEYS, "features", "revision", "change"), path, note=_covers(history))
-    stored = tables.read_version(spark, path, state=tables.TableState(parts=(version,)))
+    added = tables.append_to_version(changes.select(*KEYS, "features", "revision", "change"), path, note=_covers(history))
+    stored = tables.read_version(spark, path, state=added)
     return stored.select(*KEYS, "change", "features")
 
 

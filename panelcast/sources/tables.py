@@ -1,14 +1,15 @@
 """Table access and a versioned layout that replaces and extends tables without deleting.
 
 A stored table is a folder with one sub-folder per write and a small log,
-`_versions`. A commit adds its sub-folder to the table and names those that it
-replaces: an append replaces none, a full write replaces all, and a rewrite
-replaces what it has read. Readers take the sub-folders that are live by the log,
-so they see whole commits only. A job that fails half way leaves the table as it
-was, and no run ever deletes files. Pruning is left to the operator of the storage.
+`_versions`. Its parts are these sub-folders or, if a write was partitioned, their
+partitions. A commit adds parts to the table and names those that it replaces: an
+append replaces none, a full write replaces all, and a rewrite replaces what it has
+read, down to single partitions. Readers take the parts that are live by the log, so
+they see whole commits only. A job that fails half way leaves the table as it was, and
+no run ever deletes files. Pruning is left to the operator of the storage.
 
 Writers need no lock. Rows appended while a table is being rewritten stay live,
-since the rewrite doesn't name them. If two rewrites replace the same sub-folder,
+since the rewrite doesn't name them. If two rewrites replace the same part,
 only the first in the log counts; the other raises WriteConflict and changes
 nothing. Whichever counts, each committed row stays in the table exactly once.
 """
@@ -16,8 +17,8 @@ nothing. Whichever counts, each committed row stays in the table exactly once.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
@@ -34,6 +35,7 @@ _LOG_SCHEMA = T.StructType(
         T.StructField("version", T.StringType()),
         # One more than the largest number that the writer saw: no clock decides the order.
         T.StructField("number", T.LongType()),
+        T.StructField("adds", T.ArrayType(T.StringType())),
         T.StructField("replaces", T.ArrayType(T.StringType())),
         T.StructField("committed_at", T.TimestampNTZType()),
         T.StructField("note", T.StringType()),
@@ -49,15 +51,21 @@ class WriteConflict(RuntimeError):
 class TableState:
     """What the log says about a table.
 
-    `parts` are its live sub-folders, `version` and `note` those of the last commit that
-    replaced any (or the first one), `last_note` that of the last commit of any kind.
+    `parts` are its live sub-folders or partitions, each with the note of its commit.
+    `version` and `note` are those of the last commit that replaced any (or the first
+    one), `last_note` that of the last commit of any kind. Commits in `void` came too late.
     """
 
-    parts: tuple[str, ...] = ()
+    parts: dict[str, str]
     version: str | None = None
     note: str | None = None
     number: int = 0
     last_note: str | None = None
+    void: frozenset[str] = frozenset()
+
+    def only(self, keep: Callable[[str], bool]) -> TableState:
+        """The same state with those parts that `keep` takes by name."""
+        return replace(self, parts={part: note for part, note in self.parts.items() if keep(part)})
 
 
 def table_path(root: str, name: str) -> str:
@@ -91,16 +99,17 @@ def table_state(spark: SparkSession, path: str) -> TableState:
 
 
 def _replay(log) -> TableState:
-    parts, version, note, number, last_note = [], None, None, 0, None
+    state, void = TableState({}), set()
     for commit in sorted(log, key=lambda c: (c["number"], c["version"])):
-        number = commit["number"]
-        if not set(commit["replaces"]) <= set(parts):
+        state = replace(state, number=commit["number"])
+        if not set(commit["replaces"]) <= state.parts.keys():
+            void.add(commit["version"])
             continue
-        parts = [p for p in parts if p not in commit["replaces"]] + [commit["version"]]
-        if commit["replaces"] or version is None:
-            version, note = commit["version"], commit["note"]
-        last_note = commit["note"]
-    return TableState(tuple(parts), version, note, number, last_note)
+        state = state.only(lambda part: part not in commit["replaces"])
+        state = replace(state, parts=state.parts | dict.fromkeys(commit["adds"], commit["note"]), last_note=commit["note"])
+        if commit["replaces"] or state.version is None:
+            state = replace(state, version=commit["version"], note=commit["note"])
+    return replace(state, void=frozenset(void))
 
 
 def current_version(spark: SparkSession, path: str) -> str | None:
@@ -117,21 +126,27 @@ def version_path(path: str, version: str) -> str:
     return f"{path.rstrip('/')}/version={version}"
 
 
-def commit_version(spark: SparkSession, path: str, version: str, replaces: Iterable[str] = (), note: str = "") -> None:
-    """Add the written sub-folder `version` to the table in place of `replaces`: one tiny append to the log."""
+def commit_version(
+    spark: SparkSession, path: str, version: str, replaces: Iterable[str] = (), note: str = "", adds: Iterable[str] | None = None
+) -> None:
+    """Put the written parts (by default the sub-folder `version`) in place of `replaces`: one tiny append to the log."""
     stamp, number = datetime.now(timezone.utc).replace(tzinfo=None), table_state(spark, path).number + 1
-    spark.createDataFrame([(version, number, list(replaces), stamp, note)], _LOG_SCHEMA).coalesce(1).write.mode(
-        "append"
-    ).parquet(f"{path.rstrip('/')}/{LOG}")
-    if replaces and version not in table_state(spark, path).parts:
+    row = (version, number, [version] if adds is None else list(adds), list(replaces), stamp, note)
+    spark.createDataFrame([row], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/{LOG}")
+    if replaces and version in table_state(spark, path).void:
         raise WriteConflict(f"{path} was rewritten by another job; {version} is not part of it")
 
 
-def _write_part(df: DataFrame, path: str, version: str, partition_by: list[str] | None) -> None:
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(version_path(path, version))
+def _write_parts(df: DataFrame, path: str, version: str, partition_by: str | None) -> list[str]:
+    """Write the sub-folder `version`; returns the parts that it holds."""
+    folder, writer = version_path(path, version), df.write.mode("errorifexists")
+    if partition_by is None:
+        writer.parquet(folder)
+        return [version]
+    writer.partitionBy(partition_by).parquet(folder)
+    # Only names of partitions are read.
+    values = df.sparkSession.read.schema(df.schema).parquet(folder).select(partition_by).distinct().collect()
+    return sorted(f"{version}/{partition_by}={value[0]}" for value in values)
 
 
 def write_version(
@@ -139,7 +154,7 @@ def write_version(
     path: str,
     version: str | None = None,
     note: str = "",
-    partition_by: list[str] | None = None,
+    partition_by: str | None = None,
     replaces: Iterable[str] | None = None,
 ) -> str:
     """Write `df` in place of the table's content and commit it; returns its version.
@@ -150,30 +165,31 @@ def write_version(
     """
     spark, version = df.sparkSession, version or new_version_id()
     replaces = table_state(spark, path).parts if replaces is None else replaces
-    _write_part(df, path, version, partition_by)
-    commit_version(spark, path, version, replaces, note)
+    commit_version(spark, path, version, replaces, note, _write_parts(df, path, version, partition_by))
     return version
 
 
 def read_version(
     spark: SparkSession, path: str, schema: T.StructType | None = None, state: TableState | None = None
 ) -> DataFrame:
-    """Read the table at `path` as of now, or as of `state`."""
-    state = state or table_state(spark, path)
-    if not state.parts:
-        raise FileNotFoundError(f"no committed version under {path}")
+    """Read the table at `path` as of now, or the parts of `state`; without any, there are no rows of `schema`."""
+    found = state or table_state(spark, path)
+    if not found.parts:
+        if schema is None or (state is None and found.version is None):
+            raise FileNotFoundError(f"no committed version under {path}")
+        return spark.createDataFrame([], schema)
     reader = spark.read if schema is None else spark.read.schema(schema)
     # With the table as base path, each sub-folder's name is a partition value, which is no part of the rows.
-    stored = reader.option("basePath", path).parquet(*(version_path(path, part) for part in state.parts))
+    stored = reader.option("basePath", path).parquet(*(version_path(path, part) for part in found.parts))
     return stored.drop("version")
 
 
-def append_to_version(df: DataFrame, path: str, partition_by: list[str] | None = None, note: str = "append") -> str:
-    """Add the rows of `df` to the table at `path`, also while another job rewrites it; returns their version."""
+def append_to_version(df: DataFrame, path: str, partition_by: str | None = None, note: str = "append") -> TableState:
+    """Add the rows of `df` to the table at `path`, also while another job rewrites it; returns what was added."""
     version = new_version_id()
-    _write_part(df, path, version, partition_by)
-    commit_version(df.sparkSession, path, version, note=note)
-    return version
+    adds = _write_parts(df, path, version, partition_by)
+    commit_version(df.sparkSession, path, version, note=note, adds=adds)
+    return TableState(dict.fromkeys(adds, note))
 
 
 def read_raw_csv(

@@ -6,11 +6,13 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from panelcast.operators.history import read_history, write_history
+from panelcast.schema import INTEGER_MEASURES, MEASURES
 from panelcast.sources import tables
 from panelcast.streaming.landing_stream import start_landing_stream
-from panelcast.streaming.response_stream import compact_rows, read_latest_rows, start_response_stream
+from panelcast.streaming.response_stream import merge_latest, read_latest_rows, start_response_stream
 from tests.rows import history, obs
 
 LINE = "Gababa,{day},30.3,17.4,31.4,18.1,12.5,12.5,63,6.9,{gust},180,{loc}"
@@ -72,6 +74,26 @@ def test_response_stream_keeps_latest_fetch(spark, tmp_path):
         start_response_stream(spark, folder, **run).awaitTermination()
     got = read_latest_rows(spark, run["rows_path"]).collect()
     assert [(r["date"], r["temperature_2m_max"]) for r in got] == [(dt.date(2026, 8, 1), 25.0)]
-    compact_rows(spark, run["rows_path"])
-    assert read_latest_rows(spark, run["rows_path"]).collect() == got
+    # The earlier fetch is gone from the table, not only from what readers make of it.
     assert tables.read_version(spark, run["rows_path"]).count() == 1
+
+
+def test_a_merge_rewrites_only_the_months_it_touches(spark, tmp_path):
+    path = str(tmp_path / "rows")
+
+    def merge(*rows):
+        """(response_id, day, high) of location 1; fetched in the order of ids."""
+        full = [(rid, 1, "A", dt.datetime(2026, 9, 1, rid), dt.date.fromisoformat(day), high, *[1.0] * 9) for rid, day, high in rows]
+        columns = "response_id long, location_id long, city string, fetched_at timestamp_ntz, date date, " + ", ".join(
+            f"{m} double" for m in MEASURES)
+        typed = spark.createDataFrame(full, columns).withColumns({m: F.col(m).cast("int") for m in INTEGER_MEASURES})
+        merge_latest(typed, path)
+
+    merge((1, "2026-07-31", 10.0), (2, "2026-08-01", 11.0), (3, "2026-08-02", 12.0))
+    july = [p for p in tables.table_state(spark, path).parts if "2026-07" in p]
+    merge((5, "2026-08-01", 15.0), (0, "2026-08-02", 9.0), (4, "2026-09-01", 14.0))
+    merge((5, "2026-08-01", 15.0))
+    assert [p for p in tables.table_state(spark, path).parts if "2026-07" in p] == july
+    found = {str(r["date"]): r["temperature_2m_max"] for r in read_latest_rows(spark, path).collect()}
+    assert found == {"2026-07-31": 10.0, "2026-08-01": 15.0, "2026-08-02": 12.0, "2026-09-01": 14.0}
+    assert tables.read_version(spark, path).count() == 4

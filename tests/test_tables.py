@@ -7,7 +7,7 @@ from panelcast.operators import history as hist
 from panelcast.operators.current import current_rows
 from panelcast.plans import ingest
 from panelcast.sources import tables
-from tests.rows import history, landing, obs
+from tests.rows import T0, history, landing, obs
 
 LINE = "A,{day},20,10,20,10,0,0,1,5,10,90,1"
 
@@ -40,7 +40,7 @@ def test_second_of_two_rewrites_changes_nothing(spark, tmp_path):
 
 
 def test_log_order_decides_whichever_commit_arrives_first():
-    commit = lambda version, number, *replaces: {"version": version, "number": number, "replaces": list(replaces), "note": version}
+    commit = lambda version, number, *replaces: {"version": version, "number": number, "adds": [version], "replaces": list(replaces), "note": version}
     log = [commit("a", 1), commit("b", 2), commit("x", 3, "a", "b"), commit("c", 3), commit("y", 4, "a"), commit("z", 5, "x")]
     for order in (log, log[::-1]):
         state = tables._replay(order)
@@ -69,3 +69,20 @@ def test_days_landed_during_dedupe_are_kept_once(spark, tmp_path, monkeypatch):
     merged = ingest.dedupe(spark, path)
     assert sorted(str(r["date"]) for r in merged.collect()) == ["2024-01-01", "2024-01-02", "2024-01-03"]
     assert ingest.append_landed_lines(landing(spark, [LINE.format(day="2024-01-03")]), path, quarantine).count() == 0
+    cleaned = set(tables.table_state(spark, path).parts)
+    hist.append_history(history(spark, [obs(date="2024-02-01"), obs(date="2024-01-01", loaded=T0.replace(year=2025), tmax=5.0)]), path)
+    merged = {str(r["date"]): r["temperature_2m_max"] for r in ingest.dedupe(spark, path).collect()}
+    assert merged["2024-01-01"] == 5.0 and len(merged) == 4
+    again = tables.table_state(spark, path)
+    ingest.dedupe(spark, path)
+    assert tables.table_state(spark, path) == again and not cleaned & set(again.parts)
+
+
+def test_dedupe_leaves_clean_months_alone(spark, tmp_path):
+    path = str(tmp_path / "history")
+    hist.write_history(history(spark, [obs(date="2024-01-01"), obs(date="2024-02-01"), obs(date="bad")]), path)
+    assert ingest.dedupe(spark, path).count() == 2
+    january = {p for p in tables.table_state(spark, path).parts if "2024-01" in p}
+    hist.append_history(history(spark, [obs(date="2024-02-01", tmax=9.0, loaded=T0.replace(year=2025)), obs(date=None)]), path)
+    assert {str(r["date"]): r["temperature_2m_max"] for r in ingest.dedupe(spark, path).collect()} == {"2024-01-01": 20.0, "2024-02-01": 9.0}
+    assert january <= set(tables.table_state(spark, path).parts)

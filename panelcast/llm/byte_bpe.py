@@ -27,6 +27,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: A match of the pattern never holds white space after other characters, so one can cut where white space begins.
 CUT = re.compile(r"(?<=\S)[ \n]")
 PART_CHARS = 200_000
+#: White space (as the pattern's \s) of a length that the pattern's look-ahead can't take; it is encoded apart.
+GAP = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,}")
+WHOLE = r"(?s).+"
 
 
 @lru_cache(maxsize=2)
@@ -45,8 +48,23 @@ def parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
         start = end
 
 
-def encode_text(encoding: tiktoken.Encoding, text: str | None) -> bytes:
-    return b"".join(encoding.encode_to_numpy(p, disallowed_special=()).astype("<u4").tobytes() for p in parts(text or ""))
+def stretches(text: str) -> Iterator[tuple[str, bool]]:
+    """`text` in parts to encode one by one, and whether a part is a single match of the pattern.
+
+    Very long white space is one match but for its last character, which goes with what follows.
+    """
+    start = 0
+    for gap in GAP.finditer(text):
+        yield from ((part, False) for part in parts(text[start : gap.start()]))
+        start = gap.end() - (gap.end() < len(text))
+        yield text[gap.start() : start], True
+    yield from ((part, False) for part in parts(text[start:]))
+
+
+def encode_text(encoding: tiktoken.Encoding, whole: tiktoken.Encoding, text: str | None) -> bytes:
+    """The packed ids of `text`; `whole` has the same ranks and doesn't split."""
+    ids = ((whole if single else encoding).encode_to_numpy(part, disallowed_special=()) for part, single in stretches(text or ""))
+    return b"".join(i.astype("<u4").tobytes() for i in ids)
 
 
 def encode(documents: DataFrame, rank_file: str, text: str = "text", ids: str = "ids", pattern: str = PATTERN) -> DataFrame:
@@ -58,9 +76,9 @@ def encode(documents: DataFrame, rank_file: str, text: str = "text", ids: str =
     ranks = documents.sparkSession.sparkContext.broadcast(Path(rank_file).read_bytes())
 
     def run(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = _encoding(ranks.value, pattern)
+        encoding, whole = _encoding(ranks.value, pattern), _encoding(ranks.value, WHOLE)
         for part in pieces(frames, text):
-            yield part.drop(columns=text).assign(**{ids: [encode_text(encoding, t) for t in part[text]]})
+            yield part.drop(columns=text).assign(**{ids: [encode_text(encoding, whole, t) for t in part[text]]})
 
     schema = documents.drop(text, ids).withColumn(ids, F.lit(b"")).schema
     return documents.select(*(c for c in documents.columns if c != ids or c == text)).mapInPandas(run, schema)

@@ -125,6 +125,20 @@ def test_long_texts_are_cut_where_the_split_pattern_cuts(rank_file):
         assert [i for p in parts for i in encoding.encode_ordinary(p)] == encoding.encode_ordinary(text)
 
 
+def test_very_long_white_space_gives_the_ids_of_the_pattern(spark, rank_file, monkeypatch):
+    with open(rank_file, "rb") as file:
+        ranks = file.read()
+    encoding, whole = (byte_bpe._encoding(ranks, p) for p in (byte_bpe.PATTERN, byte_bpe.WHOLE))
+    texts = ["ka" + " " * 40 + "kaban", "\n" * 30, " \t\u3000" * 20 + "\x1cka", "a" + "\n " * 9 + "\n9  ka" + " " * 12]
+    monkeypatch.setattr(byte_bpe, "GAP", byte_bpe.re.compile(byte_bpe.GAP.pattern.replace("50000", "5")))
+    for text in texts:
+        assert np.frombuffer(byte_bpe.encode_text(encoding, whole, text), "<u4").tolist() == encoding.encode_ordinary(text)
+    monkeypatch.undo()
+    long = [" " * 1_000_000, "ka" + " " * 1_000_000 + "ban"]
+    rows = byte_bpe.decode(byte_bpe.encode(_documents(spark, long), rank_file), rank_file).orderBy("doc_id").collect()
+    assert [bytes(r.decoded).decode() for r in rows] == long
+
+
 def test_bucket_lengths_have_the_least_padding():
     counts = np.array([3, 5, 0, 2, 9, 1, 0, 4, 2])
     padded = lambda ends: sum(c * min(e for e in ends if e >= n) for n, c in enumerate(counts) if n)

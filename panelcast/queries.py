@@ -18,6 +18,7 @@ from panelcast.functions.seasons import season_of
 from panelcast.operators import (
     anomalies,
     cleaning,
+    climate,
     coverage,
     features,
     fetches,
@@ -490,6 +491,16 @@ def revision_audit(spark: SparkSession, root: str) -> DataFrame:
     return spells.revision_audit(observations(spark, root))
 
 
+def heat_waves(spark: SparkSession, root: str) -> DataFrame:
+    """Every run of days that are unusually hot for their place and time of year."""
+    return climate.heat_waves(current_history(spark, root, ["temperature_2m_max"]))
+
+
+def climate_trends(spark: SparkSession, root: str) -> DataFrame:
+    """How each location's highs, lows and rain changed over the years."""
+    return climate.climate_trends(current_history(spark, root, ["temperature_2m_max", "temperature_2m_min", "rain_sum"]))
+
+
 # Forecasts -------------------------------------------------------------------
 
 

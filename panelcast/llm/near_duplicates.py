@@ -12,9 +12,9 @@ registers of a union are the larger ones of the two, so sketches merge.
 3. Each class is compared with the most central one it shares a bucket with. Then
    only buckets whose members are still in several components need more: there,
    members of different components are compared if they have one of their rarest
-   shingles in common, as all sets that are similar enough do. Edited copies
-   just below the threshold differ in those, so a large family of them does not
-   lead to all its pairs. Sets also differ in at least as many shingles as their
+   shingles in common, as all sets that are similar enough do. How many of them
+   count depends on the sizes of both. Edited copies just below the threshold
+   differ in those, so a large family of them does not lead to all its pairs. Sets also differ in at least as many shingles as their
    parities differ in cells, which rules out more. No pair that shares a bucket
    is left undecided, and large groups of copies cost one comparison for each
    member.
@@ -26,11 +26,12 @@ Sets hold 64-bit hashes of shingles.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.components import components
@@ -44,6 +45,8 @@ BASE, RATE, TOP = 1.001, 20.0, 2**16 - 1
 MARGIN = 5.0
 #: Shingles fall into so many cells; a set's parity says of each cell whether it holds an odd number of them.
 CELLS = 1024
+#: Natural log of the ratio between the size classes that sets are told apart by.
+SIZE_STEP = 0.03
 
 _FACTORS = scramble(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -152,19 +155,47 @@ def _shingles(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return materialize(docs.join(ids, "id", "left_semi").mapInPandas(run, "node long, shingles array<long>, parity array<long>"), "shingles")
 
 
-def _rarest(sets: DataFrame, percent: int) -> DataFrame:
-    """node, n (set size), and the rarest shingles of each of `sets`: `short` and `long`, without those that no other set has.
+def _needed(n: Column, m: Column, percent: int) -> Column:
+    """How many shingles two sets of n and m have in common at least if they share `percent` of their union."""
+    return F.ceil(percent * (n + m) / (100 + percent) - 1e-9)
 
-    With shingles in one order for all sets, two sets that share `percent` of
-    their union have a shingle in common that is among the first few of both:
-    in `short` of the smaller set and in `long` of the larger one.
+
+def _ordered(sets: DataFrame, percent: int) -> DataFrame:
+    """node, n (set size), lone and rarest of each of `sets`.
+
+    With shingles in one order for all sets, rarest first, `lone` is the number
+    of those that no other set has, and `rarest` holds the next ones, as far as
+    `_prefixes` may need them.
     """
     each = sets.select("node", F.explode("shingles").alias("shingle"))
     held = each.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
     ordered = each.join(held, "shingle").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("sets", "shingle"))).alias("ordered"))
-    rows = sets.select("node", F.size("shingles").cast("long").alias("n")).join(ordered, "node")
-    first = lambda parts: F.expr(f"slice(ordered.shingle, 1, int(greatest(0, n * {100 - percent} div {parts} + 1 - n + size(ordered))))")
-    return rows.select("node", "n", first(100 + percent).alias("short"), first(100).alias("long"))
+    rows = sets.select("node", F.size("shingles").cast("long").alias("n")).join(ordered, "node").withColumn("lone", F.col("n") - F.size("ordered"))
+    most = F.expr(f"int(greatest(0, n * {100 - percent} div 100 + 1 - lone))")
+    return rows.select("node", "n", "lone", F.slice("ordered.shingle", F.lit(1), most).alias("rarest"))
+
+
+def _prefixes(members: DataFrame, percent: int) -> DataFrame:
+    """One row for each member, size class that a partner in its bucket may have, and shingle that they may meet in.
+
+    Two sets of known sizes that are similar enough have a shingle in common
+    among the first few of both, and those are fewer the closer the sizes are.
+    So members meet by the size classes of both: a copy that differs from the
+    original in too many shingles has only its own changes among its first ones,
+    and meets nobody there, however many copies share its bucket.
+    """
+    members = members.withColumn("of_size", F.floor(F.log("n") / SIZE_STEP))
+    sizes = members.groupBy("bucket", "of_size").agg(F.min("n").alias("least"))
+    sizes = sizes.groupBy("bucket").agg(F.collect_list(F.struct("of_size", "least")).alias("sizes"))
+    # The largest set of a class is less than a step above the smallest one.
+    reach = -math.log(percent / 100) + SIZE_STEP
+    near = F.filter("sizes", lambda s: F.abs(F.log(s["least"]) - F.log("n")) <= reach)
+    rows = members.join(sizes, "bucket").select(*members.columns, F.explode(near).alias("partner"))
+    first = F.greatest(F.lit(0), F.col("n") + 1 - _needed(F.col("n"), F.col("partner.least"), percent) - F.col("lone")).cast("int")
+    return rows.select(
+        "bucket", F.least("of_size", "partner.of_size").alias("small"), F.greatest("of_size", "partner.of_size").alias("big"),
+        F.explode(F.slice("rarest", F.lit(1), first)).alias("shingle"), "class", "component", "largest",
+    )
 
 
 def _close(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -223,14 +254,12 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
     mixed = counts.groupBy("bucket").agg(F.max_by("component", F.struct("size", "component")).alias("largest"), F.count("*").alias("parts"))
     members = materialize(members.join(mixed.where("parts > 1").drop("parts"), "bucket"), "members")
 
-    rare = materialize(_rarest(sets.join(members.select(F.col("class").alias("node")).distinct(), "node", "left_semi"), percent), "rare")
-    side = lambda rows, name, prefix: rows.join(rare.withColumnRenamed("node", "class"), "class").select(
-        "bucket", F.explode(prefix).alias("shingle"), F.col("class").alias(name), F.col("n").alias(f"n_{name}"), F.col("component").alias(f"of_{name}")
-    )
-    others, rest = members.where("component <> largest"), members.where("component = largest")
-    pairs = [side(x, "small", "short").join(side(y, "big", "long"), ["bucket", "shingle"]) for x, y in ((others, members), (rest, others))]
-    pairs = pairs[0].unionByName(pairs[1]).where("of_small <> of_big and n_small <= n_big")
-    pairs = materialize(pairs.select(F.greatest("small", "big").alias("node"), F.least("small", "big").alias("low")).distinct(), "pairs")
+    rare = _ordered(sets.join(members.select(F.col("class").alias("node")).distinct(), "node", "left_semi"), percent)
+    prefixes = materialize(_prefixes(members.join(rare.withColumnRenamed("node", "class"), "class"), percent), "prefixes")
+    meet = ["bucket", "small", "big", "shingle"]
+    others = prefixes.where("component <> largest").drop("largest").withColumnsRenamed({"class": "other", "component": "of_other"})
+    pairs = others.join(prefixes, meet).where("component <> of_other and (component = largest or class < other)")
+    pairs = materialize(pairs.select(F.greatest("class", "other").alias("node"), F.least("class", "other").alias("low")).distinct(), "pairs")
     pairs = _close(pairs, sets, percent)
     more = _confirmed(_likely(pairs, classes, percent / 100), sets, percent)
     groups = components(links.unionByName(more))

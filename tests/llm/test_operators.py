@@ -5,7 +5,7 @@ import math
 import os
 import random
 from collections import Counter
-from itertools import combinations, permutations
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -361,8 +361,11 @@ def test_sets_that_share_enough_meet_in_their_rarest_shingles(spark):
     chance = random.Random(7)
     sets = [chance.sample(range(24), chance.randrange(14, 24)) for _ in range(120)]
     rows = spark.createDataFrame(list(enumerate(sets)), "node long, shingles array<long>")
-    first = {r.node: r for r in near_duplicates._rarest(rows, 85).collect()}
-    for a, b in permutations(range(len(sets)), 2):
+    members = near_duplicates._ordered(rows, 85).selectExpr("*", "1 as bucket", "node as class", "node as component", "0 as largest").drop("node")
+    met = {k: set() for k in range(len(sets))}
+    for r in near_duplicates._prefixes(members, 85).collect():
+        met[r["class"]].add((r.small, r.big, r.shingle))
+    for a, b in combinations(range(len(sets)), 2):
         shared = len({*sets[a]} & {*sets[b]})
-        if len(sets[a]) <= len(sets[b]) and 100 * shared >= 85 * (len(sets[a]) + len(sets[b]) - shared):
-            assert {*first[a].short} & {*first[b].long}
+        if 100 * shared >= 85 * (len(sets[a]) + len(sets[b]) - shared):
+            assert met[a] & met[b]

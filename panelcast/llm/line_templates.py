@@ -2,20 +2,23 @@
 
 A line is a list of fields, split at white space. Every field with a digit is
 variable. The tree sorts lines by their number of fields, then by their leading
-fields. Where lines of a leaf mostly agree on a field, it is part of the leaf's
-template; other fields are variable. A line that agrees with most of the
-template belongs to it, so "Posted by Ana on Monday" and "Posted by Ben on
-Friday" are one template. Lines that don't fit their leaf's template are
-compared whole, with only digits variable.
+fields. The fields behind those are cut into branches (one for each field, if
+the line is short). Where lines of a leaf mostly agree on a branch, it is part
+of the leaf's template; other branches are variable. A line that agrees with
+most of the template belongs to it, so "This was posted by Ana for our readers"
+and "This was posted by Ben for our readers" are one template.
 
 A leaf can hold more templates than that one, however many other lines share it.
-Below it, the rest of a line is cut into branches, and lines that agree on all
-but a few branches have a path in common. A path counts by its number of
-documents alone.
+Lines that agree on all but a few parts of their branches have a path in common,
+and a path counts by its number of documents alone.
+
+Ordinary sentences agree on a few words too, the more often the more documents
+there are. So a template with variable words counts only if it lies in more
+documents than chance explains: one in ten for each word that is fixed, in a
+corpus of ten million documents or as many more as there are.
 
 Everything is a built-in expression. Texts are not shuffled until the end: the
-tree works on hashes, and on the fields of lines whose leaf lies in enough
-documents.
+tree works on hashes.
 """
 
 from __future__ import annotations
@@ -29,112 +32,148 @@ VARIABLE = "<*>"
 #: A field that holds a digit. Matches start at fields only, so long fields take linear time.
 WITH_DIGIT = r"(?<!\S)[^\s\d]*+\d\S*+"
 LEADING = 2
-#: Share of a leaf's lines that must agree on a field of its template.
+#: Share of a leaf's lines that must agree on a branch of its template.
 AGREE = 0.5
-#: Share of a line's fields that must agree with the template.
-FIT = 0.7
+#: Share of a line's branches that must agree with the template.
+FIT = 0.6
 #: Lines of so many fields don't repeat by chance, so two documents are enough.
 LONG = 20
-#: Branches that the fields behind the leading ones are cut into, and how many of them a path leaves out at most.
-BRANCHES, LEFT_OUT = 8, 2
+#: Branches that the fields behind the leading ones are cut into; parts that paths are made of, and how many of them a path leaves out at most.
+BRANCHES, PARTS, LEFT_OUT = 16, 8, 2
+#: Documents that chance is reckoned for, beside those given.
+AT_EASE = 10_000_000
 #: Leaves fall into so many cells. The cells in use are small enough for every task to hold.
-CELLS = 2**18
+CELLS = 2**20
+
+
+def _enough(n: Column, at_least: int) -> Column:
+    """How many documents make a line of n fields a recurring one."""
+    return F.when(n >= LONG, min(at_least, 2)).otherwise(at_least)
+
 
+def _beyond_chance(n: Column, fixed: Column, at_least: int, documents: int) -> Column:
+    """How many of `documents` must hold a template of n fields, `fixed` of which don't vary."""
+    return F.greatest(_enough(n, at_least), (documents + AT_EASE) / F.pow(F.lit(10.0), fixed))
 
-def _enough(documents: str, n: str, at_least: int) -> Column:
-    """Whether so many documents make a line of n fields a recurring one."""
-    return F.col(documents) >= F.when(F.col(n) >= LONG, min(at_least, 2)).otherwise(at_least)
+
+def _cut(i: Column, of: Column, parts: Column) -> Column:
+    """Where the i-th of so many parts of a list starts."""
+    return F.floor(i * of / parts).cast("int")
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """row, id, at (line number), n (fields) and key (template with only digits variable) of each line, and its leaf and fields if it is long enough for the tree."""
+    """row, id, at (line number), n (fields) and key (template with only digits variable) of each line.
+
+    Lines that are long enough for the tree also have their leaf, the hashes of
+    their branches and their number of words, which are fields without a digit.
+    """
     lines = documents.select("row", "id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
     fields = F.split(F.regexp_replace(F.trim(F.regexp_replace("line", r"\s++", " ")), WITH_DIGIT, VARIABLE), " ")
-    lines = lines.select("row", "id", "at", fields.alias("fields")).withColumn("n", F.size("fields"))
-    written = F.col("fields") != F.array(F.lit(""))
-    leaf = F.when(written & (F.col("n") >= LEADING + 2), F.xxhash64("n", F.slice("fields", 1, LEADING)))
+    lines = lines.select("row", "id", "at", fields.alias("fields")).where(F.col("fields") != F.array(F.lit(""))).withColumn("n", F.size("fields"))
+    rest = F.col("n") - LEADING
+    count = F.least(rest, F.lit(BRANCHES))
+    branch = lambda i: F.hash(F.slice("fields", _cut(i, rest, count) + LEADING + 1, _cut(i + 1, rest, count) - _cut(i, rest, count)))
+    in_tree = lambda x: F.when(F.col("n") >= LEADING + 2, x)
     return lines.select(
-        "row", "id", "at", "n", F.when(written, F.xxhash64("n", "fields")).alias("key"), leaf.alias("leaf"), F.when(leaf.isNotNull(), F.col("fields")).alias("fields")
+        "row", "id", "at", "n", F.xxhash64("n", "fields").alias("key"),
+        in_tree(F.xxhash64("n", F.slice("fields", 1, LEADING))).alias("leaf"),
+        in_tree(F.transform(F.sequence(F.lit(0), count - 1), branch)).alias("branches"),
+        in_tree(F.size(F.array_remove("fields", VARIABLE))).alias("words"),
     )
 
 
-def _in_common_leaves(lines: DataFrame, at_least: int) -> DataFrame:
-    """The lines of leaves that lie in enough documents, with the number of `lines` of the leaf.
+def _in_common_leaves(lines: DataFrame, at_least: int, documents: int) -> DataFrame:
+    """The lines of leaves that lie in enough documents, with the number of lines of the leaf as `in_leaf`.
 
     Leaves whose lines are all the same are left out, as comparing whole lines finds those.
     """
     leaves = lines.where("leaf is not null").groupBy("leaf", "n", "row").agg(F.count("*").alias("lines"), F.min("key").alias("low"), F.max("key").alias("high"))
-    leaves = leaves.groupBy("leaf", "n").agg(F.sum("lines").alias("lines"), F.count("*").alias("documents"), F.min("low").alias("low"), F.max("high").alias("high"))
-    leaves = materialize(leaves.where(_enough("documents", "n", at_least) & (F.col("low") != F.col("high"))).select("leaf", "lines"), "leaves")
-    # Most lines stop at the cells, before their fields are shuffled.
-    cell = F.pmod("leaf", F.lit(CELLS))
+    leaves = leaves.groupBy("leaf", "n").agg(F.sum("lines").alias("in_leaf"), F.count("*").alias("documents"), F.min("low").alias("low"), F.max("high").alias("high"))
+    enough = F.col("documents") >= _beyond_chance(F.col("n"), F.col("n") - 1, at_least, documents)
+    leaves = materialize(leaves.where(enough & (F.col("low") != F.col("high"))).select("leaf", "in_leaf"), "leaves")
+    # Most lines stop at the cells, before they are shuffled.
+    cell = F.pmod("leaf", F.lit(CELLS)).cast("int")
     near = lines.withColumn("cell", cell).join(F.broadcast(leaves.select(cell.alias("cell")).distinct()), "cell", "left_semi")
-    return near.drop("cell").join(leaves, "leaf")
-
-
-def _templates(lines: DataFrame) -> DataFrame:
-    """leaf and template (a field or NULL for each position) of the leaves of `lines`."""
-    fields = lines.select("leaf", "lines", F.posexplode("fields").alias("position", "field"))
-    common = fields.groupBy("leaf", "position", "field").agg(F.count("*").alias("found"), F.first("lines").alias("lines"))
-    common = common.groupBy("leaf", "position").agg(F.max_by(F.struct("found", "lines", "field"), F.struct("found", "field")).alias("x"))
-    field = F.when(F.col("x.found") >= AGREE * F.col("x.lines"), F.col("x.field"))
-    ordered = F.array_sort(F.collect_list(F.struct("position", field.alias("field"))))
-    return common.groupBy("leaf").agg(ordered["field"].alias("template"))
-
-
-def _paths(lines: DataFrame) -> DataFrame:
-    """row, id, at, n and key of each path that the lines of common leaves take."""
-    rest = F.col("n") - LEADING
-    branches = F.least(rest, F.lit(BRANCHES))
-    cut = lambda i: F.floor(i * rest / branches).cast("int")
-    branch = lambda i: F.xxhash64(i, F.slice("fields", cut(i) + LEADING + 1, cut(i + 1) - cut(i)))
-    left_out = F.least(F.floor((1 - FIT) * F.col("n") + 1e-9), F.lit(LEFT_OUT)).cast("int")
-    lines = lines.select("row", "id", "at", "n", "leaf", left_out.alias("left_out"), F.transform(F.sequence(F.lit(0), branches - 1), branch).alias("branches"))
-    # Each bit of `without` stands for a branch that the path leaves out.
-    ways = lines.sparkSession.range(1, 2**BRANCHES, 1, 1).select(F.col("id").alias("without"), F.bit_count("id").alias("left_out")).where(F.col("left_out") <= LEFT_OUT)
-    paths = lines.join(F.broadcast(ways), "left_out").where(F.col("without") < F.pow(F.lit(2), F.size("branches")))
-    kept = [F.when(F.col("without").bitwiseAND(1 << i) == 0, F.get("branches", F.lit(i))) for i in range(BRANCHES)]
-    return paths.select("row", "id", "at", "n", F.xxhash64("leaf", "without", *kept).alias("key"))
-
-
-def _said_before(keyed: DataFrame, at_least: int) -> DataFrame:
-    """row and at of all lines but the first of each key that lies in enough documents."""
+    return near.drop("cell", "key").join(leaves, "leaf")
+
+
+def _in_templates(lines: DataFrame, at_least: int, documents: int) -> DataFrame:
+    """row, id, at, key and needed (documents) of the lines that belong to their leaf's template."""
+    branches = lines.select("leaf", "in_leaf", F.posexplode("branches").alias("position", "branch"))
+    common = branches.groupBy("leaf", "in_leaf", "position", "branch").agg(F.count("*").alias("found")).where(F.col("found") >= AGREE * F.col("in_leaf"))
+    # Two branches can each have half of the lines.
+    common = common.groupBy("leaf", "position").agg(F.max_by("branch", F.struct("found", "branch")).alias("branch"))
+    template = common.groupBy("leaf").agg(F.map_from_entries(F.collect_list(F.struct("position", "branch"))).alias("template"))
+    count = F.size("branches")
+    own = F.transform("branches", lambda b, i: F.coalesce(F.col("template")[i] == b, F.lit(False)))
+    fits = lines.join(template, "leaf").withColumn("agrees", F.size(F.filter(own, lambda same: same)))
+    # Words of the branches that the template leaves open are not fixed.
+    open_words = F.ceil((count - F.size("template")) * (F.col("n") - LEADING) / count)
+    needed = _beyond_chance(F.col("n"), F.col("words") - open_words, at_least, documents)
+    return fits.where(F.col("agrees") >= FIT * count).select("row", "id", "at", F.xxhash64("leaf", F.lit(VARIABLE)).alias("key"), needed.alias("needed"))
+
+
+def _on_paths(lines: DataFrame, at_least: int, documents: int) -> DataFrame:
+    """row, id, at, key and needed (documents) of each path that lines take and may share with another document."""
+    count = F.size("branches")
+    parts = F.least(count, F.lit(PARTS))
+    part = lambda i: F.xxhash64(i, F.slice("branches", _cut(i, count, parts) + 1, _cut(i + 1, count, parts) - _cut(i, count, parts)))
+    left_out = F.least(F.floor(0.3 * F.col("n") + 1e-9), F.lit(LEFT_OUT)).cast("int")
+    lines = lines.select("row", "id", "at", "n", "words", "leaf", left_out.alias("left_out"), F.transform(F.sequence(F.lit(0), parts - 1), part).alias("parts"))
+
+    # Of one group of parts more than a path leaves out, one is whole. So lines that share no group share no path.
+    groups, size = F.col("left_out") + 1, F.size("parts")
+    group = lambda i: F.xxhash64("leaf", i, F.slice("parts", _cut(i, size, groups) + 1, _cut(i + 1, size, groups) - _cut(i, size, groups)))
+    grouped = lines.select("row", "at", F.explode(F.transform(F.sequence(F.lit(0), "left_out"), group)).alias("group"))
+    shared = grouped.groupBy("group").agg(F.min("row").alias("low"), F.max("row").alias("high")).where("low <> high").select("group")
+    lines = lines.join(grouped.join(shared, "group").select("row", "at").distinct(), ["row", "at"])
+
+    # Each bit of `without` stands for a part that the path leaves out.
+    ways = lines.sparkSession.range(1, 2**PARTS, 1, 1).select(F.col("id").alias("without"), F.bit_count("id").alias("left_out")).where(F.col("left_out") <= LEFT_OUT)
+    paths = lines.join(F.broadcast(ways), "left_out").where(F.col("without") < F.pow(F.lit(2), F.size("parts")))
+    kept = [F.when(F.col("without").bitwiseAND(1 << i) == 0, F.get("parts", F.lit(i))) for i in range(PARTS)]
+    open_words = F.ceil(F.col("left_out") * (F.col("n") - LEADING) / F.size("parts"))
+    needed = _beyond_chance(F.col("n"), F.col("words") - open_words, at_least, documents)
+    return paths.select("row", "id", "at", F.xxhash64("leaf", "without", *kept).alias("key"), needed.alias("needed"))
+
+
+def _said_before(keyed: DataFrame) -> DataFrame:
+    """row and at of all lines but the first of each key that lies in as many documents as needed."""
     place = F.struct("id", "row", "at")
-    found = keyed.where("key is not null").groupBy("key", "n", "row").agg(F.min(place).alias("first"))
-    found = found.groupBy("key", "n").agg(F.min("first").alias("first"), F.count("*").alias("documents")).where(_enough("documents", "n", at_least)).drop("n")
+    found = keyed.groupBy("key", "row").agg(F.min(place).alias("first"), F.max("needed").alias("needed"))
+    found = found.groupBy("key").agg(F.min("first").alias("first"), F.count("*").alias("documents"), F.max("needed").alias("needed"))
+    found = found.where("documents >= needed").select("key", "first")
     return keyed.join(found, "key").where(~place.eqNullSafe(F.col("first"))).select("row", "at")
 
 
 def recurring_lines(documents: DataFrame, at_least: int = 3) -> DataFrame:
-    """row and dropped (a flag for each line) of the rows of `documents`(row, id, text) with lines to drop."""
+    """row and dropped (line numbers, from 0) of the rows of `documents`(row, id, text) with lines to drop."""
     lines = materialize(_lines(documents), "lines")
-    common = materialize(_in_common_leaves(lines, at_least), "common_leaves")
-    agrees = F.size(F.filter(F.zip_with("fields", "template", lambda a, b: a == b), lambda same: same))
-    tree = common.join(_templates(common), "leaf").where(agrees >= FIT * F.size("fields"))
-    tree = tree.select("row", "at", F.xxhash64("leaf", F.lit(VARIABLE)).alias("tree")).distinct()
-    keyed = lines.select("row", "id", "at", "n", "key").join(tree, ["row", "at"], "left")
-    keyed = materialize(keyed.select("row", "id", "at", "n", F.coalesce("tree", "key").alias("key")), "keys")
-    again = _said_before(keyed, at_least).unionByName(_said_before(_paths(common), at_least)).distinct().withColumn("again", F.lit(True))
-    again = materialize(again, "again")
-    rows = again.select("row").distinct()
-    flags = keyed.join(rows, "row", "left_semi").select("row", "at").distinct().join(again, ["row", "at"], "left")
-    flags = flags.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("at", F.coalesce("again", F.lit(False)).alias("again")))).alias("x"))
-    return flags.select("row", F.col("x.again").alias("dropped"))
+    count = documents.count()
+    common = materialize(_in_common_leaves(lines, at_least, count), "common_leaves")
+    whole = lines.select("row", "id", "at", "key", _enough(F.col("n"), at_least).alias("needed"))
+    again = _said_before(whole).unionByName(_said_before(_in_templates(common, at_least, count)))
+    again = again.unionByName(_said_before(materialize(_on_paths(common, at_least, count), "paths")))
+    return again.groupBy("row").agg(F.collect_set("at").alias("dropped"))
 
 
 def drop_recurring_lines(documents: DataFrame, at_least: int = 3, id: str = "doc_id", text: str = "text") -> DataFrame:
     """`documents` without the lines whose template lies in `at_least` documents or more, or in two if it is long.
 
-    The first occurrence, by id and line, stays, so nothing is lost altogether.
+    Templates of few fixed words need more documents, see above. The first
+    occurrence, by id and line, stays, so nothing is lost altogether.
     Returns all columns as they were, `text` with the other lines in order.
     Blank lines stay. A text whose lines all go is empty; a NULL text stays
     NULL. Rows without id come first. Rows that repeat both id and text count
     as one document and are treated alike.
     """
     row = F.xxhash64(F.col(id), F.col(text))
-    rows = documents.select(row.alias("row"), F.col(id).alias("id"), F.col(text).alias("text"))
-    flags = recurring_lines(rows, at_least).toDF("row_", "dropped_")
-    kept = F.filter(F.arrays_zip(F.split(text, "\n").alias("line"), F.col("dropped_").alias("dropped")), lambda x: ~x["dropped"])
-    new = F.when(F.col("dropped_").isNull(), F.col(text)).otherwise(F.array_join(kept["line"], "\n"))
-    joined = documents.join(flags, row == F.col("row_"), "left")
-    return joined.select(*(new.alias(c) if c == text else documents[c] for c in documents.columns))
+    dropped = materialize(recurring_lines(documents.select(row.alias("row"), F.col(id).alias("id"), F.col(text).alias("text")), at_least), "dropped")
+    # As a struct, the columns can have any names.
+    rows = documents.select(row.alias("row"), F.struct("*").alias("document")).join(dropped, "row", "left")
+    lines = F.split(F.col("document")[text], "\n")
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
+    # The lambda holds the split text, so that it is split once, not for each line.
+    kept = F.transform(F.array(F.struct(lines.alias("lines"), left.alias("left"))), lambda x: F.transform(x["left"], lambda i: F.get(x["lines"], i)))[0]
+    new = F.when(F.col("dropped").isNull(), F.col("document")[text]).otherwise(F.array_join(kept, "\n"))
+    return rows.select(*((new if c == text else F.col("document")[c]).alias(c) for c in documents.columns))

@@ -292,6 +292,32 @@ def test_long_lines_recur_from_two_documents_on(spark):
     assert rows == [texts[0], texts[1].replace(f"{long}\n", "")]
 
 
+def test_sentences_that_share_a_few_words_stay_and_columns_have_any_name(spark):
+    # Made-up sentences.
+    texts = ["We went home early", "We went home late", "We went home again", "We went home again today"]
+    docs = _documents(spark, texts).selectExpr("*", "1 as dropped", "2 as row", "3 as document", "4 as `a.b`")
+    found = line_templates.drop_recurring_lines(docs)
+    assert found.columns == docs.columns
+    assert sorted(found.collect()) == sorted(docs.collect())
+
+
+def test_whole_lines_recur_as_counting_says(spark):
+    chance = random.Random(23)
+    said = [" ".join(chance.choices("abcdefg", k=chance.randrange(1, 4))) for _ in range(12)] + [""]
+    texts = ["\n".join(chance.choices(said, k=chance.randrange(1, 9))) for _ in range(14)]
+    often = {line for line in said if line and sum(line in t.split("\n") for t in texts) >= 3}
+    seen, left = set(), []
+    for text in texts:
+        kept = []
+        for line in text.split("\n"):
+            if line not in often or line not in seen:
+                kept.append(line)
+            seen.add(line)
+        left.append("\n".join(kept))
+    rows = line_templates.drop_recurring_lines(_documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == left
+
+
 def test_graph_search_finds_most_neighbours(spark):
     rng = np.random.default_rng(13)
     vectors = rng.normal(size=(600, 16)) * rng.uniform(0.5, 2, (600, 1))

@@ -61,29 +61,28 @@ def _cut(i: Column, of: Column, parts: Column) -> Column:
     return F.floor(i * of / parts).cast("int")
 
 
-def _lines(documents: DataFrame) -> DataFrame:
-    """row, id, at (line number), n (fields) and key (template with only digits variable) of each line.
+def _branches(fields: Column) -> Column:
+    """The hashes of the branches behind the leading fields."""
+    rest = F.size(fields) - LEADING
+    count = F.least(rest, F.lit(BRANCHES))
+    branch = lambda i: F.hash(F.slice(fields, _cut(i, rest, count) + LEADING + 1, _cut(i + 1, rest, count) - _cut(i, rest, count)))
+    return F.transform(F.sequence(F.lit(0), count - 1), branch)
 
-    Lines that are long enough for the tree also have their leaf, the hashes of
-    their branches and their number of words, which are fields without a digit.
-    """
+
+def _lines(documents: DataFrame) -> DataFrame:
+    """row, id, at (line number), n (fields) and key (template with only digits variable) of each line, and its leaf and fields if it is long enough for the tree."""
     lines = documents.select("row", "id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
     fields = F.split(F.regexp_replace(F.trim(F.regexp_replace("line", r"\s++", " ")), WITH_DIGIT, VARIABLE), " ")
-    lines = lines.select("row", "id", "at", fields.alias("fields")).where(F.col("fields") != F.array(F.lit(""))).withColumn("n", F.size("fields"))
-    rest = F.col("n") - LEADING
-    count = F.least(rest, F.lit(BRANCHES))
-    branch = lambda i: F.hash(F.slice("fields", _cut(i, rest, count) + LEADING + 1, _cut(i + 1, rest, count) - _cut(i, rest, count)))
-    in_tree = lambda x: F.when(F.col("n") >= LEADING + 2, x)
+    lines = lines.select("row", "id", "at", fields.alias("fields")).withColumn("n", F.size("fields"))
+    written = F.col("fields") != F.array(F.lit(""))
+    leaf = F.when(written & (F.col("n") >= LEADING + 2), F.xxhash64("n", F.slice("fields", 1, LEADING)))
     return lines.select(
-        "row", "id", "at", "n", F.xxhash64("n", "fields").alias("key"),
-        in_tree(F.xxhash64("n", F.slice("fields", 1, LEADING))).alias("leaf"),
-        in_tree(F.transform(F.sequence(F.lit(0), count - 1), branch)).alias("branches"),
-        in_tree(F.size(F.array_remove("fields", VARIABLE))).alias("words"),
+        "row", "id", "at", "n", F.when(written, F.xxhash64("n", "fields")).alias("key"), leaf.alias("leaf"), F.when(leaf.isNotNull(), F.col("fields")).alias("fields")
     )
 
 
 def _in_common_leaves(lines: DataFrame, at_least: int, documents: int) -> DataFrame:
-    """The lines of leaves that lie in enough documents, with the number of lines of the leaf as `in_leaf`.
+    """row, id, at, n, leaf, branches, words (fields without a digit) and in_leaf (lines of the leaf) of lines whose leaf lies in enough documents.
 
     Leaves whose lines are all the same are left out, as comparing whole lines finds those.
     """
@@ -94,7 +93,8 @@ def _in_common_leaves(lines: DataFrame, at_least: int, documents: int) -> DataFr
     # Most lines stop at the cells, before they are shuffled.
     cell = F.pmod("leaf", F.lit(CELLS)).cast("int")
     near = lines.withColumn("cell", cell).join(F.broadcast(leaves.select(cell.alias("cell")).distinct()), "cell", "left_semi")
-    return near.drop("cell", "key").join(leaves, "leaf")
+    words = F.size(F.array_remove("fields", VARIABLE))
+    return near.select("row", "id", "at", "n", "leaf", _branches(F.col("fields")).alias("branches"), words.alias("words")).join(leaves, "leaf")
 
 
 def _in_templates(lines: DataFrame, at_least: int, documents: int) -> DataFrame:
@@ -151,7 +151,7 @@ def recurring_lines(documents: DataFrame, at_least: int = 3) -> DataFrame:
     lines = materialize(_lines(documents), "lines")
     count = documents.count()
     common = materialize(_in_common_leaves(lines, at_least, count), "common_leaves")
-    whole = lines.select("row", "id", "at", "key", _enough(F.col("n"), at_least).alias("needed"))
+    whole = lines.where("key is not null").select("row", "id", "at", "key", _enough(F.col("n"), at_least).alias("needed"))
     again = _said_before(whole).unionByName(_said_before(_in_templates(common, at_least, count)))
     again = again.unionByName(_said_before(materialize(_on_paths(common, at_least, count), "paths")))
     return again.groupBy("row").agg(F.collect_set("at").alias("dropped"))

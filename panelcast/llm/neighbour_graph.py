@@ -1,43 +1,35 @@
-"""Approximate nearest neighbours by largest inner product: a neighbour graph and greedy search on it.
-
-Building (NN-descent). Each vector keeps its best neighbours so far. In a round,
-every vector introduces its neighbours to each other, since neighbours of
-neighbours are likely neighbours: a join brings their coordinates together, each
-pair is scored, and each vector keeps the best it has heard of. The first
-neighbours come from sorting all vectors by the side of random hyperplanes that
-they lie on, and comparing those next to each other.
-
-Searching. A query starts from its own place in the graph. In a round, a
-join brings it the neighbours of the best vectors that it has not yet expanded;
-the best ones stay in its pool. Rounds end when no pool has anything to expand.
-The best of a pool are then scored on the original vectors in double precision.
-
-Vectors travel as 8-bit integers. One more coordinate gives all of them the same
-norm, which makes a large inner product the same as a small distance. Equal
-vectors are one node. A vector that many others are close to takes part in a
-fixed number of introductions, chosen by hash.
+"""Approximate nearest neighbours by largest inner product: neighbour graphs and greedy search on them.
+
+Vectors are dealt by hash into parts, each small enough for one task, and every part
+gets a graph of its own that links each vector to those in the most similar
+direction. A search starts in each part from the best of an upper layer: a quarter
+of its vectors and the longest ones. It follows the links of the best
+vectors found so far until none of them has links left to follow. The best of
+all parts are then scored on the original vectors in double precision.
+
+With n vectors there are about sqrt(n / 1000) parts, so the work for linking and
+for searching grows as n ** 1.5. Equal vectors are one node.
 """
 
 from __future__ import annotations
 
-from itertools import count
+import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.session import materialize
 
-#: Neighbours kept for each vector, vectors introduced to each other at once, and what each hears of from one introduction.
-DEGREE, GUESTS, NEWS = 32, 40, 5
-ORDERINGS, RUN = 3, 512
-#: Building ends with a round that changes no more than this share of all links.
-SETTLED = 0.001
-#: Links in the other direction that a search may follow from each vector.
-BACK = 16
-#: Vectors in a query's pool.
-POOL = 256
+#: Links from each vector to those most like it, and links in the other direction that a search may follow as well.
+DEGREE, BACK = 32, 16
+#: Vectors in a query's pool, and how many of them are expanded at once.
+POOL, STEP = 128, 8
+#: One of so many vectors is in the upper layer, and one of so many is there for its length.
+LAYER, LONGEST = 4, 32
+#: Rows scored at once, which bounds the memory of a task.
+ROWS = 64
 
 
 def usable_vectors(vectors: DataFrame, id: str, vector: str) -> DataFrame:
@@ -56,26 +48,18 @@ def usable_vectors(vectors: DataFrame, id: str, vector: str) -> DataFrame:
 
 
 def _compact(nodes: DataFrame) -> DataFrame:
-    """node, code (8-bit coordinates, the last one filling up the norm), asked (its code as a query) and places (its position in each ordering)."""
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
-    largest = nodes.agg(F.max(norm)).first()[0] or 1.0
-
-    def run(frames):
-        for f in frames:
-            x = np.stack(f["vector"])
-            planes = np.random.default_rng(5).normal(size=(x.shape[1], ORDERINGS * 16))
-            bits = (x @ planes > 0).reshape(-1, ORDERINGS, 16) @ (1 << np.arange(15, -1, -1))
-            fill = np.sqrt(np.maximum(largest**2 - (x * x).sum(axis=1), 0))
-            codes = np.rint(np.column_stack([x, fill]) * (127 / largest)).astype(np.int8)
-            # A query's scale doesn't change which scores are largest, so it uses the whole range; what fills up norms counts for nothing.
-            asked = np.rint(np.column_stack([x, 0 * fill]) * (127 / np.abs(x).max(axis=1, keepdims=True))).astype(np.int8)
-            yield pd.DataFrame({"node": f["node"], "code": [c.tobytes() for c in codes], "asked": [c.tobytes() for c in asked], "places": list(bits)})
-
-    return nodes.mapInPandas(run, "node long, code binary, asked binary, places array<long>")
+    """part, node, code (the vector in single precision, on one scale for all) and asked (as a query, on a scale of its own)."""
+    size = F.array_max(F.transform("vector", F.abs))
+    count, largest = nodes.agg(F.count("*"), F.max(size)).first()
+    parts = max(1, round(math.sqrt(count / 1000)))
+    scaled = lambda by: F.transform("vector", lambda x: (x / by).cast("float"))
+    # A query's scale doesn't change which scores are largest.
+    return nodes.select(F.pmod(F.xxhash64("node"), F.lit(parts)).alias("part"), "node", scaled(F.lit(largest)).alias("code"), scaled(size).alias("asked"))
 
 
 def _matrix(codes: pd.Series) -> np.ndarray:
-    return np.frombuffer(b"".join(codes), np.int8).reshape(len(codes), -1).astype(np.float32)
+    """Vectors as rows: floats, or bytes that hold 8-bit integers."""
+    return np.stack([np.frombuffer(c, np.int8) if isinstance(c, bytes) else c for c in codes]).astype(np.float32)
 
 
 def _best(scores: np.ndarray, limit: int) -> np.ndarray:
@@ -84,128 +68,101 @@ def _best(scores: np.ndarray, limit: int) -> np.ndarray:
     return np.argpartition(-scores, limit - 1, axis=-1)[..., :limit]
 
 
-def _first_links(points: DataFrame) -> DataFrame:
-    """node, near and score: the best neighbours inside runs of each ordering."""
+def _place(rows: np.ndarray) -> np.ndarray:
+    """The place of each element among the equal ones of the ascending `rows`."""
+    return np.arange(len(rows)) - np.searchsorted(rows, rows)
 
-    def run(frames):
-        held = pd.DataFrame()
-        for frame in frames:
-            held = pd.concat([held, frame])
-            while len(held) >= 2 * RUN:
-                yield links(held[:RUN])
-                held = held[RUN:]
-        if len(held) > 1:
-            yield links(held)
 
-    def links(part):
-        x, nodes = _matrix(part["code"]), part["node"].to_numpy()
-        scores = x @ x.T
-        scores[nodes[:, None] == nodes] = -np.inf
-        near = _best(scores, DEGREE)
-        found = pd.DataFrame({"node": np.repeat(nodes, near.shape[1]), "near": nodes[near].ravel(), "score": np.take_along_axis(scores, near, 1).ravel()})
-        return found[np.isfinite(found["score"])]
-
-    placed = points.select("node", "code", F.posexplode("places").alias("ordering", "place"))
-    placed = placed.withColumn("place", F.col("ordering") * 65536 + F.col("place")).withColumn("tie", F.xxhash64("node"))
-    # Ties of equal places are spread by hash, so no run depends on how many vectors share a place.
-    placed = placed.repartitionByRange("place", "tie").sortWithinPartitions("place", "tie")
-    return placed.select("node", "code").mapInPandas(run, "node long, near long, score float")
-
-
-def _keep_best(links: DataFrame, of: str, to: str, limit: int, *more: Column) -> DataFrame:
-    """The `limit` best distinct links of each `of`."""
-    links = links.groupBy(of, to).agg(F.max("score").alias("score"), *more)
-    return links.withColumn("n", F.row_number().over(Window.partitionBy(of).orderBy(F.desc("score"), to))).where(F.col("n") <= limit).drop("n")
-
-
-def _introduce(links: DataFrame, points: DataFrame, round: int) -> DataFrame:
-    """What vectors hear of when each one introduces its neighbours, in either direction, to each other."""
-
-    def run(frames):
-        held = pd.DataFrame()
-        for frame in frames:
-            held = pd.concat([held, frame])
-            last = held["host"].iloc[-1]
-            yield from news(held[held["host"] != last])
-            held = held[held["host"] == last]
-        if len(held):
-            yield from news(held)
-
-    def news(rows):
-        for a in range(0, len(rows), 20_000):  # a host cut in two introduces its guests in two groups
-            part = rows.iloc[a : a + 20_000]
-            _, host = np.unique(part["host"], return_inverse=True)
-            seat = np.arange(len(part)) - np.searchsorted(host, host)
-            x = np.zeros((host[-1] + 1, GUESTS, len(part["code"].iloc[0])), np.float32)
-            guest, least = np.full(x.shape[:2], -1, np.int64), np.full(x.shape[:2], np.inf, np.float32)
-            x[host, seat], guest[host, seat], least[host, seat] = _matrix(part["code"]), part["guest"], part["least"]
-            scores = x @ x.transpose(0, 2, 1)
-            scores[(guest[:, :, None] == guest[:, None, :]) | (guest[:, None, :] < 0)] = -np.inf
-            near = _best(scores, NEWS)
-            score = np.take_along_axis(scores, near, 2)
-            i, j, k = np.nonzero(score > least[:, :, None])
-            yield pd.DataFrame({"node": guest[i, j], "near": guest[i, near[i, j, k]], "score": score[i, j, k]})
-
-    both = links.select(F.col("node").alias("host"), F.col("near").alias("guest")).unionByName(links.select(F.col("near").alias("host"), F.col("node").alias("guest")))
-    lot = Window.partitionBy("host").orderBy(F.xxhash64("host", "guest", F.lit(round)), "guest")
-    guests = both.withColumn("n", F.row_number().over(lot)).where(F.col("n") <= GUESTS).select("host", "guest")
-    # A vector only needs to hear of what is better than its worst neighbour.
-    worst = links.groupBy("node").agg(F.when(F.count("*") >= DEGREE, F.min("score")).otherwise(F.lit(float("-inf"))).cast("float").alias("least"))
-    known = points.join(worst, "node", "left").select(F.col("node").alias("guest"), "code", F.coalesce("least", F.lit(float("-inf")).cast("float")).alias("least"))
-    seated = guests.join(known, "guest").repartition("host").sortWithinPartitions("host")
-    return seated.select("host", "guest", "code", "least").mapInPandas(run, "node long, near long, score float")
+def build_graph(points: DataFrame) -> DataFrame:
+    """node, near and score (the cosine): the vectors of its part that each of `points`(part, node, code) is linked to."""
 
+    def run(part: pd.DataFrame) -> pd.DataFrame:
+        x, nodes = _matrix(part["code"]), part["node"].to_numpy()
+        x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), np.finfo(np.float32).tiny)
+        near, score = (np.empty((len(x), min(DEGREE, len(x) - 1)), t) for t in (np.int64, np.float32))
+        for a in range(0, len(x) if near.size else 0, ROWS):
+            scores = x[a : a + ROWS] @ x.T
+            scores[np.arange(len(scores)), np.arange(a, a + len(scores))] = -np.inf
+            near[a : a + ROWS] = found = _best(scores, near.shape[1])
+            score[a : a + ROWS] = np.take_along_axis(scores, found, 1)
+        return pd.DataFrame({"node": np.repeat(nodes, near.shape[1]), "near": nodes[near.ravel()], "score": score.ravel()})
 
-def build_graph(points: DataFrame) -> DataFrame:
-    """node, near and score: the neighbours of each of `points`(node, code, places)."""
-    points = points.select("node", "code", "places")
-    links = materialize(_keep_best(_first_links(points), "node", "near", DEGREE), "graph")
-    for round in count():
-        known = links.withColumn("new", F.lit(0)).unionByName(_introduce(links, points, round).withColumn("new", F.lit(1)))
-        links = materialize(_keep_best(known, "node", "near", DEGREE, F.min("new").alias("new")), "graph")
-        total, new = links.agg(F.count("*"), F.coalesce(F.sum("new"), F.lit(0))).first()
-        links = links.drop("new")
-        if new <= SETTLED * total:
-            return links
+    return points.groupBy("part").applyInPandas(run, "node long, near long, score float")
 
 
-def _with_ways_back(links: DataFrame) -> DataFrame:
-    """node and near: `links` and up to `BACK` links the other way for each node.
+def _ways(nodes: np.ndarray, nears: pd.Series) -> np.ndarray:
+    """Where each node's links lead, best first, then up to BACK links the other way; -1 fills up rows.
 
     No vector may count an outlying one among its best neighbours; without a way
     back from the outlier's own, a search would never reach it.
     """
-    ranked = links.withColumn("rank", F.row_number().over(Window.partitionBy("node").orderBy(F.desc("score"), "near")))
-    lot = Window.partitionBy("near").orderBy("rank", F.xxhash64("node"))
-    back = ranked.withColumn("n", F.row_number().over(lot)).where(F.col("n") <= BACK).select(F.col("near").alias("node"), F.col("node").alias("near"))
-    return links.select("node", "near").unionByName(back).distinct()
-
-
-def search_graph(links: DataFrame, points: DataFrame, queries: DataFrame, pool: int = POOL) -> DataFrame:
-    """query, near and score: the pool of each of `queries`(query), which are nodes of the graph."""
-
-    def run(frames):
-        for f in frames:
-            codes, asked = _matrix(np.concatenate(f["codes"].to_numpy())), _matrix(f["code"])
-            of = np.repeat(np.arange(len(f)), f["nears"].map(len))
-            found = pd.DataFrame({"query": f["query"].to_numpy()[of], "near": np.concatenate(f["nears"].to_numpy()), "score": np.einsum("nd,nd->n", codes, asked[of])})
-            yield found[found["score"].to_numpy() > f["least"].to_numpy()[of]]
-
-    around = _with_ways_back(links).join(points.select(F.col("node").alias("near"), "code"), "near").groupBy("node").agg(F.collect_list(F.struct("near", "code")).alias("x"))
-    around = materialize(around.select(F.col("node").alias("near"), F.col("x.near").alias("nears"), F.col("x.code").alias("codes")), "around")
-    asked = points.join(queries, points["node"] == queries["query"]).select("query", F.col("asked").alias("code"))
-    start = F.lit(float("-inf")).cast("float")
-    pools = queries.select("query", F.col("query").alias("near"), start.alias("score"), F.lit(False).alias("done"))
-    while True:
-        least = pools.groupBy("query").agg(F.when(F.count("*") >= pool, F.min("score")).otherwise(F.lit(float("-inf"))).cast("float").alias("least"))
-        front = pools.where("not done").select("query", "near").join(asked.join(least, "query"), "query")
-        found = front.join(around, "near").select("query", "code", "least", "nears", "codes").mapInPandas(run, "query long, near long, score float")
-        found = found.where("near <> query").withColumn("done", F.lit(False))
-        merged = pools.withColumn("done", F.lit(True)).unionByName(found).groupBy("query", "near").agg(F.max("score").alias("score"), F.max("done").alias("done"))
-        best = Window.partitionBy("query").orderBy(F.desc("score"), "near")
-        pools = materialize(merged.withColumn("n", F.row_number().over(best)).where(F.col("n") <= pool).drop("n"), "pools")
-        if pools.where("not done").isEmpty():
-            return pools.where("near <> query").select("query", "near", "score")
+    sizes = nears.map(len, na_action="ignore").fillna(0).to_numpy(np.int64)
+    of = np.repeat(np.arange(len(nodes)), sizes)
+    to = np.searchsorted(nodes, np.concatenate([np.empty(0, np.int64), *nears[sizes > 0]]))
+    rank = _place(of)
+    ways = np.full((len(nodes), int(sizes.max(initial=0)) + BACK), -1)
+    ways[of, rank] = to
+    order = np.lexsort((rank, to))
+    back, place = to[order], _place(to[order])
+    ways[back[place < BACK], place[place < BACK] - BACK] = of[order][place < BACK]
+    return ways
+
+
+def _search(x: np.ndarray, ways: np.ndarray, layer: np.ndarray, asked: np.ndarray, pool: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places and scores of the pool that each row of `asked` ends with."""
+    seen, row = np.zeros((len(asked), len(x) + 1), bool), np.arange(len(asked))[:, None]
+    seen[:, layer] = seen[:, -1] = True
+    scores = asked @ x[layer].T
+    first = _best(scores, pool)
+    at, score, ahead = layer[first], np.take_along_axis(scores, first, 1), np.ones(first.shape, bool)
+    while ahead.any():
+        step = _best(np.where(ahead, score, -np.inf), STEP)
+        led = np.where(ahead[row, step][:, :, None], ways[at[row, step]], -1).reshape(len(asked), -1)
+        ahead[row, step] = False
+        of, column = np.nonzero(~seen[row, led])
+        of, node = np.divmod(np.unique(of * len(x) + led[of, column]), len(x))
+        if not len(of):
+            continue
+        seen[of, node] = True
+        place = _place(of)
+        more, ids = np.full((len(asked), place.max() + 1), -np.inf, np.float32), np.zeros((len(asked), place.max() + 1), np.int64)
+        more[of, place], ids[of, place] = np.einsum("nd,nd->n", asked[of], x[node]), node
+        at, score, ahead = np.hstack([at, ids]), np.hstack([score, more]), np.hstack([ahead, more > -np.inf])
+        kept = _best(score, pool)
+        at, score, ahead = (np.take_along_axis(v, kept, 1) for v in (at, score, ahead))
+    return at, score
+
+
+def search_graph(links: DataFrame, points: DataFrame, queries: DataFrame, pool: int = POOL, limit: int | None = None) -> DataFrame:
+    """query, near and score: the best of each part, up to `limit` or the whole pool, for each of `queries`(query), which are nodes.
+
+    `points` without the column part are one part.
+    """
+    points = points if "part" in points.columns else points.withColumn("part", F.lit(0))
+
+    def run(graph: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({"query": np.empty(0, np.int64), "near": np.empty(0, np.int64), "score": np.empty(0, np.float32)})]
+        graph = graph.sort_values("node")
+        nodes = graph["node"].to_numpy()
+        if len(graph):
+            x, ways = _matrix(graph["code"]), _ways(nodes, graph["nears"])
+            longest = _best((x.astype(np.float64) ** 2).sum(axis=1), -(-len(x) // LONGEST))
+            layer = np.union1d(longest, np.random.default_rng(5).permutation(len(x))[: max(pool, len(x) // LAYER)])
+        for a in range(0, len(asked) if len(graph) else 0, ROWS):
+            rows = asked.iloc[a : a + ROWS]
+            at, score = _search(x, ways, layer, _matrix(rows["asked"]), pool)
+            query = np.broadcast_to(rows["query"].to_numpy()[:, None], at.shape)
+            score[(nodes[at] == query)] = -np.inf
+            kept = _best(score, limit or pool)
+            at, score, query = (np.take_along_axis(v, kept, 1).ravel() for v in (at, score, query))
+            real = score > -np.inf
+            found.append(pd.DataFrame({"query": query[real], "near": nodes[at[real]], "score": score[real]}))
+        return pd.concat(found)
+
+    nears = links.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("score", "near")), asc=False)["near"].alias("nears"))
+    graph = points.select("part", "node", "code").join(nears, "node", "left")
+    asked = queries.join(points.select(F.col("node").alias("query"), "asked"), "query").join(F.broadcast(points.select("part").distinct()))
+    return graph.groupBy("part").cogroup(asked.groupBy("part")).applyInPandas(run, "query long, near long, score float")
 
 
 def nearest_vectors(vectors: DataFrame, asked, k: int = 20, id: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -213,7 +170,7 @@ def nearest_vectors(vectors: DataFrame, asked, k: int = 20, id: str = "vec_id",
 
     Returns query_id, rank (from 1), vec_id and score, the inner product in
     double precision; the row itself is left out and ties go to the smaller id.
-    All rows are found if there are at most 33. See `usable_vectors` for rows
+    All rows are found if there are at most 128. See `usable_vectors` for rows
     that take no part.
     """
     rows = usable_vectors(vectors, id, vector)
@@ -226,8 +183,10 @@ def nearest_vectors(vectors: DataFrame, asked, k: int = 20, id: str = "vec_id",
     same = materialize(rows.join(nodes, "vector").select("id", "node"), "same")
     first = same.withColumn("n", F.row_number().over(Window.partitionBy("node").orderBy("id"))).where(F.col("n") <= k + 1).select("id", "node")
     queries = materialize(same.where(asked(F.col("id"))).select(F.col("node").alias("query")).distinct(), "queries")
-    pools = search_graph(links, points, queries)
-    close = pools.withColumn("n", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "near"))).where(F.col("n") <= 3 * k)
+    # Single precision may misplace a few at the end.
+    near = k + k // 2 + 1
+    pools = search_graph(links, points, queries, max(POOL, 3 * k), near)
+    close = pools.withColumn("n", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "near"))).where(F.col("n") <= near)
     close = close.select("query", "near").unionByName(queries.select("query", F.col("query").alias("near")))
 
     def exact(frames):

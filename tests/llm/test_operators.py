@@ -335,6 +335,25 @@ def test_graph_search_finds_most_neighbours(spark):
     assert neighbour_graph.nearest_vectors(rows.where("vec_id < 3"), lambda id: id == 0, 10).count() == 2
 
 
+@pytest.mark.parametrize("kind", ["one very long", "lengths of all sizes", "groups"])
+def test_graph_search_finds_neighbours_whatever_the_lengths_and_groups(spark, kind):
+    # Made-up vectors: lengths that differ by orders of magnitude, and groups far from each other.
+    rng = np.random.default_rng(17)
+    vectors = rng.normal(size=(3000, 16))
+    if kind == "one very long":
+        vectors[7] *= 1e6
+    elif kind == "groups":
+        vectors = 20 * rng.normal(size=(60, 16))[np.arange(3000) % 60] + vectors
+    else:
+        vectors *= np.exp(2 * rng.normal(size=(3000, 1)))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbour_graph.nearest_vectors(rows, lambda id: id % 100 == 0).toPandas().groupby("query_id")["vec_id"].agg(set)
+    scores = vectors[::100] @ vectors.T
+    scores[np.arange(30), np.arange(0, 3000, 100)] = -np.inf
+    hits = sum(len(found[100 * i] & set(np.argsort(-row)[:20])) for i, row in enumerate(scores))
+    assert hits >= 0.97 * 20 * 30
+
+
 def test_search_follows_links_to_their_end(spark):
     codes = [(k, bytes([k, 1]), bytes([1, 0])) for k in range(12)]
     points = spark.createDataFrame(codes, "node long, code binary, asked binary")

@@ -29,14 +29,14 @@ def heat_waves(current: DataFrame) -> DataFrame:
     """
     days = current.where(F.col(HIGH).between(MIN_TEMP, MAX_TEMP)).select("location_id", "date", F.col(HIGH).alias("high"))
     days = days.withColumn("number", day_number(F.col("date")))
-    # Each distinct high counts for the days around it, so repeated values are shuffled once.
-    counts = days.groupBy("location_id", "number", "high").count()
-    near = F.transform(F.sequence(F.lit(-AROUND), F.lit(AROUND)), lambda d: F.pmod(F.col("number") - 1 + d, F.lit(366)) + 1)
-    pools = counts.withColumn("number", F.explode(near)).groupBy("location_id", "number", "high").agg(F.sum("count").alias("count"))
-    pool = Window.partitionBy("location_id", "number")
-    reached = F.sum("count").over(pool.orderBy("high")) * 10 >= F.sum("count").over(pool) * int(HOT_SHARE * 10)
-    thresholds = pools.withColumn("reached", reached).where("reached").groupBy("location_id", "number").agg(F.min("high").alias("threshold"))
-    hot = days.join(thresholds, ["location_id", "number"]).where(F.col("high") > F.col("threshold"))
+    # One row for each day of the year; the ends of the year are repeated beyond it, so that each day has its neighbours.
+    year = days.groupBy("location_id", "number").agg(F.collect_list(F.struct("date", "high")).alias("days"))
+    copies = F.filter(F.array(*(F.col("number") + n for n in (-366, 0, 366))), lambda n: n.between(1 - AROUND, 366 + AROUND))
+    near = Window.partitionBy("location_id").orderBy("number").rangeBetween(-AROUND, AROUND)
+    pools = year.withColumn("number", F.explode(copies)).withColumn("pool", F.flatten(F.collect_list("days.high").over(near)))
+    place = F.ceil(F.size("pool") * int(HOT_SHARE * 10) / 10).cast("int")
+    thresholds = pools.where(F.col("number").between(1, 366)).withColumn("threshold", F.element_at(F.sort_array("pool"), place))
+    hot = thresholds.select("location_id", "threshold", F.inline("days")).where(F.col("high") > F.col("threshold"))
     order = F.row_number().over(Window.partitionBy("location_id").orderBy("date"))
     runs = hot.withColumn("run", F.date_sub("date", order)).groupBy("location_id", "run").agg(
         F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.count("*").cast("int").alias("days"),

@@ -1,7 +1,8 @@
 """Spells and revisions on hand-worked rows, made up for the test."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
+from panelcast.operators import climate
 from panelcast.operators.spells import rain_spells, revision_audit
 from panelcast.schema import HISTORY_SCHEMA
 
@@ -25,3 +26,15 @@ def test_only_changed_values_make_a_revision(spark):
         (2, 3, ["temperature_2m_max", "rain_sum"], [30.0, 1.0], [31.0, None]),
         (3, 4, ["temperature_2m_max", "rain_sum"], [31.0, None], [30.0, 1.0]),
     ]
+
+
+def test_heat_waves_read_the_days_once_and_compare_across_new_year(spark):
+    # Made-up highs: mild Decembers and Januaries, but for two hot days around one new year.
+    first = date(2001, 12, 20)
+    days = [first.replace(year=year) + timedelta(days=n) for year in range(2001, 2007) for n in range(24)]
+    hot = (date(2003, 12, 31), date(2004, 1, 1))
+    rows = [(1, day, 30.0 if day in hot else 10.0 + day.day % 2) for day in days]
+    current = spark.createDataFrame(rows, "location_id long, date date, temperature_2m_max double")
+    found = climate.heat_waves(current)
+    assert [tuple(r) for r in found.collect()] == [(1, *hot, 2, 30.0, 38.0)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1

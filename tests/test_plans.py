@@ -4,10 +4,13 @@ import inspect
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelcast import queries as q
+from panelcast import session
 from panelcast.functions.seasons import SEASON_NAMES
 from panelcast.operators import slices
+from panelcast.operators.current import current_rows
 from panelcast.operators.dashboard import CHARTS
 from panelcast.plans.refresh import read_summary, write_summaries
 from panelcast.session import work_folder
@@ -67,3 +70,13 @@ def test_stored_summaries_are_sorted_by_city_and_period(spark, sf_small):
         place = lambda r: SEASON_NAMES.index(r[2]) if period == "season" else r[2]
         order = [((r[0] or "").encode(), r[1], place(r)) for r in stored]
         assert order == sorted(order) and order
+
+
+def _parts(df):
+    return df.select(F.spark_partition_id()).distinct().count()
+
+
+def test_parts_of_the_current_history_stay_small(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(session, "PART_ROWS", 1000)
+    # The session alone would make four at most.
+    assert _parts(current_rows(q.observations(spark, sf_small))) > 4

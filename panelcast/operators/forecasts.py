@@ -17,7 +17,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.session import materialize
+from panelcast.session import in_small_parts, materialize
 
 TEST_DAYS = 30
 #: Days whose departures a forecast looks back on.
@@ -28,17 +28,22 @@ FAULTY = 12.0
 PLAUSIBLE = (-50.0, 60.0)
 
 
-def _test_days(current: DataFrame, values: DataFrame) -> tuple[DataFrame, object]:
+def _test_days(values: DataFrame) -> tuple[DataFrame, object]:
     """`values` (location_id, date, value) with a row for each day to forecast, flagged `asked`; and the first test day.
 
     Asked are the test days and the day after, for locations with a value before them.
     """
-    latest = current.agg(F.max("date")).first()[0]
+    values = materialize(values, "forecast_values")
+    latest = values.agg(F.max("date")).first()[0]
     first = F.date_sub(F.lit(latest).cast("date"), TEST_DAYS - 1)
     places = values.where(F.col("value").isNotNull() & (F.col("date") < first)).select("location_id").distinct()
+    # Only the latest days can meet one that is asked for.
+    recent = F.coalesce(F.col("date") >= first, F.lit(False))
     days = F.sequence(first, F.date_add(F.lit(latest).cast("date"), 1))
     asked = places.select("location_id", F.explode(days).alias("date"), F.lit(True).alias("asked"))
-    return values.join(asked, ["location_id", "date"], "full").fillna(False, ["asked"]), first
+    late = values.where(recent).join(asked, ["location_id", "date"], "full").fillna(False, ["asked"])
+    rows = values.where(~recent).withColumn("asked", F.lit(False)).unionByName(late)
+    return in_small_parts(rows, "location_id", values), first
 
 
 def _with_usual(rows: DataFrame, first, level: Column) -> DataFrame:
@@ -79,7 +84,7 @@ def forecast_daily_high(current: DataFrame) -> DataFrame:
     """predicted_high, actual_high and previous_high of each location and day from the first test day to the day after the last."""
     high = F.col("temperature_2m_max")
     values = current.select("location_id", "date", F.when(~F.isnan(high), high).alias("value"))
-    rows, first = _test_days(current, values)
+    rows, first = _test_days(values)
     plausible = F.when(F.col("value").between(*PLAUSIBLE), F.col("value"))
     rows = _with_usual(rows, first, F.percentile_approx(plausible, 0.5, 1000))
     departure = F.col("value") - F.col("usual")
@@ -99,7 +104,7 @@ def forecast_rain_chance(current: DataFrame) -> DataFrame:
     """rain_chance, rained (1, 0 or NULL if unknown) and usual_chance of each location and day, days as for highs."""
     rain = F.col("rain_sum")
     wet = F.when(~F.isnan(rain), (rain > 0).cast("double"))
-    rows, first = _test_days(current, current.select("location_id", "date", wet.alias("value")))
+    rows, first = _test_days(current.select("location_id", "date", wet.alias("value")))
     rows = _with_usual(rows, first, F.avg("value")).withColumn("departure", F.col("value") - F.col("usual"))
     rows = materialize(_looking_back(rows, "departure"), "forecast_rain")
     past = rows.where(F.col("date") < first)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from panelcast import queries as q
 from panelcast import session
 from panelcast.functions.seasons import SEASON_NAMES
-from panelcast.operators import slices
+from panelcast.operators import forecasts, slices
 from panelcast.operators.current import current_rows
 from panelcast.operators.dashboard import CHARTS
 from panelcast.plans.refresh import read_summary, write_summaries
@@ -80,3 +80,9 @@ def test_parts_of_the_current_history_stay_small(spark, sf_small, monkeypatch):
     monkeypatch.setattr(session, "PART_ROWS", 1000)
     # The session alone would make four at most.
     assert _parts(current_rows(q.observations(spark, sf_small))) > 4
+
+
+def test_parts_of_a_forecast_stay_small(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(session, "PART_ROWS", 1000)
+    highs = current_rows(q.observations(spark, sf_small)).select("location_id", "date", F.col("temperature_2m_max").alias("value"))
+    assert _parts(forecasts._test_days(highs)[0]) > 4

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from panelcast.functions import sqltext as _sql
 from panelcast.functions.dates import valid_day
 from panelcast.schema import CRITICAL, HISTORY_COLUMNS, MEASURES
+from panelcast.session import in_small_parts
 
 MIN_TEMP, MAX_TEMP = -10.0, 60.0
 TEMPERATURES = ["temperature_2m_max", "temperature_2m_min"]
@@ -175,13 +176,13 @@ def raw_quality_report(raw: DataFrame) -> DataFrame:
     """One row on a raw history: completeness, critical gaps, range, order, copies, conflicts.
 
     Everything derives from one table: the distinct raw rows with their copy
-    counts, a grouped aggregate that folds copies before its single shuffle.
+    counts, grouped in parts of bounded size that hold whole locations.
     Row checks are copy-weighted sums over it; exact copies are copies beyond
     the first; late arrivals and conflicting keys regroup it by series step
-    and by (location_id, valid day). All branches share the one exchange.
+    and by (location_id, valid day), inside the same parts.
     """
     cols = [c for c in HISTORY_COLUMNS if c in raw.columns]
-    distinct = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    distinct = in_small_parts(raw.select(*cols), "location_id", raw).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     dated = distinct.withColumn("date", valid_day(F.col("date")))
     weight = F.col("_copies")
     any_null = _any([F.col(c).isNull() for c in cols])

@@ -86,3 +86,7 @@ def test_parts_of_a_forecast_stay_small(spark, sf_small, monkeypatch):
     monkeypatch.setattr(session, "PART_ROWS", 1000)
     highs = current_rows(q.observations(spark, sf_small)).select("location_id", "date", F.col("temperature_2m_max").alias("value"))
     assert _parts(forecasts._test_days(highs)[0]) > 4
+
+
+def test_the_quality_report_groups_rows_in_small_parts(spark, sf_small, capsys):
+    assert "REPARTITION_BY_NUM" in _plan(q.raw_quality_report(spark, sf_small), capsys)

@@ -12,8 +12,8 @@ discount, and what is left in a context goes to the next shorter one. Shares are
 rounded down when quantised, so probabilities never sum to more than 1. Words
 that training did not see are one event, with the mass that single words leave.
 
-Each level is cut into files of so many words or parents, so that none gets large;
-a task maps the files and the system loads only the pages that it reads. Files
+Each level is cut into files of about as many nodes, so that none gets large with
+the corpus; only the followers of one word or pair stay together. A task maps the files and the system loads only the pages that it reads. Files
 lie in the session's checkpoint folder, which all executors must see as a
 mounted path.
 """
@@ -36,18 +36,24 @@ from panelcast.session import materialize, work_folder
 
 ORDER = 3
 DISCOUNT = 0.75
-#: Different words, or parents with their children, in one file, about. A task holds one file at a time.
+#: Different words in one file, about. A task holds one file at a time.
 FILE_NODES = 400_000
+#: Pairs or triples in one file, about, if each occurred once; those that recur make it smaller.
+FILE_CHILDREN = 2_000_000
 #: Shares are stored as 16-bit steps of this size on a natural log scale.
 STEP = 1 / 2048
 
 
 @dataclass(frozen=True)
 class Level:
-    """files: path and ends of parts; bases: the number of nodes before each file, and their total."""
+    """files: path and ends of parts; bases: the number of nodes before each file, and their total.
+
+    A file of pairs or triples has the children of `parents` nodes of the level above.
+    """
 
     files: list[tuple[str, list[int]]]
     bases: np.ndarray
+    parents: int = 0
 
 
 @dataclass(frozen=True)
@@ -122,11 +128,11 @@ def find_children(level: Level, parents: np.ndarray, ranks: np.ndarray) -> tuple
     node, rank, share = np.full(len(parents), -1), np.full(len(parents), -1), np.zeros(len(parents))
     which, different = pd.factorize(parents)
     first, last, before, left = (np.zeros(len(different), t) for t in (np.int64, np.int64, np.uint64, np.float64))
-    for s, at in _by_file(different // FILE_NODES):
+    for s, at in _by_file(different // level.parents):
         left[at] = 1.0
         if level.files[s][1]:
             values, _, pointers, _, rests = (_part(level, s, k) for k in range(5))
-            inside = different[at] - s * FILE_NODES
+            inside = different[at] - s * level.parents
             left[at] = _share(rests.view(np.uint16)[inside])
             some = left[at] < 1
             at, inside, pointers = at[some], inside[some], SortedIntegers(pointers)
@@ -135,7 +141,7 @@ def find_children(level: Level, parents: np.ndarray, ranks: np.ndarray) -> tuple
             after = at[first[at] > 0]
             before[after] = SortedIntegers(values)[first[after] - 1]
     asked = np.flatnonzero((ranks >= 0) & (last > first)[which])
-    for s, at in _by_file(parents[asked] // FILE_NODES):
+    for s, at in _by_file(parents[asked] // level.parents):
         at = asked[at]
         own = which[at]
         found = SortedIntegers(_part(level, s, 0)).find(before[own] + ranks[at].astype(np.uint64) + np.uint64(1))
@@ -157,18 +163,18 @@ def _build_words(folder: str):
     return run
 
 
-def _build_children(folder: str, above: Level):
+def _build_children(folder: str, above: Level, width: int):
     def run(key, rows: pd.DataFrame) -> pd.DataFrame:
         shard = int(key[0])
         parents, ranks, counts = (rows[c].to_numpy() for c in ("parent", "child", "count"))
         order = np.lexsort((ranks, parents))
-        parents, ranks, counts = parents[order] - shard * FILE_NODES, ranks[order], counts[order]
-        n = min(FILE_NODES, int(above.bases[-1]) - shard * FILE_NODES)
+        parents, ranks, counts = parents[order] - shard * width, ranks[order], counts[order]
+        n = min(width, int(above.bases[-1]) - shard * width)
         pointers = np.searchsorted(parents, np.arange(n + 1))
         last = pointers[1:][np.diff(pointers) > 0] - 1
         base = np.concatenate([[0], (ranks[last] + 1).cumsum()])[:-1]
         values = ranks + 1 + np.repeat(base, np.diff(pointers)[np.diff(pointers) > 0])
-        total = counts_of(above, np.arange(n) + shard * FILE_NODES)
+        total = counts_of(above, np.arange(n) + shard * width)
         shares = _quantise((counts - DISCOUNT) / total[parents])
         rests = _quantise(np.maximum(1 - np.bincount(parents, _share(shares), n), 1e-12))
         # A parent with children always leaves something; code 0 stands for one without.
@@ -192,11 +198,11 @@ def _written(folder: str, shard: int, parts: list[np.ndarray], nodes: int) -> pd
     return pd.DataFrame({"shard": [shard], "path": [path], "ends": [write_parts(path, parts)], "nodes": [nodes]})
 
 
-def _level(rows: DataFrame, shards: int, build) -> Level:
+def _level(rows: DataFrame, shards: int, build, parents: int = 0) -> Level:
     files, sizes = [("", [])] * shards, np.zeros(shards, np.int64)
     for shard, path, ends, nodes in rows.groupBy("shard").applyInPandas(build, "shard long, path string, ends array<long>, nodes long").collect():
         files[shard], sizes[shard] = (path, list(ends)), nodes
-    return Level(files, np.concatenate([[0], sizes.cumsum()]))
+    return Level(files, np.concatenate([[0], sizes.cumsum()]), parents)
 
 
 def tokens(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -269,11 +275,14 @@ def train(documents: DataFrame, order: int = ORDER) -> Model:
     # Half of each single word's count is left for new words if none occurs once.
     model = Model(row[1], row[0], max(row[2], 1) / (max(row[2], 1) + 2 * row[3]), [level])
     for n in range(2, order + 1):
-        pairs = texts.mapInPandas(_count_children(model), "parent long, child long, count long")
-        pairs = pairs.groupBy("parent", "child").agg(F.sum("count").alias("count"))
         above = model.levels[-1]
-        shards = 1 + int(above.bases[-1]) // FILE_NODES
-        level = _level(pairs.withColumn("shard", F.floor(F.col("parent") / FILE_NODES)), shards, _build_children(f"{url.path}/{n}", above))
+        nodes = int(above.bases[-1])
+        width = max(1, min(FILE_NODES, FILE_CHILDREN * nodes // model.tokens))
+        # Dealt out by file at once, counts are summed and written without another shuffle.
+        pairs = texts.mapInPandas(_count_children(model), "parent long, child long, count long")
+        pairs = pairs.withColumn("shard", F.floor(F.col("parent") / width)).repartition("shard")
+        pairs = pairs.groupBy("shard", "parent", "child").agg(F.sum("count").alias("count"))
+        level = _level(pairs, 1 + nodes // width, _build_children(f"{url.path}/{n}", above, width), width)
         model = Model(model.tokens, model.words, model.discount, [*model.levels, level])
     return model
 

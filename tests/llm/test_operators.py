@@ -256,6 +256,19 @@ def test_text_probability_equals_counting(spark):
     assert ngram_model.score_documents(_documents(spark, ["a"]), ngram_model.train(_documents(spark, texts).limit(0))).first().n_known == 0
 
 
+def test_files_of_the_ngram_model_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(ngram_model, "FILE_CHILDREN", 500)
+    texts = _texts(60, 23)
+    docs = _documents(spark, texts)
+    model = ngram_model.train(docs)
+    for level in model.levels[1:]:
+        # 48 words with up to 49 followers each; a file holds whole words or pairs.
+        assert np.diff(level.bases).max() <= 1000 and len(level.files) > 4
+    whole = ngram_model.score_documents(docs, model).orderBy("doc_id").collect()
+    monkeypatch.undo()
+    assert whole == ngram_model.score_documents(docs, ngram_model.train(docs)).orderBy("doc_id").collect()
+
+
 def test_recurring_lines_go_but_for_the_first(spark):
     own = _texts(6, 12, size=9)
     names = ["ana", "ben", "cem", "dov", "eli", "fay"]

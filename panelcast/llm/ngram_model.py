@@ -13,16 +13,21 @@ rounded down when quantised, so probabilities never sum to more than 1. Words
 that training did not see are one event, with the mass that single words leave.
 
 Each level is cut into files of about as many nodes, so that none gets large with
-the corpus; only the followers of one word or pair stay together. A task maps the files and the system loads only the pages that it reads. Files
-lie in the session's checkpoint folder, which all executors must see as a
-mounted path.
+the corpus; only the followers of one word or pair stay together. A task maps the
+files and the system loads only the pages that it reads. Files lie in the session's
+checkpoint folder, which all executors must see as a mounted path.
+
+N-grams travel to the task that writes their file as sorted integers, in the same
+coding as in the trie: a few bytes each, added up a batch at a time.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from typing import Any
 from urllib.parse import urlparse
 
 import numpy as np
@@ -40,6 +45,8 @@ DISCOUNT = 0.75
 FILE_NODES = 400_000
 #: Pairs or triples in one file, about, if each occurred once; those that recur make it smaller.
 FILE_CHILDREN = 2_000_000
+#: A task adds up equal n-grams whenever it holds so many that it has not yet compared.
+HELD = 2_000_000
 #: Shares are stored as 16-bit steps of this size on a natural log scale.
 STEP = 1 / 2048
 
@@ -125,8 +132,13 @@ def find_children(level: Level, parents: np.ndarray, ranks: np.ndarray) -> tuple
 
     Node and rank are -1 if there is none, as always for rank -1.
     """
+    # In order, a search reads the words that the one before has brought into the cache.
+    order = np.argsort(parents)
+    parents, ranks, place = parents[order], ranks[order], np.empty_like(order)
+    place[order] = np.arange(len(order))
+    new = np.diff(parents, prepend=-1) != 0
+    different, which = parents[new], np.cumsum(new) - 1
     node, rank, share = np.full(len(parents), -1), np.full(len(parents), -1), np.zeros(len(parents))
-    which, different = pd.factorize(parents)
     first, last, before, left = (np.zeros(len(different), t) for t in (np.int64, np.int64, np.uint64, np.float64))
     for s, at in _by_file(different // level.parents):
         left[at] = 1.0
@@ -149,7 +161,7 @@ def find_children(level: Level, parents: np.ndarray, ranks: np.ndarray) -> tuple
         at, found = at[there], found[there]
         node[at], rank[at] = found + level.bases[s], found - first[own[there]]
         share[at] = _share(_part(level, s, 3).view(np.uint16)[found])
-    return node, rank, share, left[which]
+    return node[place], rank[place], share[place], left[which][place]
 
 
 def _build_words(folder: str):
@@ -163,12 +175,35 @@ def _build_words(folder: str):
     return run
 
 
-def _build_children(folder: str, above: Level, width: int):
-    def run(key, rows: pd.DataFrame) -> pd.DataFrame:
+def _add_up(grams: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each different n-gram, in order, and the sum of its counts."""
+    every, each = np.concatenate(grams), np.concatenate(counts)
+    order = np.argsort(every, kind="stable")
+    every = every[order]
+    first = np.flatnonzero(np.diff(every, prepend=-1))
+    return every[first], np.add.reduceat(each[order], first)
+
+
+def _counted(batches: Iterator[pd.DataFrame]) -> tuple[np.ndarray, np.ndarray]:
+    """The different n-grams of all rows that `_count_children` made for one file, and how often each occurs."""
+    grams, counts, held = [], [], 0
+    for batch in batches:
+        for packed in batch["grams"]:
+            packed = SortedIntegers(np.frombuffer(packed, np.uint64))
+            grams.append(packed[np.arange(packed.size)].astype(np.int64))
+            counts.append(np.ones(packed.size, np.int64))
+            held += packed.size
+            if held >= HELD:
+                grams, counts = ([x] for x in _add_up(grams, counts))
+                held = 0
+    return _add_up(grams, counts)
+
+
+def _build_children(folder: str, above: Level, width: int, words: int):
+    def run(key: tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shard = int(key[0])
-        parents, ranks, counts = (rows[c].to_numpy() for c in ("parent", "child", "count"))
-        order = np.lexsort((ranks, parents))
-        parents, ranks, counts = parents[order] - shard * width, ranks[order], counts[order]
+        grams, counts = _counted(batches)
+        parents, ranks = np.divmod(grams, words)
         n = min(width, int(above.bases[-1]) - shard * width)
         pointers = np.searchsorted(parents, np.arange(n + 1))
         last = pointers[1:][np.diff(pointers) > 0] - 1
@@ -183,11 +218,11 @@ def _build_children(folder: str, above: Level, width: int):
         parts = [
             SortedIntegers.encode(values, int(values[-1]) + 1),
             SortedIntegers.encode(sums, int(sums[-1]) + 1),
-            SortedIntegers.encode(pointers, len(rows) + 1),
+            SortedIntegers.encode(pointers, len(grams) + 1),
             _words16(shares),
             _words16(rests),
         ]
-        return _written(folder, shard, parts, len(rows))
+        yield _written(folder, shard, parts, len(grams))
 
     return run
 
@@ -241,17 +276,21 @@ def _count_words(frames):
         yield pd.DataFrame({"hash": hashes.view(np.int64), "count": np.bincount(codes, minlength=len(hashes))})
 
 
-def _count_children(model: Model):
+def _count_children(model: Model, width: int):
+    """For each piece of text and file, the n-grams that occur as sorted integers: parent in the file times words, plus child."""
+
     def run(frames):
         n = len(model.levels)
         for part in pieces(frames, "text"):
             _, _, _, _, place, nodes, ranks, _ = _nodes(model, part["text"])
             at = np.flatnonzero((place >= n) & (ranks >= 0) & (np.roll(nodes, 1) >= 0))
-            different, parents = np.unique(nodes[at - 1], return_inverse=True)
-            width = int(ranks.max(initial=0)) + 1
-            # In order, neighbouring rows share bytes, so the shuffle compresses better.
-            found, counts = np.unique(parents * width + ranks[at], return_counts=True)
-            yield pd.DataFrame({"parent": different[found // width], "child": found % width, "count": counts})
+            parents, children = nodes[at - 1], ranks[at]
+            files, packed = [], []
+            for file, own in _by_file(parents // width):
+                grams = np.sort((parents[own] - file * width) * model.words + children[own])
+                files.append(file)
+                packed.append(SortedIntegers.encode(grams, width * model.words).tobytes())
+            yield pd.DataFrame({"shard": np.array(files, np.int64), "grams": packed})
 
     return run
 
@@ -278,11 +317,8 @@ def train(documents: DataFrame, order: int = ORDER) -> Model:
         above = model.levels[-1]
         nodes = int(above.bases[-1])
         width = max(1, min(FILE_NODES, FILE_CHILDREN * nodes // model.tokens))
-        # Dealt out by file at once, counts are summed and written without another shuffle.
-        pairs = texts.mapInPandas(_count_children(model), "parent long, child long, count long")
-        pairs = pairs.withColumn("shard", F.floor(F.col("parent") / width)).repartition("shard")
-        pairs = pairs.groupBy("shard", "parent", "child").agg(F.sum("count").alias("count"))
-        level = _level(pairs, 1 + nodes // width, _build_children(f"{url.path}/{n}", above, width), width)
+        grams = texts.mapInPandas(_count_children(model, width), "shard long, grams binary")
+        level = _level(grams, 1 + nodes // width, _build_children(f"{url.path}/{n}", above, width, model.words), width)
         model = Model(model.tokens, model.words, model.discount, [*model.levels, level])
     return model
 

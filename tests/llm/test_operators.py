@@ -8,6 +8,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 import corpus_pipeline
@@ -269,6 +270,18 @@ def test_files_of_the_ngram_model_stay_small(spark, monkeypatch):
     assert whole == ngram_model.score_documents(docs, ngram_model.train(docs)).orderBy("doc_id").collect()
 
 
+def test_ngrams_of_a_file_are_added_up_a_few_at_a_time(monkeypatch):
+    parts = [np.sort(np.random.default_rng(i).integers(0, 500, 300)) for i in range(40)]
+    packed = pd.DataFrame({"grams": [SortedIntegers.encode(p, 500).tobytes() for p in parts]})
+    held, add_up = [], ngram_model._add_up
+    monkeypatch.setattr(ngram_model, "HELD", 1000)
+    monkeypatch.setattr(ngram_model, "_add_up", lambda grams, counts: held.append(sum(map(len, grams))) or add_up(grams, counts))
+    grams, counts = ngram_model._counted(iter([packed[:15], packed[15:]]))
+    assert dict(zip(grams.tolist(), counts.tolist())) == Counter(np.concatenate(parts).tolist())
+    # 500 different ones, and less than one part over the limit.
+    assert max(held) < 500 + 1000 + 300
+
+
 def test_recurring_lines_go_but_for_the_first(spark):
     own = _texts(6, 12, size=9)
     names = ["ana", "ben", "cem", "dov", "eli", "fay"]

@@ -18,7 +18,8 @@ documents than chance explains: one in ten for each word that is fixed, in a
 corpus of ten million documents or as many more as there are.
 
 Everything is a built-in expression. Texts are not shuffled until the end: the
-tree works on hashes.
+tree works on hashes. Only hashes of lines are stored; the few lines whose leaf is
+common are split once more.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ from panelcast.session import materialize
 VARIABLE = "<*>"
 #: A field that holds a digit. Matches start at fields only, so long fields take linear time.
 WITH_DIGIT = r"(?<!\S)[^\s\d]*+\d\S*+"
+#: Most lines hold none of these, nor two spaces in a row, and are compared as they are.
+UNEVEN = r"[\t\x0B\f\r\d]"
 LEADING = 2
 #: Share of a leaf's lines that must agree on a branch of its template.
 AGREE = 0.5
@@ -58,43 +61,43 @@ def _beyond_chance(n: Column, fixed: Column, at_least: int, documents: int) -> C
 
 def _cut(i: Column, of: Column, parts: Column) -> Column:
     """Where the i-th of so many parts of a list starts."""
-    return F.floor(i * of / parts).cast("int")
+    return F.call_function("div", i * of, parts).cast("int")
 
 
-def _branches(fields: Column) -> Column:
-    """The hashes of the branches behind the leading fields."""
-    rest = F.size(fields) - LEADING
+def _branches(fields: Column, n: Column) -> Column:
+    """The hashes of the branches behind the leading ones of n fields."""
+    rest = n - LEADING
     count = F.least(rest, F.lit(BRANCHES))
     branch = lambda i: F.hash(F.slice(fields, _cut(i, rest, count) + LEADING + 1, _cut(i + 1, rest, count) - _cut(i, rest, count)))
     return F.transform(F.sequence(F.lit(0), count - 1), branch)
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """row, id, at (line number), n (fields) and key (template with only digits variable) of each line, and its leaf and fields if it is long enough for the tree."""
+    """row, id, at (line number), n (fields) and key (template with only digits variable) of each line, and its leaf if it is long enough for the tree; also its fields."""
     lines = documents.select("row", "id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    fields = F.split(F.regexp_replace(F.trim(F.regexp_replace("line", r"\s++", " ")), WITH_DIGIT, VARIABLE), " ")
-    lines = lines.select("row", "id", "at", fields.alias("fields")).withColumn("n", F.size("fields"))
-    written = F.col("fields") != F.array(F.lit(""))
+    even = F.regexp_replace(F.trim(F.regexp_replace("line", r"\s++", " ")), WITH_DIGIT, VARIABLE)
+    lines = lines.withColumn("line", F.when(F.col("line").rlike(UNEVEN) | F.contains("line", F.lit("  ")), even).otherwise(F.trim("line")))
+    lines = lines.withColumn("fields", F.split("line", " ")).withColumn("n", F.size("fields"))
+    written = F.col("line") != ""
     leaf = F.when(written & (F.col("n") >= LEADING + 2), F.xxhash64("n", F.slice("fields", 1, LEADING)))
-    return lines.select(
-        "row", "id", "at", "n", F.when(written, F.xxhash64("n", "fields")).alias("key"), leaf.alias("leaf"), F.when(leaf.isNotNull(), F.col("fields")).alias("fields")
-    )
+    return lines.select("row", "id", "at", "n", F.when(written, F.xxhash64("line")).alias("key"), leaf.alias("leaf"), "fields")
 
 
-def _in_common_leaves(lines: DataFrame, at_least: int, documents: int) -> DataFrame:
-    """row, id, at, n, leaf, branches, words (fields without a digit) and in_leaf (lines of the leaf) of lines whose leaf lies in enough documents.
+def _in_common_leaves(documents: DataFrame, lines: DataFrame, at_least: int, count: int) -> DataFrame:
+    """row, id, at, n, leaf, branches, words (fields without a digit) and in_leaf (lines of the leaf) of the lines of `documents` whose leaf lies in enough of them.
 
     Leaves whose lines are all the same are left out, as comparing whole lines finds those.
     """
     leaves = lines.where("leaf is not null").groupBy("leaf", "n", "row").agg(F.count("*").alias("lines"), F.min("key").alias("low"), F.max("key").alias("high"))
     leaves = leaves.groupBy("leaf", "n").agg(F.sum("lines").alias("in_leaf"), F.count("*").alias("documents"), F.min("low").alias("low"), F.max("high").alias("high"))
-    enough = F.col("documents") >= _beyond_chance(F.col("n"), F.col("n") - 1, at_least, documents)
+    enough = F.col("documents") >= _beyond_chance(F.col("n"), F.col("n") - 1, at_least, count)
     leaves = materialize(leaves.where(enough & (F.col("low") != F.col("high"))).select("leaf", "in_leaf"), "leaves")
-    # Most lines stop at the cells, before they are shuffled.
-    cell = F.pmod("leaf", F.lit(CELLS)).cast("int")
-    near = lines.withColumn("cell", cell).join(F.broadcast(leaves.select(cell.alias("cell")).distinct()), "cell", "left_semi")
+    # Most lines stop at the cells, before their branches are cut and they are shuffled. With a semi join, or keys that
+    # can be NULL, Spark would split each line again for a filter.
+    cell = F.coalesce(F.pmod("leaf", F.lit(CELLS)).cast("int"), F.lit(-1))
+    near = _lines(documents).withColumns({"cell": cell, "leaf": F.coalesce("leaf", F.lit(0))}).join(F.broadcast(leaves.select(cell.alias("cell")).distinct()), "cell")
     words = F.size(F.array_remove("fields", VARIABLE))
-    return near.select("row", "id", "at", "n", "leaf", _branches(F.col("fields")).alias("branches"), words.alias("words")).join(leaves, "leaf")
+    return near.select("row", "id", "at", "n", "leaf", _branches(F.col("fields"), F.col("n")).alias("branches"), words.alias("words")).join(leaves, "leaf")
 
 
 def _in_templates(lines: DataFrame, at_least: int, documents: int) -> DataFrame:
@@ -119,38 +122,44 @@ def _on_paths(lines: DataFrame, at_least: int, documents: int) -> DataFrame:
     parts = F.least(count, F.lit(PARTS))
     part = lambda i: F.xxhash64(i, F.slice("branches", _cut(i, count, parts) + 1, _cut(i + 1, count, parts) - _cut(i, count, parts)))
     left_out = F.least(F.floor(0.3 * F.col("n") + 1e-9), F.lit(LEFT_OUT)).cast("int")
-    lines = lines.select("row", "id", "at", "n", "words", "leaf", left_out.alias("left_out"), F.transform(F.sequence(F.lit(0), parts - 1), part).alias("parts"))
+    open_words = F.ceil(left_out * (F.col("n") - LEADING) / parts)
+    needed = _beyond_chance(F.col("n"), F.col("words") - open_words, at_least, documents)
+    lines = lines.select("row", "id", "at", "leaf", needed.alias("needed"), left_out.alias("left_out"), F.transform(F.sequence(F.lit(0), parts - 1), part).alias("parts"))
 
-    # Of one group of parts more than a path leaves out, one is whole. So lines that share no group share no path.
+    # Parts fall into one group more than a path leaves out parts. Lines on one path share every group that the path leaves whole.
     groups, size = F.col("left_out") + 1, F.size("parts")
     group = lambda i: F.xxhash64("leaf", i, F.slice("parts", _cut(i, size, groups) + 1, _cut(i + 1, size, groups) - _cut(i, size, groups)))
-    grouped = lines.select("row", "at", F.explode(F.transform(F.sequence(F.lit(0), "left_out"), group)).alias("group"))
-    shared = grouped.groupBy("group").agg(F.min("row").alias("low"), F.max("row").alias("high")).where("low <> high").select("group")
-    lines = lines.join(grouped.join(shared, "group").select("row", "at").distinct(), ["row", "at"])
+    grouped = lines.select("row", "at", "needed", F.posexplode(F.transform(F.sequence(F.lit(0), "left_out"), group)).alias("place", "group"))
+    shared = grouped.groupBy("group").agg(F.min("row").alias("low"), F.max("row").alias("high"), F.count("*").alias("lines"), F.min("needed").alias("needed"))
+    shared = grouped.join(shared.where("low <> high and lines >= needed").select("group"), "group")
+    lines = lines.join(shared.groupBy("row", "at").agg(F.bit_or(F.pow(F.lit(2), F.col("place")).cast("int")).alias("shared")), ["row", "at"])
 
     # Each bit of `without` stands for a part that the path leaves out.
     ways = lines.sparkSession.range(1, 2**PARTS, 1, 1).select(F.col("id").alias("without"), F.bit_count("id").alias("left_out")).where(F.col("left_out") <= LEFT_OUT)
-    paths = lines.join(F.broadcast(ways), "left_out").where(F.col("without") < F.pow(F.lit(2), F.size("parts")))
+    bits = lambda i: (F.pow(F.lit(2), _cut(i + 1, size, groups)) - F.pow(F.lit(2), _cut(i, size, groups))).cast("long")
+    open_to = lambda i: F.when((F.lit(i) > F.col("left_out")) | (F.col("shared").bitwiseAND(1 << i) != 0), F.lit(-1)).otherwise(bits(F.lit(i)))
+    lines = lines.select("*", *(open_to(i).alias(f"open_{i}") for i in range(LEFT_OUT + 1)))
+    paths = lines.join(F.broadcast(ways), "left_out").where(F.col("without") < F.pow(F.lit(2), size))
+    for i in range(LEFT_OUT + 1):
+        paths = paths.where(F.col("without").bitwiseAND(F.col(f"open_{i}")) != 0)
     kept = [F.when(F.col("without").bitwiseAND(1 << i) == 0, F.get("parts", F.lit(i))) for i in range(PARTS)]
-    open_words = F.ceil(F.col("left_out") * (F.col("n") - LEADING) / F.size("parts"))
-    needed = _beyond_chance(F.col("n"), F.col("words") - open_words, at_least, documents)
-    return paths.select("row", "id", "at", F.xxhash64("leaf", "without", *kept).alias("key"), needed.alias("needed"))
+    return paths.select("row", "id", "at", F.xxhash64("leaf", "without", *kept).alias("key"), "needed")
 
 
 def _said_before(keyed: DataFrame) -> DataFrame:
     """row and at of all lines but the first of each key that lies in as many documents as needed."""
+    found = keyed.groupBy("key", "row").agg(F.max("needed").alias("needed"))
+    found = found.groupBy("key").agg(F.count("*").alias("documents"), F.max("needed").alias("needed")).where("documents >= needed")
+    again = materialize(keyed.drop("needed").join(found.select("key"), "key"), "again")
     place = F.struct("id", "row", "at")
-    found = keyed.groupBy("key", "row").agg(F.min(place).alias("first"), F.max("needed").alias("needed"))
-    found = found.groupBy("key").agg(F.min("first").alias("first"), F.count("*").alias("documents"), F.max("needed").alias("needed"))
-    found = found.where("documents >= needed").select("key", "first")
-    return keyed.join(found, "key").where(~place.eqNullSafe(F.col("first"))).select("row", "at")
+    return again.join(again.groupBy("key").agg(F.min(place).alias("first")), "key").where(~place.eqNullSafe(F.col("first"))).select("row", "at")
 
 
 def recurring_lines(documents: DataFrame, at_least: int = 3) -> DataFrame:
     """row and dropped (line numbers, from 0) of the rows of `documents`(row, id, text) with lines to drop."""
-    lines = materialize(_lines(documents), "lines")
+    lines = materialize(_lines(documents).drop("fields"), "lines")
     count = documents.count()
-    common = materialize(_in_common_leaves(lines, at_least, count), "common_leaves")
+    common = materialize(_in_common_leaves(documents, lines, at_least, count), "common_leaves")
     whole = lines.where("key is not null").select("row", "id", "at", "key", _enough(F.col("n"), at_least).alias("needed"))
     again = _said_before(whole).unionByName(_said_before(_in_templates(common, at_least, count)))
     again = again.unionByName(_said_before(materialize(_on_paths(common, at_least, count), "paths")))

@@ -17,6 +17,7 @@ from panelcast.llm import (
 )
 from panelcast.llm.components import components
 from panelcast.llm.elias_fano import SortedIntegers
+from panelcast.session import materialize
 
 # Invented sentences; the odd rows stand for damaged input.
 WORDS = [f"{a}{b}" for a in ("ka", "lo", "mi", "nu", "re", "so", "ti", "vu") for b in ("ban", "dor", "fel", "gis", "hup", "jam")]
@@ -318,6 +319,21 @@ def test_long_lines_recur_from_two_documents_on(spark):
     assert rows == [texts[0], texts[1].replace(f"{long}\n", "")]
 
 
+def test_recurring_lines_are_found_without_storing_the_texts_again(spark, monkeypatch):
+    rng, stored = random.Random(21), []
+    words = ["".join(rng.choices("abcdefghij", k=8)) for _ in range(50_000)]
+    texts = ["\n".join(_texts(20, seed, words, 60)) for seed in range(40)]
+
+    def keep(rows, name):
+        rows = materialize(rows, name)
+        stored.extend(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(line_templates, "materialize", keep)
+    assert line_templates.drop_recurring_lines(_documents(spark, texts)).count() == 40
+    assert 0 < sum(os.path.getsize(file.removeprefix("file:")) for file in stored) < sum(map(len, texts)) / 2
+
+
 def test_sentences_that_share_a_few_words_stay_and_columns_have_any_name(spark):
     # Made-up sentences.
     texts = ["We went home early", "We went home late", "We went home again", "We went home again today"]
